@@ -229,25 +229,27 @@ def full_refresh_job(spark: SparkSession, folder: str, warehouse: str | None = N
 def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Keeps threshold-free counters per (tract, code) and merges one year at a time.
 
-    The merged years are recorded with the counters; merging a recorded year
-    again is skipped. Each merge writes a new version of the store.
+    A year is the year its extract was requested for, so rows whose own year
+    cell is missing are merged with their file. The merged years are recorded
+    with the counters; merging a recorded year again is skipped. Each merge
+    writes a new version of the store.
     """
     warehouse = warehouse or warehouse_for(spark, folder, "counters")
     t = Inputs(spark, folder)
-    staged = t.staged()
+    staged = t.staged(keep=("load_year",))
     store_root = _path(warehouse, "tract_counters")
     store = None
-    merged: list[int] = []
-    for version, year in enumerate((2022, 2023, 2023), start=1):
+    merged: list[str] = []
+    for version, year in enumerate(("2022", "2023", "2023"), start=1):
         if year in merged:
             log.info("year %s is already merged; skipping", year)
             continue
-        batch = staged.where(F.col("activity_year") == F.lit(year))
+        batch = staged.where(F.col("load_year") == F.lit(year))
         new_store = M.merge_counters(store, batch)
         path = f"{store_root}/v{version}"
         tables.replace_table(new_store, path)
         merged.append(year)
-        spark.createDataFrame([(y,) for y in merged], "year long").write.mode("overwrite").parquet(f"{path}_years")
+        spark.createDataFrame([(y,) for y in merged], "year string").write.mode("overwrite").parquet(f"{path}_years")
         store = spark.read.parquet(path)
     return M.finish_tract_denials(store)
 

@@ -57,7 +57,7 @@ class Inputs:
 
         Filters run before the line de-duplication, so only kept rows shuffle.
         """
-        current = I.current_rows(self.applications, self.extract_files)
+        current = I.current_rows(self.applications, self.extract_files, with_load_year="load_year" in keep)
         return ST.stage_applications(current, self.lookup, keep=keep, deduplicate=True)
 
     def demographics_raw(self) -> DataFrame:

@@ -18,8 +18,12 @@ from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small, null_safe_join
 from tractscope.plans.reports import metro_of_codes, metro_skeleton
 
-DENIED = F.col("action_taken") == F.lit(S.ACTION_DENIED)
-ORIGINATED = F.col("action_taken") == F.lit(S.ACTION_ORIGINATED)
+def denied() -> Column:
+    return F.col("action_taken") == F.lit(S.ACTION_DENIED)
+
+
+def originated() -> Column:
+    return F.col("action_taken") == F.lit(S.ACTION_ORIGINATED)
 
 
 def _rate(num: str, den: str) -> Column:
@@ -41,7 +45,7 @@ def tract_denial_trend(staged: DataFrame, minimum: int = S.MIN_APPLICATIONS, fir
             for y in (first, second)
             for agg in (
                 C.count_where(F.col("activity_year") == y).alias(f"applications_{y}"),
-                C.count_where((F.col("activity_year") == y) & DENIED).alias(f"_den_{y}"),
+                C.count_where((F.col("activity_year") == y) & denied()).alias(f"_den_{y}"),
                 C.count_where((F.col("activity_year") == y) & F.col("is_collateral_denial")).alias(f"_col_{y}"),
             )
         ]
@@ -65,7 +69,7 @@ def metro_year_summary(staged: DataFrame, lookup: DataFrame, years: Sequence[int
     """
     named = staged.join(metro_of_codes(lookup), "msa_md")
     per_tract = named.groupBy("short_name", "activity_year", "census_tract").agg(
-        F.count(F.lit(1)).alias("_a"), C.count_where(DENIED).alias("_d"), C.count_where(ORIGINATED).alias("_o"),
+        F.count(F.lit(1)).alias("_a"), C.count_where(denied()).alias("_d"), C.count_where(originated()).alias("_o"),
         C.count_where(F.col("is_collateral_denial")).alias("_c"),
     )
     per_metro = per_tract.groupBy("short_name", "activity_year").agg(
@@ -91,7 +95,7 @@ def county_denials(staged: DataFrame) -> DataFrame:
     """Staged applications rolled up to counties (first five digits of valid tract ids)."""
     valid = staged.where(C.is_tract_code("census_tract")).withColumn("county_fips", F.substring("census_tract", 1, 5))
     per_tract = valid.groupBy("county_fips", "msa_md", "census_tract").agg(
-        F.count(F.lit(1)).alias("_a"), C.count_where(DENIED).alias("_d"), C.count_where(F.col("is_collateral_denial")).alias("_c")
+        F.count(F.lit(1)).alias("_a"), C.count_where(denied()).alias("_d"), C.count_where(F.col("is_collateral_denial")).alias("_c")
     )
     out = per_tract.groupBy("county_fips", "msa_md").agg(
         F.sum("_a").cast("long").alias("applications"), F.sum("_d").cast("long").alias("denials"),
@@ -120,7 +124,7 @@ def reason_mix_by_race(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per metro and applicant race group, each of five first reasons as a share of their total."""
     codes = [code for code, _, _ in S.REASONS]
     counts = (
-        staged.where(DENIED & F.col("denial_reason_1").isin(*codes))
+        staged.where(denied() & F.col("denial_reason_1").isin(*codes))
         .join(metro_of_codes(lookup), "msa_md")
         .groupBy("short_name", "race_group", F.col("denial_reason_1").alias("_code"))
         .agg(F.count(F.lit(1)).alias("denials"))
@@ -158,7 +162,7 @@ def tract_reason_shares(denials: DataFrame) -> DataFrame:
 def all_reason_counts(kept: DataFrame) -> DataFrame:
     """Per code and reason '1'..'9': denials citing it in any of four fields, and first."""
     reason_cols = ["denial_reason_1", "denial_reason_2", "denial_reason_3", "denial_reason_4"]
-    denied = kept.where(DENIED)
+    denied = kept.where(denied())
     aggs = []
     for code in [str(i) for i in range(1, 10)]:
         aggs.append(C.count_where(C.any_equal(reason_cols, code)).alias(f"_any{code}"))
@@ -174,7 +178,7 @@ def race_denial_gap(staged: DataFrame, denials: DataFrame) -> DataFrame:
     w = F.col("race_group") == F.lit(S.GROUP_WHITE)
     per = staged.groupBy("census_tract", "msa_md").agg(
         C.count_where(m).alias("minority_applications"), C.count_where(w).alias("white_applications"),
-        C.count_where(m & DENIED).alias("_md"), C.count_where(w & DENIED).alias("_wd"),
+        C.count_where(m & denied()).alias("_md"), C.count_where(w & denied()).alias("_wd"),
     )
     keys = denials.select("census_tract", "msa_md")
     out = null_safe_join(keys, per, ["census_tract", "msa_md"])
@@ -189,7 +193,7 @@ def race_denial_gap(staged: DataFrame, denials: DataFrame) -> DataFrame:
 def race_gap_by_metro(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per metro and race group: denial and collateral rates, and the gap to the other group."""
     per = staged.join(metro_of_codes(lookup), "msa_md").groupBy("short_name", "race_group").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials"),
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials"),
         C.count_where(F.col("is_collateral_denial")).alias("collateral_denials"),
     )
     skeleton = metro_skeleton(lookup).select("short_name", F.explode(F.array(*[F.lit(g) for g in S.RACE_GROUPS])).alias("race_group"))
@@ -207,7 +211,7 @@ def race_gap_by_metro(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 def applicant_group_denials(staged: DataFrame) -> DataFrame:
     """Denial rate per code by derived race, ethnicity and sex labels, exactly as text."""
     return staged.groupBy("msa_md", "derived_race", "derived_ethnicity", "derived_sex").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials")
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials")
     ).withColumn("denial_rate", _rate("denials", "applications"))
 
 
@@ -216,7 +220,7 @@ def unknown_tract_applications(staged: DataFrame, demographics_raw: DataFrame) -
     known = demographics_raw.select("census_tract").where(F.col("census_tract").isNotNull()).distinct()
     rows = staged.where(F.col("census_tract").isNotNull()).join(broadcast_if_small(known), "census_tract", "left_anti")
     return rows.groupBy("msa_md", "census_tract").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials")
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials")
     )
 
 
@@ -238,13 +242,13 @@ def smoothed_denial_rates(staged: DataFrame, denials: DataFrame, k: float = 20.0
 
 
 def _rate_expr() -> Column:
-    return C.safe_ratio(C.count_where(DENIED), F.count(F.lit(1)))
+    return C.safe_ratio(C.count_where(denied()), F.count(F.lit(1)))
 
 
 def lender_denial_rates(kept: DataFrame) -> DataFrame:
     """Per lender and code: volume, denials, denial rate and collateral share; NULL lender kept."""
     out = kept.groupBy("lei", "msa_md").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials"),
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials"),
         C.count_where(F.col("is_collateral_denial")).alias("collateral_denials"),
     )
     return out.select(
@@ -261,7 +265,7 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
     is the lender with most originations, ties to the smallest id: the lenders
     whose count equals the tract's largest count, then the smallest id among them.
     """
-    orig = kept.where(ORIGINATED & F.col("lei").isNotNull())
+    orig = kept.where(originated() & F.col("lei").isNotNull())
     per_lender = orig.groupBy("census_tract", "msa_md", "lei").agg(F.count(F.lit(1)).alias("_n"))
     per_tract = per_lender.groupBy("census_tract", "msa_md").agg(
         F.sum("_n").cast("long").alias("originations"),
@@ -290,7 +294,7 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
 def lender_tract_reach(kept: DataFrame, scores: DataFrame, lookup: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per lender and metro: originations, those in high-opportunity tracts, and tracts served."""
     high = scores.where(F.col("opportunity_score") >= threshold).select("census_tract", "msa_md").distinct().withColumn("_high", F.lit(True))
-    orig = kept.where(ORIGINATED & F.col("lei").isNotNull()).join(metro_of_codes(lookup), "msa_md")
+    orig = kept.where(originated() & F.col("lei").isNotNull()).join(metro_of_codes(lookup), "msa_md")
     per_tract = orig.groupBy("lei", "short_name", "census_tract", "msa_md").agg(F.count(F.lit(1)).alias("_n"))
     tagged = null_safe_join(per_tract, high, ["census_tract", "msa_md"], "left")
     is_high = F.coalesce(F.col("_high"), F.lit(False))
@@ -320,7 +324,7 @@ def income_band_denials(kept: DataFrame, lookup: DataFrame) -> DataFrame:
     """Denial rates by applicant income band and race group within each metro."""
     rows = kept.join(metro_of_codes(lookup), "msa_md").withColumn("income_band", income_band(F.col("income")))
     out = rows.groupBy("short_name", "income_band", "race_group").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials")
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials")
     )
     return out.withColumn("denial_rate", _rate("denials", "applications"))
 
@@ -328,8 +332,8 @@ def income_band_denials(kept: DataFrame, lookup: DataFrame) -> DataFrame:
 def dti_band_denials(kept: DataFrame) -> DataFrame:
     """Denial rate and debt-to-income denials per reported debt-to-income value and code."""
     out = kept.groupBy("msa_md", "debt_to_income_ratio").agg(
-        F.count(F.lit(1)).alias("applications"), C.count_where(DENIED).alias("denials"),
-        C.count_where(DENIED & (F.col("denial_reason_1") == F.lit("1"))).alias("dti_denials"),
+        F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials"),
+        C.count_where(denied() & (F.col("denial_reason_1") == F.lit("1"))).alias("dti_denials"),
     )
     return out.withColumn("denial_rate", _rate("denials", "applications"))
 
@@ -352,7 +356,7 @@ def exempt_reporting_by_lender(loaded: DataFrame) -> DataFrame:
 
 def rate_disparity(kept: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean interest rate of originated loans per metro and race group, and the gap."""
-    rated = kept.where(ORIGINATED & C.is_plain_decimal("interest_rate")).join(metro_of_codes(lookup), "msa_md")
+    rated = kept.where(originated() & C.is_plain_decimal("interest_rate")).join(metro_of_codes(lookup), "msa_md")
     per = rated.groupBy("short_name", "race_group").agg(
         F.count(F.lit(1)).alias("loans"), F.avg(F.col("interest_rate").cast("double")).alias("mean_rate")
     )
@@ -392,7 +396,7 @@ def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
     stats = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("applications"), F.min("loan_amount").alias("min_amount"),
         F.max("loan_amount").alias("max_amount"), F.avg("loan_amount").alias("mean_amount"),
-        F.avg(F.when(ORIGINATED, F.col("loan_amount"))).alias("originated_mean_amount"),
+        F.avg(F.when(originated(), F.col("loan_amount"))).alias("originated_mean_amount"),
     )
     amounts = staged.groupBy(*keys, "loan_amount").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(F.col("loan_amount").asc_nulls_first())

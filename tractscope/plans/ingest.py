@@ -57,8 +57,10 @@ def validate_extracts(files: DataFrame, token: str = S.HEADER_TOKEN) -> DataFram
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """Names of the current files, as ``source_file``."""
-    return validate_extracts(files).where(F.col("is_current")).select(F.col("file_name").alias("source_file"))
+    """Current files as ``source_file``, with ``load_year``, the year their extract requested."""
+    return validate_extracts(files).where(F.col("is_current")).select(
+        F.col("file_name").alias("source_file"), F.col("activity_year").cast("string").alias("load_year")
+    )
 
 
 def normalize_null_markers(df: DataFrame, columns: list[str] | None = None, markers: tuple[str, ...] = S.NULL_MARKERS) -> DataFrame:
@@ -88,18 +90,24 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def current_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
+def current_rows(raw: DataFrame, files: DataFrame, with_load_year: bool = False) -> DataFrame:
     """Landed rows of current files, markers as NULL, repeated lines still present.
 
     The current-file list has one row per extract, so it is broadcast after a
     size check; the rows never shuffle on the file name, which could put a file
-    holding a third of all rows into one task.
+    holding a third of all rows into one task. ``with_load_year`` adds the year
+    the row's extract was requested for, which a year reload replaces.
     """
     raw = normalize_column_names(raw)
     for c in S.RAW_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
-    rows = raw.select(*S.RAW_COLUMNS).join(broadcast_if_small(current_files(files)), "source_file", "left_semi")
+    current = broadcast_if_small(current_files(files))
+    if with_load_year:
+        rows = raw.select(*S.RAW_COLUMNS).join(current, "source_file")
+        rows = rows.select(*S.RAW_COLUMNS, "load_year")
+    else:
+        rows = raw.select(*S.RAW_COLUMNS).join(current.select("source_file"), "source_file", "left_semi")
     return normalize_null_markers(rows, S.RAW_DATA_COLUMNS)
 
 
@@ -164,20 +172,23 @@ def _check_extracts(files: DataFrame) -> list[tuple[str, str]]:
 def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: list[str] | None = None) -> IngestReport:
     """Validates the extracts and loads current-file rows into the raw table at ``target``.
 
-    The table is Parquet partitioned by activity_year; only the partitions of
-    the years written are replaced (dynamic partition overwrite), so a rerun
-    after a stop neither duplicates a year nor erases another. Every data column
-    is stored as text. Fails, writing nothing, when an extract has no valid file.
+    The table is Parquet laid out as ``load_year=<requested year>/activity_year=<cell>``:
+    partitioned by activity_year, and grouped by the year the extract was
+    requested for, which is what a reload replaces (a row's own year cell may be
+    missing). Only the partitions written are replaced (dynamic partition
+    overwrite), so a rerun after a stop neither duplicates a year nor erases
+    another. Every data column is stored as text. Fails, writing nothing, when
+    an extract has no valid file.
     """
     invalid = _check_extracts(files)
-    rows = ingested_rows(raw, files)
+    rows = deduplicate_lines(current_rows(raw, files, with_load_year=True))
     if years is not None:
-        rows = rows.where(F.col("activity_year").isin(*years))
+        rows = rows.where(F.col("load_year").isin(*[str(y) for y in years]))
     (
-        rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS])
+        rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS], "load_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("activity_year")
+        .partitionBy("load_year", "activity_year")
         .parquet(target)
     )
     counts = [(r.file_name, int(r.data_rows), r.is_current) for r in extract_row_counts(raw, files).collect()]
@@ -187,20 +198,21 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
 
 
 def reload_application_year(raw: DataFrame, files: DataFrame, target: str, year: str) -> DataFrame:
-    """Replaces the rows of one activity year in the raw table; other years stay untouched.
+    """Replaces the rows of one requested year in the raw table; other years stay untouched.
 
-    The year's partition folder is overwritten as a whole, even when the year now
-    has no rows, and columns are written by name. Reloading twice equals
-    reloading once. Returns the whole table read back with its explicit schema.
+    The year's folder ``load_year=<year>`` is overwritten as a whole, even when
+    the year now has no rows, and columns are written by name. Reloading twice
+    equals reloading once. Returns the whole table read back with its explicit
+    schema, so the year stays text.
     """
     _check_extracts(files)
     year = str(year)
-    rows = ingested_rows(raw, files).where(F.col("activity_year") == F.lit(year))
-    data = [c for c in S.RAW_COLUMNS if c != "activity_year"]
+    rows = deduplicate_lines(current_rows(raw, files, with_load_year=True)).where(F.col("load_year") == F.lit(year))
     (
-        rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in data])
+        rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS])
         .write.mode("overwrite")
-        .parquet(f"{target.rstrip('/')}/activity_year={year}")
+        .partitionBy("activity_year")
+        .parquet(f"{target.rstrip('/')}/load_year={year}")
     )
     return tables.read_raw_applications(raw.sparkSession, target)
 
@@ -285,3 +297,91 @@ def column_null_profile(raw: DataFrame, files: DataFrame) -> DataFrame:
         "null_cells", "na_cells", "empty_cells", "exempt_cells",
         F.try_divide((F.col("null_cells") + F.col("na_cells") + F.col("empty_cells")).cast("double"), F.col("_rows").cast("double")).alias("missing_share"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) that
+# states what the jobs above return; the tests compare the jobs with it.
+
+_MARKED = ",\n    ".join(f"CASE WHEN {c} IN ('NA', '') THEN NULL ELSE {c} END AS {c}" for c in S.RAW_DATA_COLUMNS)
+
+FILE_CHECKS_CTE = """
+checked_files AS (
+  SELECT *,
+    CASE WHEN landed_at IS NULL OR size_bytes IS NULL THEN 'absent'
+         WHEN size_bytes <= 0 THEN 'empty'
+         WHEN first_line IS NULL OR NOT contains(first_line, 'activity_year') THEN 'bad header' END AS problem
+  FROM extract_files),
+best_attempts AS (
+  SELECT activity_year, msa_md, extract_part, max(attempt) FILTER (WHERE problem IS NULL) AS best
+  FROM checked_files GROUP BY activity_year, msa_md, extract_part),
+file_verdicts AS (
+  SELECT c.*, c.problem IS NULL AS is_valid,
+         coalesce(c.problem IS NULL AND c.attempt = b.best, false) AS is_current,
+         b.best IS NOT NULL AS extract_ok
+  FROM checked_files c JOIN best_attempts b USING (activity_year, msa_md, extract_part))
+"""
+
+INGESTED_ROWS_CTE = FILE_CHECKS_CTE + f""",
+ingested AS (
+  SELECT DISTINCT
+    {_MARKED},
+    source_file, line_no, landed_at
+  FROM lar_applications
+  WHERE source_file IN (SELECT file_name FROM file_verdicts WHERE is_current))
+"""
+
+VALIDATE_EXTRACTS_SQL = "WITH " + FILE_CHECKS_CTE + """
+SELECT file_name, activity_year, msa_md, extract_part, attempt, is_valid, problem, is_current, extract_ok
+FROM file_verdicts
+"""
+
+INGESTED_ROWS_SQL = "WITH " + INGESTED_ROWS_CTE + "SELECT * FROM ingested"
+
+EXTRACT_ROW_COUNTS_SQL = "WITH " + FILE_CHECKS_CTE + """,
+per_file AS (SELECT source_file, count(DISTINCT line_no) AS n FROM lar_applications GROUP BY source_file),
+counted AS (
+  SELECT f.file_name, coalesce(p.n, 0)::BIGINT AS data_rows, f.is_current
+  FROM file_verdicts f LEFT JOIN per_file p ON p.source_file = f.file_name)
+SELECT * FROM counted
+UNION ALL
+SELECT '*TOTAL*', coalesce(sum(data_rows) FILTER (WHERE is_current), 0)::BIGINT, NULL::BOOLEAN FROM counted
+"""
+
+NORMALIZE_NULL_MARKERS_SQL = f"""
+SELECT {_MARKED},
+  CASE WHEN source_file IN ('NA', '') THEN NULL ELSE source_file END AS source_file, line_no, landed_at
+FROM lar_applications
+"""
+
+DUPLICATE_EXTRACT_LOADS_SQL = """
+WITH per_line AS (SELECT source_file, line_no, count(*) AS copies FROM lar_applications GROUP BY ALL)
+SELECT source_file, sum(copies)::BIGINT AS total_rows, count(*) AS distinct_lines,
+       (sum(copies) - count(*))::BIGINT AS extra_rows, max(copies)::BIGINT AS max_copies
+FROM per_line GROUP BY source_file HAVING max(copies) > 1
+"""
+
+EXTRACT_RECONCILIATION_SQL = "WITH " + FILE_CHECKS_CTE + """,
+per_file AS (SELECT source_file, count(*) AS raw_n, count(DISTINCT line_no) AS lines FROM lar_applications GROUP BY source_file)
+SELECT f.activity_year, f.msa_md, f.extract_part, count(*) AS attempts,
+       count(*) FILTER (WHERE f.is_valid) AS valid_attempts,
+       max(CASE WHEN f.is_current THEN f.file_name END) AS current_file,
+       coalesce(sum(CASE WHEN f.is_current THEN p.lines END), 0)::BIGINT AS current_rows,
+       coalesce(sum(p.raw_n), 0)::BIGINT AS raw_rows,
+       (coalesce(sum(p.raw_n), 0) - coalesce(sum(CASE WHEN f.is_current THEN p.lines END), 0))::BIGINT AS surplus_rows
+FROM file_verdicts f LEFT JOIN per_file p ON p.source_file = f.file_name
+GROUP BY f.activity_year, f.msa_md, f.extract_part
+"""
+
+HEADER_SIGNATURES_SQL = "WITH " + FILE_CHECKS_CTE + """,
+names AS (
+  SELECT first_line, list_transform(string_split(first_line, ','), lambda x: regexp_replace(x, '^"|"$', '', 'g')) AS cols
+  FROM (SELECT DISTINCT first_line FROM file_verdicts WHERE is_valid))
+SELECT n.first_line, n.cols AS columns,
+       list_sort(list_transform(n.cols, lambda x: replace(x, '-', '_'))) AS normalized_columns,
+       len(n.cols)::INTEGER AS column_count,
+       count(*) AS file_count,
+       list_sort(list_distinct(list(f.activity_year))) AS years
+FROM names n JOIN file_verdicts f ON f.first_line = n.first_line AND f.is_valid
+GROUP BY n.first_line, n.cols
+"""

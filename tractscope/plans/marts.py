@@ -11,6 +11,7 @@ from tractscope import schemas as S
 from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small, null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
+from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.session import materialize
 
 
@@ -169,17 +170,109 @@ def stage_joined_names(scores: DataFrame, lookup: DataFrame) -> DataFrame:
     return scores.join(names, "msa_md", "left")
 
 
-__all__ = [
-    "approximate_opportunity_scores",
-    "check_metro_coverage",
-    "custom_weight_scores",
-    "denial_counters",
-    "finish_tract_denials",
-    "join_demographics",
-    "merge_counters",
-    "metro_opportunity_scores",
-    "null_safe_join",
-    "opportunity_scores",
-    "tract_denials",
-    "tracts_lost_at_join",
-]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the marts. NULLs rank lowest, so every window says NULLS FIRST.
+
+_COUNTERS_SQL = """
+  count(*) AS total_applications,
+  count(*) FILTER (WHERE action_taken = 3) AS total_denials,
+  count(*) FILTER (WHERE action_taken = 1) AS total_originated,
+  count(*) FILTER (WHERE action_taken = 3)::DOUBLE / count(*) AS denial_rate,
+  (count(*) FILTER (WHERE is_collateral_denial))::DOUBLE / NULLIF(count(*) FILTER (WHERE action_taken = 3), 0) AS collateral_denial_pct,
+  count(*) FILTER (WHERE action_taken = 3 AND race_group = 'Minority') AS minority_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND race_group = 'White Non-Hispanic') AS white_denials,
+  count(*) FILTER (WHERE is_collateral_denial AND race_group = 'Minority') AS minority_collateral_denials,
+  count(*) FILTER (WHERE is_collateral_denial AND race_group = 'White Non-Hispanic') AS white_collateral_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '1') AS dti_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '3') AS credit_history_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '4') AS collateral_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '2') AS employment_denials,
+  count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '5') AS insufficient_cash_denials
+"""
+
+TRACT_DENIALS_CTE = STAGED_CTE + "," + DEMOGRAPHICS_RAW_CTE + f""",
+tract_denials AS (
+  SELECT census_tract, msa_md, {_COUNTERS_SQL}
+  FROM staged GROUP BY census_tract, msa_md HAVING count(*) >= 10)
+"""
+
+TRACT_DENIALS_SQL = "WITH " + TRACT_DENIALS_CTE + "SELECT * FROM tract_denials"
+
+TRACT_DENIALS_BY_YEAR_SQL = "WITH " + STAGED_CTE + f"""
+SELECT activity_year, census_tract, msa_md, {_COUNTERS_SQL}
+FROM staged GROUP BY activity_year, census_tract, msa_md HAVING count(*) >= 10
+"""
+
+_RANKS_SQL = """
+  percent_rank() OVER (PARTITION BY {part} ORDER BY denial_rate ASC NULLS FIRST) AS denial_rate_rank,
+  percent_rank() OVER (PARTITION BY {part} ORDER BY collateral_denial_pct ASC NULLS FIRST) AS collateral_rank,
+  percent_rank() OVER (PARTITION BY {part} ORDER BY total_applications ASC NULLS FIRST) AS volume_rank,
+  percent_rank() OVER (PARTITION BY {part} ORDER BY minority_pct ASC NULLS FIRST) AS minority_rank
+"""
+
+_SCORE_SQL = """floor((0.3::DOUBLE * denial_rate_rank + 0.3::DOUBLE * collateral_rank + 0.2::DOUBLE * volume_rank
+        + 0.2::DOUBLE * minority_rank) * 1000 + 0.5) / 1000"""
+
+SCORES_CTE = TRACT_DENIALS_CTE + f""",
+joined AS (
+  SELECT d.census_tract, d.msa_md, d.total_applications, d.denial_rate, d.collateral_denial_pct,
+         d.minority_denials, d.white_denials, d.minority_collateral_denials, d.white_collateral_denials,
+         d.dti_denials, d.credit_history_denials, d.collateral_denials, d.employment_denials,
+         d.insufficient_cash_denials, s.total_population, s.median_household_income, s.median_home_value,
+         s.minority_pct, s.state_abbr, s.tract_name
+  FROM tract_denials d JOIN demographics s ON s.census_tract = d.census_tract),
+ranked AS (SELECT *, {_RANKS_SQL.format(part="NULL")} FROM joined),
+scores AS (SELECT *, {_SCORE_SQL} AS opportunity_score FROM ranked)
+"""
+
+OPPORTUNITY_SCORES_SQL = "WITH " + SCORES_CTE + "SELECT * FROM scores"
+
+METRO_OPPORTUNITY_SCORES_SQL = "WITH " + SCORES_CTE + f""",
+named AS (SELECT j.*, l.short_name FROM joined j JOIN (SELECT DISTINCT msa_md, short_name FROM metro_lookup) l USING (msa_md)),
+mranked AS (SELECT *, {_RANKS_SQL.format(part="short_name")} FROM named)
+SELECT short_name, census_tract, msa_md, total_applications, denial_rate, collateral_denial_pct, minority_pct,
+       tract_name, denial_rate_rank, collateral_rank, volume_rank, minority_rank, {_SCORE_SQL} AS opportunity_score
+FROM mranked
+"""
+
+CHECK_METRO_COVERAGE_SQL = "WITH " + TRACT_DENIALS_CTE + """
+SELECT DISTINCT msa_md, short_name FROM metro_lookup
+WHERE msa_md NOT IN (SELECT msa_md FROM tract_denials WHERE msa_md IS NOT NULL)
+"""
+
+TRACTS_LOST_AT_JOIN_SQL = "WITH " + TRACT_DENIALS_CTE + """
+SELECT d.census_tract, d.msa_md, d.total_applications,
+  CASE WHEN d.census_tract IS NULL THEN 'null tract'
+       WHEN d.census_tract IN (SELECT lpad(census_tract, 11, '0') FROM demographics_raw WHERE census_tract IS NOT NULL)
+         THEN 'unpopulated'
+       ELSE 'no demographics' END AS reason
+FROM tract_denials d
+WHERE d.census_tract IS NULL OR d.census_tract NOT IN (SELECT census_tract FROM demographics WHERE census_tract IS NOT NULL)
+"""
+
+CUSTOM_WEIGHT_SCORES_SQL = "WITH " + SCORES_CTE + """
+SELECT census_tract, msa_md,
+  floor((0.25::DOUBLE * denial_rate_rank + 0.25::DOUBLE * collateral_rank + 0.25::DOUBLE * volume_rank
+         + 0.25::DOUBLE * minority_rank) * 1000 + 0.5) / 1000 AS score,
+  floor((0.25::DOUBLE * denial_rate_rank + 0.25::DOUBLE * collateral_rank + 0.25::DOUBLE * volume_rank
+         + 0.25::DOUBLE * minority_rank) * 1000 + 0.5) / 1000 - opportunity_score AS score_change
+FROM scores
+"""
+
+
+def tract_score_history(staged: DataFrame, demographics: DataFrame, years: Sequence[int] = (2022, 2023), method: str = "exact") -> DataFrame:
+    """Scores computed from each year's applications alone, side by side per tract.
+
+    One tract mart per year (threshold within the year), ranked within its year.
+    """
+    yearly = tract_denials(staged.where(F.col("activity_year").isin(*years)), by_year=True)
+    joined = materialize(join_demographics(yearly, demographics))
+    scored = add_score(percent_ranks(joined, S.RANKED_MEASURES, by=["activity_year"], method=method))
+    first, second = years
+    wide = scored.groupBy("census_tract", "msa_md").agg(
+        F.max(F.when(F.col("activity_year") == first, F.col("opportunity_score"))).alias(f"score_{first}"),
+        F.max(F.when(F.col("activity_year") == second, F.col("opportunity_score"))).alias(f"score_{second}"),
+    )
+    return wide.withColumn("score_change", F.col(f"score_{second}") - F.col(f"score_{first}"))

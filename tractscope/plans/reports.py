@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small
+from tractscope.plans.marts import SCORES_CTE
 
 TOP_TRACT_COLUMNS = [
     "census_tract", "msa_md", "tract_name", "opportunity_score", "denial_rate", "collateral_denial_pct",
     "minority_pct", "median_household_income", "total_applications",
 ]
 # Ties of three-place scores are broken by tract id, then code, so the order is stable.
-TOP_ORDER = [F.col("opportunity_score").desc(), F.col("census_tract").asc(), F.col("msa_md").asc()]
+def top_order() -> list:
+    return [F.col("opportunity_score").desc(), F.col("census_tract").asc(), F.col("msa_md").asc()]
 
 
 def metro_names(lookup: DataFrame) -> DataFrame:
@@ -78,8 +80,8 @@ def top_tracts(scores: DataFrame, k: int = S.TOP_K) -> DataFrame:
     ``orderBy().limit()`` runs as a per-partition top-k and a final merge of at
     most k rows per partition; the numbering then runs over those k rows only.
     """
-    top = scores.select(*TOP_TRACT_COLUMNS).orderBy(*TOP_ORDER).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*TOP_ORDER)).alias("rank"), *TOP_TRACT_COLUMNS)
+    top = scores.select(*TOP_TRACT_COLUMNS).orderBy(*top_order()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*top_order())).alias("rank"), *TOP_TRACT_COLUMNS)
 
 
 def top_tracts_by_metro(scores: DataFrame, lookup: DataFrame, k: int = S.TOP_K) -> DataFrame:
@@ -89,7 +91,7 @@ def top_tracts_by_metro(scores: DataFrame, lookup: DataFrame, k: int = S.TOP_K)
     partition sends at most k rows per metro however large a metro is.
     """
     named = scores.join(metro_of_codes(lookup), "msa_md")
-    w = Window.partitionBy("short_name").orderBy(*TOP_ORDER)
+    w = Window.partitionBy("short_name").orderBy(*top_order())
     ranked = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("short_name", "rank", *TOP_TRACT_COLUMNS)
 
@@ -210,3 +212,123 @@ def score_heat_grid(points: DataFrame, cell_degrees: float = 0.1) -> DataFrame:
         "lat_cell", "lon_cell", "tracts", "applications", "mean_score", "max_score",
         C.safe_ratio("_w", "applications").alias("weighted_score"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the reports, built on the score-mart fragment.
+
+_NAMES_CTE = """,
+codes AS (SELECT DISTINCT msa_md, short_name FROM metro_lookup),
+metros AS (SELECT DISTINCT short_name FROM metro_lookup),
+named_scores AS (SELECT s.*, c.short_name FROM scores s JOIN codes c USING (msa_md)),
+centroids AS (SELECT DISTINCT geoid AS census_tract, intptlat AS lat, intptlong AS lon FROM tract_centroids
+              WHERE intptlat IS NOT NULL AND intptlong IS NOT NULL)
+"""
+REPORTS_CTE = SCORES_CTE + _NAMES_CTE
+
+METRO_NAMES_SQL = """
+SELECT (row_number() OVER (ORDER BY short_name COLLATE "binary"))::INTEGER AS position, short_name,
+       row_number() OVER (ORDER BY short_name COLLATE "binary") = 1 AS is_default
+FROM (SELECT DISTINCT short_name FROM metro_lookup)
+"""
+
+METRO_CATALOG_SQL = """
+SELECT short_name, list_sort(list(DISTINCT msa_md)) AS msa_codes, count(DISTINCT msa_md)::INTEGER AS code_count
+FROM metro_lookup GROUP BY short_name
+"""
+
+METRO_SUMMARY_SQL = "WITH " + REPORTS_CTE + """
+SELECT m.short_name, count(n.census_tract IS NOT NULL OR n.msa_md IS NOT NULL OR NULL) AS tract_count,
+       avg(n.denial_rate) AS avg_denial_rate, avg(n.opportunity_score) AS avg_opportunity_score
+FROM metros m LEFT JOIN named_scores n USING (short_name) GROUP BY m.short_name
+"""
+
+TOP_TRACTS_SQL = "WITH " + REPORTS_CTE + """
+SELECT (row_number() OVER (ORDER BY opportunity_score DESC, census_tract ASC, msa_md ASC))::INTEGER AS rank,
+       census_tract, msa_md, tract_name, opportunity_score, denial_rate, collateral_denial_pct, minority_pct,
+       median_household_income, total_applications
+FROM scores ORDER BY rank LIMIT 50
+"""
+
+TOP_TRACTS_BY_METRO_SQL = "WITH " + REPORTS_CTE + """
+SELECT * FROM (
+  SELECT short_name,
+         (row_number() OVER (PARTITION BY short_name ORDER BY opportunity_score DESC, census_tract ASC, msa_md ASC))::INTEGER AS rank,
+         census_tract, msa_md, tract_name, opportunity_score, denial_rate, collateral_denial_pct, minority_pct,
+         median_household_income, total_applications
+  FROM named_scores) WHERE rank <= 50
+"""
+
+MAP_POINTS_SQL = "WITH " + REPORTS_CTE + """
+SELECT c2.short_name, s.census_tract, s.msa_md, s.tract_name, c.lat, c.lon, s.opportunity_score, s.denial_rate,
+       s.minority_pct, s.total_applications::DOUBLE AS total_applications
+FROM scores s JOIN centroids c USING (census_tract) LEFT JOIN codes c2 USING (msa_md)
+"""
+
+TRACTS_WITHOUT_CENTROID_SQL = "WITH " + REPORTS_CTE + """
+SELECT s.census_tract, s.msa_md, c2.short_name, s.opportunity_score
+FROM scores s LEFT JOIN codes c2 USING (msa_md)
+WHERE s.census_tract NOT IN (SELECT census_tract FROM centroids)
+"""
+
+_TYPE_SQL = "CASE WHEN minority_pct > 0.5 THEN 'Minority-Majority' WHEN minority_pct <= 0.5 THEN 'White-Majority' END"
+
+DENIAL_REASON_MIX_SQL = "WITH " + REPORTS_CTE + f""",
+typed AS (SELECT *, {_TYPE_SQL} AS tract_type FROM named_scores),
+sums AS (
+  SELECT short_name, tract_type,
+    sum(collateral_denials) AS s_col, sum(dti_denials) AS s_dti, sum(credit_history_denials) AS s_cre,
+    sum(employment_denials) AS s_emp, sum(insufficient_cash_denials) AS s_cash
+  FROM typed WHERE tract_type IS NOT NULL GROUP BY ALL),
+skeleton AS (
+  SELECT m.short_name, t.tract_type, r.denial_reason, r.i
+  FROM metros m,
+       (VALUES ('Minority-Majority'), ('White-Majority')) t(tract_type),
+       (VALUES ('Collateral', 1), ('Debt-to-Income', 2), ('Credit History', 3), ('Employment', 4), ('Insufficient Cash', 5)) r(denial_reason, i)),
+vals AS (
+  SELECT k.short_name, k.tract_type, k.denial_reason,
+    coalesce(CASE k.i WHEN 1 THEN s.s_col WHEN 2 THEN s.s_dti WHEN 3 THEN s.s_cre WHEN 4 THEN s.s_emp ELSE s.s_cash END, 0)::DOUBLE AS n
+  FROM skeleton k LEFT JOIN sums s USING (short_name, tract_type))
+SELECT short_name, tract_type, denial_reason,
+  CASE WHEN sum(n) OVER (PARTITION BY short_name, tract_type) > 0
+       THEN 100.0 * n / sum(n) OVER (PARTITION BY short_name, tract_type) ELSE 0.0 END AS percentage
+FROM vals
+"""
+
+TRACT_TYPE_COUNTS_SQL = "WITH " + REPORTS_CTE + f""",
+typed AS (SELECT short_name, coalesce({_TYPE_SQL}, 'Unclassified') AS tract_type FROM named_scores)
+SELECT m.short_name, t.tract_type, (SELECT count(*) FROM typed y WHERE y.short_name = m.short_name AND y.tract_type = t.tract_type) AS tracts
+FROM metros m, (VALUES ('Minority-Majority'), ('White-Majority'), ('Unclassified')) t(tract_type)
+"""
+
+DEMOGRAPHIC_COMPARISON_SQL = "WITH " + REPORTS_CTE + f""",
+typed AS (SELECT *, {_TYPE_SQL} AS tract_type FROM named_scores),
+stats AS (
+  SELECT short_name, tract_type, count(*) AS tracts,
+    avg(median_household_income) FILTER (WHERE median_household_income > 0) AS mean_income,
+    avg(median_home_value) FILTER (WHERE median_home_value > 0) AS mean_home_value,
+    avg(denial_rate) AS mean_denial_rate, avg(opportunity_score) AS mean_score
+  FROM typed WHERE tract_type IS NOT NULL GROUP BY ALL)
+SELECT m.short_name, t.tract_type, coalesce(s.tracts, 0) AS tracts, s.mean_income, s.mean_home_value,
+       s.mean_denial_rate, s.mean_score
+FROM metros m CROSS JOIN (VALUES ('Minority-Majority'), ('White-Majority')) t(tract_type)
+LEFT JOIN stats s ON s.short_name = m.short_name AND s.tract_type = t.tract_type
+"""
+
+SCORE_DISTRIBUTION_SQL = "WITH " + REPORTS_CTE + """,
+banded AS (SELECT short_name, least(round(opportunity_score * 1000)::BIGINT // 100, 9)::INTEGER AS band FROM named_scores),
+counts AS (SELECT short_name, band, count(*) AS tracts FROM banded GROUP BY ALL),
+grid AS (SELECT m.short_name, b.band::INTEGER AS band FROM metros m, range(0, 10) b(band))
+SELECT g.short_name, g.band, coalesce(c.tracts, 0) AS tracts,
+       coalesce(c.tracts, 0)::DOUBLE / NULLIF(sum(coalesce(c.tracts, 0)) OVER (PARTITION BY g.short_name), 0) AS share
+FROM grid g LEFT JOIN counts c USING (short_name, band)
+"""
+
+SCORE_HEAT_GRID_SQL = "WITH " + REPORTS_CTE + """,
+pts AS (SELECT floor(c.lat * 10)::BIGINT AS lat_cell, floor(c.lon * 10)::BIGINT AS lon_cell, s.opportunity_score,
+               s.total_applications FROM scores s JOIN centroids c USING (census_tract))
+SELECT lat_cell, lon_cell, count(*) AS tracts, sum(total_applications)::BIGINT AS applications,
+       avg(opportunity_score) AS mean_score, max(opportunity_score) AS max_score,
+       sum(opportunity_score * total_applications) / NULLIF(sum(total_applications), 0) AS weighted_score
+FROM pts GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small
-from tractscope.plans.ingest import deduplicate_lines
+from tractscope.plans.ingest import INGESTED_ROWS_CTE, deduplicate_lines
 
 STAGED_COLUMNS = [
     "activity_year", "census_tract", "msa_md", "action_taken", "denial_reason_1", "derived_race",
@@ -131,3 +131,88 @@ def stage_demographics(raw: DataFrame) -> DataFrame:
         F.col("B03003_003E").cast("long").alias("hispanic_latino"),
         C.minority_share("B02001_001E", "B02001_002E").alias("minority_pct"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the staged rows, built on the ingested-rows fragment.
+
+STAGED_CTE = INGESTED_ROWS_CTE + """,
+kept AS (
+  SELECT * FROM ingested
+  WHERE TRY_CAST(derived_msa_md AS BIGINT) IN (SELECT msa_md FROM metro_lookup)
+    AND TRY_CAST(action_taken AS BIGINT) IN (1, 3)
+    AND loan_purpose = '1'),
+staged AS (
+  SELECT CAST(activity_year AS BIGINT) AS activity_year, census_tract,
+         TRY_CAST(derived_msa_md AS BIGINT) AS msa_md, TRY_CAST(action_taken AS BIGINT) AS action_taken,
+         denial_reason_1, derived_race, derived_ethnicity, CAST(loan_amount AS DOUBLE) AS loan_amount,
+         loan_purpose, loan_type,
+         CASE WHEN derived_race = 'White' AND derived_ethnicity = 'Not Hispanic or Latino'
+              THEN 'White Non-Hispanic' ELSE 'Minority' END AS race_group,
+         coalesce(TRY_CAST(action_taken AS BIGINT) = 3 AND denial_reason_1 = '4', false) AS is_collateral_denial,
+         lei, income, debt_to_income_ratio, interest_rate, property_value, derived_sex, source_file, line_no,
+         denial_reason_2, denial_reason_3, denial_reason_4
+  FROM kept)
+"""
+
+STAGED_APPLICATIONS_SQL = "WITH " + STAGED_CTE + """
+SELECT activity_year, census_tract, msa_md, action_taken, denial_reason_1, derived_race, derived_ethnicity,
+       loan_amount, loan_purpose, loan_type, race_group, is_collateral_denial
+FROM staged
+"""
+
+STAGING_REJECTS_SQL = "WITH " + INGESTED_ROWS_CTE + """,
+tagged AS (
+  SELECT activity_year,
+    CASE WHEN derived_msa_md IS NULL OR TRY_CAST(derived_msa_md AS BIGINT) IS NULL
+              OR TRY_CAST(derived_msa_md AS BIGINT) NOT IN (SELECT msa_md FROM metro_lookup WHERE msa_md IS NOT NULL)
+           THEN 'metro not in lookup'
+         WHEN TRY_CAST(action_taken AS BIGINT) IS NULL OR TRY_CAST(action_taken AS BIGINT) NOT IN (1, 3)
+           THEN 'action not decided'
+         WHEN loan_purpose IS NULL OR loan_purpose <> '1' THEN 'purpose not home purchase' END AS reason
+  FROM ingested)
+SELECT activity_year, reason, count(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+DEMOGRAPHICS_RAW_CTE = """
+usable_payloads AS (
+  SELECT request_id, state_fips, requested_at, json_transform(body, '[["VARCHAR"]]') AS arr
+  FROM acs_payloads
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'ARRAY' AND json_array_length(body) >= 1 AND json_type(body, '$[0]') = 'ARRAY'),
+current_payloads AS (
+  SELECT * FROM usable_payloads
+  QUALIFY row_number() OVER (PARTITION BY state_fips ORDER BY requested_at DESC, request_id DESC) = 1),
+payload_cells AS (
+  SELECT p.request_id, p.state_fips, i - 1 AS row_number, p.arr[1] AS header, p.arr[i] AS r
+  FROM current_payloads p, LATERAL (SELECT unnest(generate_series(2, len(p.arr))) AS i)),
+named_cells AS (
+  SELECT request_id, state_fips, row_number,
+    r[list_position(header, 'NAME')] AS "NAME",
+    r[list_position(header, 'B01003_001E')] AS B01003_001E, r[list_position(header, 'B19013_001E')] AS B19013_001E,
+    r[list_position(header, 'B25077_001E')] AS B25077_001E, r[list_position(header, 'B02001_001E')] AS B02001_001E,
+    r[list_position(header, 'B02001_002E')] AS B02001_002E, r[list_position(header, 'B02001_003E')] AS B02001_003E,
+    r[list_position(header, 'B03003_001E')] AS B03003_001E, r[list_position(header, 'B03003_003E')] AS B03003_003E,
+    r[list_position(header, 'state')] AS state, r[list_position(header, 'county')] AS county,
+    r[list_position(header, 'tract')] AS tract
+  FROM payload_cells),
+state_abbrs AS (SELECT state_fips, min(state_abbr) AS state_abbr FROM metro_lookup GROUP BY state_fips),
+demographics_raw AS (
+  SELECT n.state || n.county || n.tract AS census_tract, a.state_abbr, n."NAME" AS tract_name,
+         n.state, n.county, n.tract,
+         CAST(B01003_001E AS BIGINT) AS B01003_001E, CAST(B19013_001E AS BIGINT) AS B19013_001E,
+         CAST(B25077_001E AS BIGINT) AS B25077_001E, CAST(B02001_001E AS BIGINT) AS B02001_001E,
+         CAST(B02001_002E AS BIGINT) AS B02001_002E, CAST(B02001_003E AS BIGINT) AS B02001_003E,
+         CAST(B03003_001E AS BIGINT) AS B03003_001E, CAST(B03003_003E AS BIGINT) AS B03003_003E
+  FROM named_cells n LEFT JOIN state_abbrs a ON a.state_fips = n.state),
+demographics AS (
+  SELECT lpad(census_tract, 11, '0') AS census_tract, state_abbr, tract_name,
+         B01003_001E AS total_population, B19013_001E AS median_household_income,
+         B25077_001E AS median_home_value, B02001_002E AS white_alone, B02001_003E AS black_alone,
+         B03003_003E AS hispanic_latino,
+         (B02001_001E - B02001_002E)::DOUBLE / NULLIF(B02001_001E, 0) AS minority_pct
+  FROM demographics_raw WHERE B01003_001E > 0)
+"""
+
+DEMOGRAPHICS_RAW_SQL = "WITH " + DEMOGRAPHICS_RAW_CTE + "SELECT * FROM demographics_raw"
+STAGED_DEMOGRAPHICS_SQL = "WITH " + DEMOGRAPHICS_RAW_CTE + "SELECT * FROM demographics"

@@ -18,6 +18,7 @@ from tractscope.plans import demographics as D
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
+from tractscope.plans import staging as ST
 from tractscope.sources import tables
 
 
@@ -108,8 +109,6 @@ def stage_demographics(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    from tractscope.plans import staging as ST
-
     return ST.staging_rejects(t.loaded(), t.lookup)
 
 
@@ -218,3 +217,129 @@ def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def score_heat_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return R.score_heat_grid(R.map_points(t.scores(), t.centroids(), t.lookup))
+
+
+# ---------------------------------------------------------------- analyses
+
+# Raw columns that analyses of the kept (staged) rows carry along.
+KEPT_EXTRAS = (
+    "lei", "income", "debt_to_income_ratio", "interest_rate", "property_value", "derived_sex",
+    "loan_to_value_ratio", "source_file", "line_no", "denial_reason_2", "denial_reason_3", "denial_reason_4",
+)
+
+
+def _kept(t: Inputs) -> DataFrame:
+    return t.staged(keep=KEPT_EXTRAS)
+
+
+def tract_denial_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return A.tract_denial_trend(Inputs(spark, folder).staged())
+
+
+def metro_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.metro_year_summary(t.staged(), t.lookup)
+
+
+def county_denials(spark: SparkSession, folder: str) -> DataFrame:
+    return A.county_denials(Inputs(spark, folder).staged())
+
+
+def reason_mix_by_race(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.reason_mix_by_race(t.staged(), t.lookup)
+
+
+def tract_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return A.tract_reason_shares(Inputs(spark, folder).tract_denials())
+
+
+def all_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.all_reason_counts(_kept(Inputs(spark, folder)))
+
+
+def race_denial_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    staged = t.staged()
+    return A.race_denial_gap(staged, M.tract_denials(staged))
+
+
+def race_gap_by_metro(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.race_gap_by_metro(t.staged(), t.lookup)
+
+
+def applicant_group_denials(spark: SparkSession, folder: str) -> DataFrame:
+    return A.applicant_group_denials(_kept(Inputs(spark, folder)))
+
+
+def unknown_tract_applications(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.unknown_tract_applications(t.staged(), t.demographics_raw())
+
+
+def malformed_tract_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return A.malformed_tract_ids(Inputs(spark, folder).loaded())
+
+
+def smoothed_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    staged = t.staged()
+    return A.smoothed_denial_rates(staged, M.tract_denials(staged))
+
+
+def lender_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.lender_denial_rates(_kept(Inputs(spark, folder)))
+
+
+def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    kept = _kept(t)
+    return A.lender_market_share(kept, M.tract_denials(kept))
+
+
+def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.lender_tract_reach(_kept(t), t.scores(), t.lookup)
+
+
+def income_band_denials(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.income_band_denials(_kept(t), t.lookup)
+
+
+def dti_band_denials(spark: SparkSession, folder: str) -> DataFrame:
+    return A.dti_band_denials(_kept(Inputs(spark, folder)))
+
+
+def exempt_reporting_by_lender(spark: SparkSession, folder: str) -> DataFrame:
+    return A.exempt_reporting_by_lender(Inputs(spark, folder).loaded())
+
+
+def rate_disparity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.rate_disparity(_kept(t), t.lookup)
+
+
+def appraisal_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.appraisal_gap(_kept(t), t.demographics())
+
+
+def loan_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    staged = t.staged()
+    return A.loan_amount_profile(staged, M.tract_denials(staged))
+
+
+def approx_loan_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_loan_amount_quantiles(Inputs(spark, folder).staged())
+
+
+def approx_distinct_lenders(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_lenders(_kept(Inputs(spark, folder)))
+
+
+def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return M.tract_score_history(t.staged(), t.demographics())

@@ -100,9 +100,13 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_raw_applications(spark: SparkSession, path: str) -> DataFrame:
+RAW_TABLE_SCHEMA = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_year", T.StringType())])
+
+
+def read_raw_applications(spark: SparkSession, path: str, with_load_year: bool = False) -> DataFrame:
     """Reads the raw application table with its explicit schema, so the year stays text."""
-    return spark.read.schema(S.RAW_SCHEMA).parquet(path).select(*S.RAW_COLUMNS)
+    df = spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
+    return df.select(*S.RAW_COLUMNS, *(["load_year"] if with_load_year else []))
 
 
 def write_string_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
