@@ -7,10 +7,13 @@ import pytest
 from compare import assert_same_rows
 from conftest import folder
 from tractscope import queries as Q
+from tractscope.plans import analysis as A
+from tractscope.plans import demographics as D
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
+from tractscope.sources import tables as T
 
 PAIRS = {
     "validate_extracts": (Q.validate_extracts, I.VALIDATE_EXTRACTS_SQL),
@@ -50,6 +53,33 @@ PAIRS = {
     "demographic_comparison": (Q.demographic_comparison, R.DEMOGRAPHIC_COMPARISON_SQL),
     "score_distribution": (Q.score_distribution, R.SCORE_DISTRIBUTION_SQL),
     "score_heat_grid": (Q.score_heat_grid, R.SCORE_HEAT_GRID_SQL),
+    "column_null_profile": (Q.column_null_profile, I.COLUMN_NULL_PROFILE_SQL),
+    "payload_quality": (Q.payload_quality, D.PAYLOAD_QUALITY_SQL),
+    "parse_census_payloads": (Q.parse_census_payloads, D.PARSE_CENSUS_PAYLOADS_SQL),
+    "acs_placeholder_values": (Q.acs_placeholder_values, D.ACS_PLACEHOLDER_VALUES_SQL),
+    "read_centroids": (Q.read_centroids, T.READ_CENTROIDS_SQL),
+    "tract_denial_trend": (Q.tract_denial_trend, A.TRACT_DENIAL_TREND_SQL),
+    "metro_year_summary": (Q.metro_year_summary, A.METRO_YEAR_SUMMARY_SQL),
+    "county_denials": (Q.county_denials, A.COUNTY_DENIALS_SQL),
+    "reason_mix_by_race": (Q.reason_mix_by_race, A.REASON_MIX_BY_RACE_SQL),
+    "tract_reason_shares": (Q.tract_reason_shares, A.TRACT_REASON_SHARES_SQL),
+    "all_reason_counts": (Q.all_reason_counts, A.ALL_REASON_COUNTS_SQL),
+    "race_denial_gap": (Q.race_denial_gap, A.RACE_DENIAL_GAP_SQL),
+    "race_gap_by_metro": (Q.race_gap_by_metro, A.RACE_GAP_BY_METRO_SQL),
+    "applicant_group_denials": (Q.applicant_group_denials, A.APPLICANT_GROUP_DENIALS_SQL),
+    "unknown_tract_applications": (Q.unknown_tract_applications, A.UNKNOWN_TRACT_APPLICATIONS_SQL),
+    "malformed_tract_ids": (Q.malformed_tract_ids, A.MALFORMED_TRACT_IDS_SQL),
+    "smoothed_denial_rates": (Q.smoothed_denial_rates, A.SMOOTHED_DENIAL_RATES_SQL),
+    "lender_denial_rates": (Q.lender_denial_rates, A.LENDER_DENIAL_RATES_SQL),
+    "lender_market_share": (Q.lender_market_share, A.LENDER_MARKET_SHARE_SQL),
+    "lender_tract_reach": (Q.lender_tract_reach, A.LENDER_TRACT_REACH_SQL),
+    "income_band_denials": (Q.income_band_denials, A.INCOME_BAND_DENIALS_SQL),
+    "dti_band_denials": (Q.dti_band_denials, A.DTI_BAND_DENIALS_SQL),
+    "exempt_reporting_by_lender": (Q.exempt_reporting_by_lender, A.EXEMPT_REPORTING_BY_LENDER_SQL),
+    "rate_disparity": (Q.rate_disparity, A.RATE_DISPARITY_SQL),
+    "appraisal_gap": (Q.appraisal_gap, A.APPRAISAL_GAP_SQL),
+    "loan_amount_profile": (Q.loan_amount_profile, A.LOAN_AMOUNT_PROFILE_SQL),
+    "tract_score_history": (Q.tract_score_history, A.TRACT_SCORE_HISTORY_SQL),
 }
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small, null_safe_join
+from tractscope.plans.marts import SCORES_CTE, TRACT_DENIALS_CTE
+from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.plans.reports import metro_of_codes, metro_skeleton
 
 def denied() -> Column:
@@ -162,12 +164,12 @@ def tract_reason_shares(denials: DataFrame) -> DataFrame:
 def all_reason_counts(kept: DataFrame) -> DataFrame:
     """Per code and reason '1'..'9': denials citing it in any of four fields, and first."""
     reason_cols = ["denial_reason_1", "denial_reason_2", "denial_reason_3", "denial_reason_4"]
-    denied = kept.where(denied())
+    denied_rows = kept.where(denied())
     aggs = []
     for code in [str(i) for i in range(1, 10)]:
         aggs.append(C.count_where(C.any_equal(reason_cols, code)).alias(f"_any{code}"))
         aggs.append(C.count_where(F.col("denial_reason_1") == F.lit(code)).alias(f"_first{code}"))
-    wide = denied.groupBy("msa_md").agg(*aggs)
+    wide = denied_rows.groupBy("msa_md").agg(*aggs)
     parts = ", ".join(f"'{i}', _any{i}, _first{i}" for i in range(1, 10))
     return wide.selectExpr("msa_md", f"stack(9, {parts}) as (reason_code, any_position, first_position)")
 
@@ -273,8 +275,8 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
         F.max("_n").alias("_top_n"),
         F.sum(F.col("_n") * F.col("_n")).cast("double").alias("_sq"),
     )
-    top_candidates = per_lender.join(
-        per_tract.select("census_tract", "msa_md", "_top_n"), ["census_tract", "msa_md"]
+    top_candidates = null_safe_join(
+        per_lender, per_tract.select("census_tract", "msa_md", "_top_n"), ["census_tract", "msa_md"]
     ).where(F.col("_n") == F.col("_top_n"))
     leader = top_candidates.groupBy("census_tract", "msa_md").agg(F.min("lei").alias("top_lei"))
     per_tract = null_safe_join(per_tract, leader, ["census_tract", "msa_md"], "left")
@@ -388,7 +390,8 @@ def appraisal_gap(kept: DataFrame, demographics: DataFrame) -> DataFrame:
 def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
     """Per mart tract: min, lower median, max and mean amount, and mean originated amount.
 
-    The lower median is the amount at position ceil(n / 2). Amounts are counted
+    The lower median is the amount at position ceil(n / 2) of the n non-NULL
+    amounts. Amounts are counted
     per (tract, amount) first, then a running count over a tract's distinct
     amounts finds the median, so a large tract never buffers its rows in one place.
     """
@@ -398,7 +401,7 @@ def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
         F.max("loan_amount").alias("max_amount"), F.avg("loan_amount").alias("mean_amount"),
         F.avg(F.when(originated(), F.col("loan_amount"))).alias("originated_mean_amount"),
     )
-    amounts = staged.groupBy(*keys, "loan_amount").agg(F.count(F.lit(1)).alias("_c"))
+    amounts = staged.where(F.col("loan_amount").isNotNull()).groupBy(*keys, "loan_amount").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(F.col("loan_amount").asc_nulls_first())
     running = amounts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy(*keys))
@@ -422,3 +425,277 @@ def approx_distinct_lenders(kept: DataFrame, minimum: int = S.MIN_APPLICATIONS,
         F.count(F.lit(1)).alias("total_applications"), F.approx_count_distinct("lei", rsd).alias("approx_lenders")
     )
     return out.where(F.col("total_applications") >= minimum)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the analyses, built on the staged-rows and mart fragments.
+
+_METROS = """,
+codes AS (SELECT DISTINCT msa_md, short_name FROM metro_lookup),
+metros AS (SELECT DISTINCT short_name FROM metro_lookup)
+"""
+ANALYSIS_CTE = TRACT_DENIALS_CTE + _METROS
+
+TRACT_DENIAL_TREND_SQL = "WITH " + ANALYSIS_CTE + """,
+y AS (
+  SELECT census_tract, msa_md,
+    count(*) FILTER (WHERE activity_year = 2022) AS a22, count(*) FILTER (WHERE activity_year = 2023) AS a23,
+    count(*) FILTER (WHERE activity_year = 2022 AND action_taken = 3) AS d22,
+    count(*) FILTER (WHERE activity_year = 2023 AND action_taken = 3) AS d23,
+    count(*) FILTER (WHERE activity_year = 2022 AND is_collateral_denial) AS c22,
+    count(*) FILTER (WHERE activity_year = 2023 AND is_collateral_denial) AS c23
+  FROM staged WHERE census_tract IS NOT NULL GROUP BY ALL)
+SELECT census_tract, msa_md, a22 AS applications_2022, a23 AS applications_2023,
+       d22::DOUBLE / a22 AS denial_rate_2022, d23::DOUBLE / a23 AS denial_rate_2023,
+       d23::DOUBLE / a23 - d22::DOUBLE / a22 AS rate_change,
+       c22::DOUBLE / NULLIF(d22, 0) AS collateral_pct_2022, c23::DOUBLE / NULLIF(d23, 0) AS collateral_pct_2023
+FROM y WHERE a22 >= 10 AND a23 >= 10
+"""
+
+METRO_YEAR_SUMMARY_SQL = "WITH " + ANALYSIS_CTE + """,
+agg AS (
+  SELECT c.short_name, s.activity_year, count(*) AS applications,
+         count(*) FILTER (WHERE action_taken = 3) AS denials, count(*) FILTER (WHERE action_taken = 1) AS originated,
+         count(*) FILTER (WHERE is_collateral_denial) AS collateral_denials, count(DISTINCT census_tract) AS tracts
+  FROM staged s JOIN codes c USING (msa_md) GROUP BY ALL)
+SELECT m.short_name, y.activity_year, coalesce(a.applications, 0) AS applications, coalesce(a.denials, 0) AS denials,
+       coalesce(a.originated, 0) AS originated, coalesce(a.collateral_denials, 0) AS collateral_denials,
+       a.denials::DOUBLE / NULLIF(a.applications, 0) AS denial_rate,
+       a.collateral_denials::DOUBLE / NULLIF(a.denials, 0) AS collateral_denial_pct,
+       coalesce(a.tracts, 0) AS tracts
+FROM metros m CROSS JOIN (VALUES (2022::BIGINT), (2023::BIGINT)) y(activity_year)
+LEFT JOIN agg a ON a.short_name = m.short_name AND a.activity_year = y.activity_year
+"""
+
+COUNTY_DENIALS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT substr(census_tract, 1, 5) AS county_fips, msa_md, count(*) AS applications,
+       count(*) FILTER (WHERE action_taken = 3) AS denials, count(*) FILTER (WHERE is_collateral_denial) AS collateral_denials,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate,
+       (count(*) FILTER (WHERE is_collateral_denial))::DOUBLE / NULLIF(count(*) FILTER (WHERE action_taken = 3), 0) AS collateral_denial_pct,
+       count(DISTINCT census_tract) AS tracts
+FROM staged WHERE regexp_full_match(census_tract, '[0-9]{11}') GROUP BY ALL
+"""
+
+REASON_MIX_BY_RACE_SQL = "WITH " + ANALYSIS_CTE + """,
+counts AS (
+  SELECT c.short_name, s.race_group, s.denial_reason_1 AS code, count(*) AS n
+  FROM staged s JOIN codes c USING (msa_md)
+  WHERE s.action_taken = 3 AND s.denial_reason_1 IN ('1', '2', '3', '4', '5') GROUP BY ALL),
+skeleton AS (
+  SELECT m.short_name, g.race_group, r.denial_reason, r.code
+  FROM metros m, (VALUES ('Minority'), ('White Non-Hispanic')) g(race_group),
+       (VALUES ('Collateral', '4'), ('Debt-to-Income', '1'), ('Credit History', '3'), ('Employment', '2'), ('Insufficient Cash', '5')) r(denial_reason, code)),
+joined AS (
+  SELECT k.short_name, k.race_group, k.denial_reason, coalesce(c.n, 0) AS denials
+  FROM skeleton k LEFT JOIN counts c USING (short_name, race_group, code))
+SELECT short_name, race_group, denial_reason, denials,
+  CASE WHEN sum(denials) OVER (PARTITION BY short_name, race_group) > 0
+       THEN 100.0 * denials / sum(denials) OVER (PARTITION BY short_name, race_group) ELSE 0.0 END AS percentage
+FROM joined
+"""
+
+TRACT_REASON_SHARES_SQL = "WITH " + ANALYSIS_CTE + """,
+s AS (SELECT *, dti_denials + employment_denials + credit_history_denials + collateral_denials + insufficient_cash_denials AS r
+      FROM tract_denials)
+SELECT census_tract, msa_md, r AS reasoned_denials, total_denials - r AS unreasoned_denials,
+  CASE WHEN r > 0 THEN 100.0 * dti_denials / r ELSE 0.0 END AS dti_pct,
+  CASE WHEN r > 0 THEN 100.0 * employment_denials / r ELSE 0.0 END AS employment_pct,
+  CASE WHEN r > 0 THEN 100.0 * credit_history_denials / r ELSE 0.0 END AS credit_history_pct,
+  CASE WHEN r > 0 THEN 100.0 * collateral_denials / r ELSE 0.0 END AS collateral_pct,
+  CASE WHEN r > 0 THEN 100.0 * insufficient_cash_denials / r ELSE 0.0 END AS insufficient_cash_pct
+FROM s
+"""
+
+ALL_REASON_COUNTS_SQL = "WITH " + ANALYSIS_CTE + """,
+d AS (SELECT * FROM staged WHERE action_taken = 3)
+SELECT d.msa_md, c.code AS reason_code,
+  count(*) FILTER (WHERE coalesce(denial_reason_1 = c.code, false) OR coalesce(denial_reason_2 = c.code, false)
+                      OR coalesce(denial_reason_3 = c.code, false) OR coalesce(denial_reason_4 = c.code, false)) AS any_position,
+  count(*) FILTER (WHERE denial_reason_1 = c.code) AS first_position
+FROM d CROSS JOIN (SELECT i::VARCHAR AS code FROM range(1, 10) t(i)) c GROUP BY ALL
+"""
+
+RACE_DENIAL_GAP_SQL = "WITH " + ANALYSIS_CTE + """,
+g AS (
+  SELECT census_tract, msa_md,
+    count(*) FILTER (WHERE race_group = 'Minority') AS ma, count(*) FILTER (WHERE race_group = 'White Non-Hispanic') AS wa,
+    count(*) FILTER (WHERE race_group = 'Minority' AND action_taken = 3) AS md,
+    count(*) FILTER (WHERE race_group = 'White Non-Hispanic' AND action_taken = 3) AS wd
+  FROM staged GROUP BY ALL)
+SELECT t.census_tract, t.msa_md, g.ma AS minority_applications, g.wa AS white_applications,
+  g.md::DOUBLE / NULLIF(g.ma, 0) AS minority_denial_rate, g.wd::DOUBLE / NULLIF(g.wa, 0) AS white_denial_rate,
+  g.md::DOUBLE / NULLIF(g.ma, 0) - g.wd::DOUBLE / NULLIF(g.wa, 0) AS rate_gap
+FROM tract_denials t JOIN g ON t.census_tract IS NOT DISTINCT FROM g.census_tract AND t.msa_md = g.msa_md
+"""
+
+RACE_GAP_BY_METRO_SQL = "WITH " + ANALYSIS_CTE + """,
+agg AS (
+  SELECT c.short_name, s.race_group, count(*) AS applications, count(*) FILTER (WHERE action_taken = 3) AS denials,
+         count(*) FILTER (WHERE is_collateral_denial) AS collateral_denials
+  FROM staged s JOIN codes c USING (msa_md) GROUP BY ALL),
+per_group AS (
+  SELECT m.short_name, g.race_group, coalesce(a.applications, 0) AS applications, coalesce(a.denials, 0) AS denials,
+         coalesce(a.collateral_denials, 0) AS collateral_denials,
+         a.denials::DOUBLE / NULLIF(a.applications, 0) AS denial_rate,
+         a.collateral_denials::DOUBLE / NULLIF(a.applications, 0) AS collateral_rate
+  FROM metros m CROSS JOIN (VALUES ('Minority'), ('White Non-Hispanic')) g(race_group)
+  LEFT JOIN agg a ON a.short_name = m.short_name AND a.race_group = g.race_group)
+SELECT f.*, f.denial_rate - o.denial_rate AS rate_gap
+FROM per_group f JOIN per_group o ON o.short_name = f.short_name AND o.race_group <> f.race_group
+"""
+
+APPLICANT_GROUP_DENIALS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT msa_md, derived_race, derived_ethnicity, derived_sex, count(*) AS applications,
+       count(*) FILTER (WHERE action_taken = 3) AS denials,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate
+FROM staged GROUP BY ALL
+"""
+
+UNKNOWN_TRACT_APPLICATIONS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT msa_md, census_tract, count(*) AS applications, count(*) FILTER (WHERE action_taken = 3) AS denials
+FROM staged
+WHERE census_tract IS NOT NULL
+  AND census_tract NOT IN (SELECT census_tract FROM demographics_raw WHERE census_tract IS NOT NULL)
+GROUP BY ALL
+"""
+
+MALFORMED_TRACT_IDS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT derived_msa_md, census_tract, count(*) AS rows FROM ingested
+WHERE census_tract IS NOT NULL AND NOT regexp_full_match(census_tract, '[0-9]{11}') GROUP BY ALL
+"""
+
+SMOOTHED_DENIAL_RATES_SQL = "WITH " + ANALYSIS_CTE + """,
+mr AS (SELECT msa_md, (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS metro_rate FROM staged GROUP BY ALL)
+SELECT t.census_tract, t.msa_md, t.total_applications, t.denial_rate, mr.metro_rate,
+       (t.total_denials + 20.0::DOUBLE * mr.metro_rate) / (t.total_applications + 20.0::DOUBLE) AS smoothed_rate,
+       (t.total_denials + 20.0::DOUBLE * mr.metro_rate) / (t.total_applications + 20.0::DOUBLE) - t.denial_rate AS shrinkage
+FROM tract_denials t LEFT JOIN mr USING (msa_md)
+"""
+
+LENDER_DENIAL_RATES_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT lei, msa_md, count(*) AS applications, count(*) FILTER (WHERE action_taken = 3) AS denials,
+       count(*) FILTER (WHERE is_collateral_denial) AS collateral_denials,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate,
+       (count(*) FILTER (WHERE is_collateral_denial))::DOUBLE / NULLIF(count(*) FILTER (WHERE action_taken = 3), 0) AS collateral_denial_pct
+FROM staged GROUP BY ALL
+"""
+
+LENDER_MARKET_SHARE_SQL = "WITH " + ANALYSIS_CTE + """,
+pl AS (SELECT census_tract, msa_md, lei, count(*) AS n FROM staged WHERE action_taken = 1 AND lei IS NOT NULL GROUP BY ALL),
+pt AS (
+  SELECT census_tract, msa_md, sum(n) AS originations, count(*) AS lenders, max(n) AS top_n,
+         sum(n * n)::DOUBLE AS sq
+  FROM pl GROUP BY ALL),
+leader AS (
+  SELECT pl.census_tract, pl.msa_md, min(pl.lei) AS top_lei
+  FROM pl JOIN pt ON pl.census_tract IS NOT DISTINCT FROM pt.census_tract AND pl.msa_md = pt.msa_md AND pl.n = pt.top_n
+  GROUP BY ALL)
+SELECT t.census_tract, t.msa_md, coalesce(pt.originations, 0)::BIGINT AS originations, coalesce(pt.lenders, 0) AS lenders,
+       leader.top_lei, pt.top_n::DOUBLE / pt.originations AS top_share, pt.sq / (pt.originations::DOUBLE * pt.originations) AS hhi
+FROM tract_denials t
+LEFT JOIN pt ON t.census_tract IS NOT DISTINCT FROM pt.census_tract AND t.msa_md = pt.msa_md
+LEFT JOIN leader ON t.census_tract IS NOT DISTINCT FROM leader.census_tract AND t.msa_md = leader.msa_md
+"""
+
+INCOME_BAND_DENIALS_SQL = "WITH " + ANALYSIS_CTE + """,
+b AS (
+  SELECT c.short_name, s.race_group, s.action_taken,
+    CASE WHEN NOT coalesce(regexp_full_match(s.income, '-?[0-9]+'), false) THEN 'unknown'
+         WHEN TRY_CAST(s.income AS BIGINT) IS NULL OR TRY_CAST(s.income AS BIGINT) < 0 THEN 'unknown'
+         WHEN TRY_CAST(s.income AS BIGINT) >= 150 THEN '150+'
+         WHEN TRY_CAST(s.income AS BIGINT) >= 100 THEN '100-149'
+         WHEN TRY_CAST(s.income AS BIGINT) >= 50 THEN '50-99'
+         ELSE '<50' END AS income_band
+  FROM staged s JOIN codes c USING (msa_md))
+SELECT short_name, income_band, race_group, count(*) AS applications, count(*) FILTER (WHERE action_taken = 3) AS denials,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate
+FROM b GROUP BY ALL
+"""
+
+DTI_BAND_DENIALS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT msa_md, debt_to_income_ratio, count(*) AS applications, count(*) FILTER (WHERE action_taken = 3) AS denials,
+       count(*) FILTER (WHERE action_taken = 3 AND denial_reason_1 = '1') AS dti_denials,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate
+FROM staged GROUP BY ALL
+"""
+
+EXEMPT_REPORTING_BY_LENDER_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT lei, activity_year, count(*) AS rows,
+  count(*) FILTER (WHERE loan_to_value_ratio = 'Exempt') AS ltv_exempt,
+  count(*) FILTER (WHERE debt_to_income_ratio = 'Exempt') AS dti_exempt,
+  count(*) FILTER (WHERE property_value = 'Exempt') AS property_value_exempt,
+  count(*) FILTER (WHERE interest_rate = 'Exempt') AS rate_exempt,
+  (count(*) FILTER (WHERE coalesce(loan_to_value_ratio = 'Exempt', false) OR coalesce(debt_to_income_ratio = 'Exempt', false)
+      OR coalesce(property_value = 'Exempt', false) OR coalesce(interest_rate = 'Exempt', false)))::DOUBLE / count(*) AS any_exempt_share
+FROM ingested GROUP BY ALL
+"""
+
+RATE_DISPARITY_SQL = "WITH " + ANALYSIS_CTE + """,
+agg AS (
+  SELECT c.short_name, s.race_group, count(*) AS loans, avg(CAST(s.interest_rate AS DOUBLE)) AS mean_rate
+  FROM staged s JOIN codes c USING (msa_md)
+  WHERE s.action_taken = 1 AND regexp_full_match(s.interest_rate, '[0-9]+(\\.[0-9]+)?') GROUP BY ALL),
+per_group AS (
+  SELECT m.short_name, g.race_group, coalesce(a.loans, 0) AS loans, a.mean_rate
+  FROM metros m CROSS JOIN (VALUES ('Minority'), ('White Non-Hispanic')) g(race_group)
+  LEFT JOIN agg a ON a.short_name = m.short_name AND a.race_group = g.race_group)
+SELECT f.*, f.mean_rate - o.mean_rate AS rate_gap
+FROM per_group f JOIN per_group o ON o.short_name = f.short_name AND o.race_group <> f.race_group
+"""
+
+APPRAISAL_GAP_SQL = "WITH " + ANALYSIS_CTE + """,
+v AS (
+  SELECT s.census_tract, s.msa_md, CAST(s.property_value AS DOUBLE) AS pv, s.is_collateral_denial, d.median_home_value
+  FROM staged s JOIN demographics d ON d.census_tract = s.census_tract
+  WHERE regexp_full_match(s.property_value, '[0-9]+(\\.[0-9]+)?') AND CAST(s.property_value AS DOUBLE) > 0
+    AND d.median_home_value > 0)
+SELECT census_tract, msa_md, count(*) AS valued_applications, avg(pv) AS mean_property_value,
+       any_value(median_home_value) AS median_home_value, avg(pv) / any_value(median_home_value) AS value_ratio,
+       count(*) FILTER (WHERE is_collateral_denial) AS collateral_denials,
+       (count(*) FILTER (WHERE is_collateral_denial))::DOUBLE / count(*) AS collateral_rate
+FROM v GROUP BY ALL
+"""
+
+LOAN_AMOUNT_PROFILE_SQL = "WITH " + ANALYSIS_CTE + """,
+p AS (
+  SELECT census_tract, msa_md, count(*) AS applications, min(loan_amount) AS min_amount,
+         quantile_disc(loan_amount, 0.5) AS median_amount, max(loan_amount) AS max_amount, avg(loan_amount) AS mean_amount,
+         avg(loan_amount) FILTER (WHERE action_taken = 1) AS originated_mean_amount
+  FROM staged GROUP BY ALL)
+SELECT p.* FROM tract_denials t JOIN p ON t.census_tract IS NOT DISTINCT FROM p.census_tract AND t.msa_md = p.msa_md
+"""
+
+LENDER_TRACT_REACH_SQL = "WITH " + SCORES_CTE + _METROS + """,
+high AS (SELECT DISTINCT census_tract, msa_md FROM scores WHERE opportunity_score >= 0.7),
+o AS (
+  SELECT s.lei, c.short_name, s.census_tract, s.msa_md,
+         EXISTS (SELECT 1 FROM high h WHERE h.census_tract = s.census_tract AND h.msa_md = s.msa_md) AS is_high
+  FROM staged s JOIN codes c USING (msa_md) WHERE s.action_taken = 1 AND s.lei IS NOT NULL)
+SELECT lei, short_name, count(*) AS originations, count(*) FILTER (WHERE is_high) AS high_tract_originations,
+       count(DISTINCT CASE WHEN is_high THEN census_tract || '|' || msa_md::VARCHAR END) AS high_tracts_served,
+       (count(*) FILTER (WHERE is_high))::DOUBLE / count(*) AS high_tract_share
+FROM o GROUP BY ALL
+"""
+
+TRACT_SCORE_HISTORY_SQL = "WITH " + STAGED_CTE + "," + DEMOGRAPHICS_RAW_CTE + """,
+yearly AS (
+  SELECT activity_year, census_tract, msa_md, count(*) AS total_applications,
+    (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate,
+    (count(*) FILTER (WHERE is_collateral_denial))::DOUBLE / NULLIF(count(*) FILTER (WHERE action_taken = 3), 0) AS collateral_denial_pct
+  FROM staged WHERE activity_year IN (2022, 2023) GROUP BY ALL HAVING count(*) >= 10),
+joined AS (SELECT y.*, d.minority_pct FROM yearly y JOIN demographics d USING (census_tract)),
+ranked AS (
+  SELECT *,
+    percent_rank() OVER (PARTITION BY activity_year ORDER BY denial_rate ASC NULLS FIRST) AS r1,
+    percent_rank() OVER (PARTITION BY activity_year ORDER BY collateral_denial_pct ASC NULLS FIRST) AS r2,
+    percent_rank() OVER (PARTITION BY activity_year ORDER BY total_applications ASC NULLS FIRST) AS r3,
+    percent_rank() OVER (PARTITION BY activity_year ORDER BY minority_pct ASC NULLS FIRST) AS r4
+  FROM joined),
+scored AS (
+  SELECT *, floor((0.3::DOUBLE * r1 + 0.3::DOUBLE * r2 + 0.2::DOUBLE * r3 + 0.2::DOUBLE * r4) * 1000 + 0.5) / 1000 AS s
+  FROM ranked)
+SELECT census_tract, msa_md, max(s) FILTER (WHERE activity_year = 2022) AS score_2022,
+       max(s) FILTER (WHERE activity_year = 2023) AS score_2023,
+       max(s) FILTER (WHERE activity_year = 2023) - max(s) FILTER (WHERE activity_year = 2022) AS score_change
+FROM scored GROUP BY ALL
+"""

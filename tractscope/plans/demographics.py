@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 from tractscope.functions import columns as C
 from tractscope.operators.joins import broadcast_if_small
+from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE
 from tractscope.sources import payloads as P
 
 log = logging.getLogger("tractscope.demographics")
@@ -113,3 +114,40 @@ def acs_placeholder_values(raw: DataFrame) -> DataFrame:
     parts = ", ".join(f"'{c}', `{c}`" for c in S.ESTIMATE_CODES)
     long = raw.selectExpr("census_tract", f"stack({len(S.ESTIMATE_CODES)}, {parts}) as (variable, value)")
     return long.where(F.col("value").isNull() | (F.col("value") < 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the payload checks and the parsed rows.
+
+_USABLE = """(http_status = 200 AND coalesce(CASE WHEN body IS NOT NULL AND json_valid(body) THEN
+      json_type(body) = 'ARRAY' AND json_array_length(body) >= 1 AND json_type(body, '$[0]') = 'ARRAY' END, false))"""
+
+PAYLOAD_QUALITY_SQL = f"""
+WITH q AS (
+  SELECT request_id, state_fips, http_status, requested_at,
+    CASE WHEN http_status <> 200 THEN 'http status' WHEN NOT ({_USABLE}) THEN 'not json' END AS problem,
+    CASE WHEN {_USABLE} THEN json_array_length(body) - 1 END AS data_rows
+  FROM acs_payloads)
+SELECT request_id, state_fips, http_status, problem IS NULL AS usable, problem, data_rows::BIGINT AS data_rows,
+  coalesce(problem IS NULL AND row_number() OVER (PARTITION BY state_fips ORDER BY problem IS NULL DESC, requested_at DESC, request_id DESC) = 1, false) AS is_current
+FROM q
+"""
+
+PARSE_CENSUS_PAYLOADS_SQL = f"""
+WITH p AS (SELECT request_id, state_fips, json_transform(body, '[["VARCHAR"]]') AS arr FROM acs_payloads WHERE {_USABLE}),
+c AS (SELECT p.request_id, p.state_fips, (i - 1)::INTEGER AS row_number, p.arr[1] AS h, p.arr[i] AS r
+      FROM p, LATERAL (SELECT unnest(generate_series(2, len(p.arr))) AS i))
+SELECT request_id, state_fips, row_number,
+  r[list_position(h, 'NAME')] AS "NAME", r[list_position(h, 'B01003_001E')] AS B01003_001E,
+  r[list_position(h, 'B19013_001E')] AS B19013_001E, r[list_position(h, 'B25077_001E')] AS B25077_001E,
+  r[list_position(h, 'B02001_001E')] AS B02001_001E, r[list_position(h, 'B02001_002E')] AS B02001_002E,
+  r[list_position(h, 'B02001_003E')] AS B02001_003E, r[list_position(h, 'B03003_001E')] AS B03003_001E,
+  r[list_position(h, 'B03003_003E')] AS B03003_003E, r[list_position(h, 'state')] AS state,
+  r[list_position(h, 'county')] AS county, r[list_position(h, 'tract')] AS tract
+FROM c
+"""
+
+ACS_PLACEHOLDER_VALUES_SQL = "WITH " + DEMOGRAPHICS_RAW_CTE + "\nUNION ALL\n".join(
+    f"SELECT census_tract, '{c}' AS variable, {c} AS value FROM demographics_raw WHERE {c} IS NULL OR {c} < 0\n"
+    for c in S.ESTIMATE_CODES
+)

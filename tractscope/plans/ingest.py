@@ -385,3 +385,15 @@ SELECT n.first_line, n.cols AS columns,
 FROM names n JOIN file_verdicts f ON f.first_line = n.first_line AND f.is_valid
 GROUP BY n.first_line, n.cols
 """
+
+COLUMN_NULL_PROFILE_SQL = "WITH " + FILE_CHECKS_CTE + """,
+rows AS (SELECT DISTINCT * FROM lar_applications WHERE source_file IN (SELECT file_name FROM file_verdicts WHERE is_current))
+""" + "UNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_cells,
+  count(*) FILTER (WHERE {c} = 'NA') AS na_cells, count(*) FILTER (WHERE {c} = '') AS empty_cells,
+  count(*) FILTER (WHERE {c} = 'Exempt') AS exempt_cells,
+  (count(*) FILTER (WHERE {c} IS NULL OR {c} = 'NA' OR {c} = ''))::DOUBLE / NULLIF(count(*), 0) AS missing_share
+FROM rows
+"""
+    for c in S.RAW_DATA_COLUMNS
+)

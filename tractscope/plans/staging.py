@@ -178,8 +178,8 @@ DEMOGRAPHICS_RAW_CTE = """
 usable_payloads AS (
   SELECT request_id, state_fips, requested_at, json_transform(body, '[["VARCHAR"]]') AS arr
   FROM acs_payloads
-  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
-    AND json_type(body) = 'ARRAY' AND json_array_length(body) >= 1 AND json_type(body, '$[0]') = 'ARRAY'),
+  WHERE http_status = 200 AND coalesce(CASE WHEN body IS NOT NULL AND json_valid(body) THEN
+      json_type(body) = 'ARRAY' AND json_array_length(body) >= 1 AND json_type(body, '$[0]') = 'ARRAY' END, false)),
 current_payloads AS (
   SELECT * FROM usable_payloads
   QUALIFY row_number() OVER (PARTITION BY state_fips ORDER BY requested_at DESC, request_id DESC) = 1),

@@ -123,3 +123,10 @@ def write_string_parquet(df: DataFrame, path: str, mode: str = "overwrite", part
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+# DuckDB SQL stating what ``centroids`` returns for the centroid table.
+READ_CENTROIDS_SQL = """
+SELECT CAST(geoid AS VARCHAR) AS census_tract, CAST(intptlat AS DOUBLE) AS lat, CAST(intptlong AS DOUBLE) AS lon
+FROM tract_centroids
+"""
