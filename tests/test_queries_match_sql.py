@@ -9,11 +9,13 @@ from conftest import folder
 from tractscope import queries as Q
 from tractscope.plans import analysis as A
 from tractscope.plans import demographics as D
+from tractscope.plans import geo as G
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
 from tractscope.sources import tables as T
+from tractscope.streaming import applications as STR
 
 PAIRS = {
     "validate_extracts": (Q.validate_extracts, I.VALIDATE_EXTRACTS_SQL),
@@ -53,6 +55,10 @@ PAIRS = {
     "demographic_comparison": (Q.demographic_comparison, R.DEMOGRAPHIC_COMPARISON_SQL),
     "score_distribution": (Q.score_distribution, R.SCORE_DISTRIBUTION_SQL),
     "score_heat_grid": (Q.score_heat_grid, R.SCORE_HEAT_GRID_SQL),
+    "landing_monitor": (Q.landing_monitor, STR.LANDING_MONITOR_SQL),
+    "streaming_ingest_applications": (Q.streaming_ingest_applications, I.INGESTED_ROWS_SQL),
+    "streaming_tract_denials": (Q.streaming_tract_denials, M.TRACT_DENIALS_SQL),
+    "tract_neighbors": (Q.tract_neighbors, G.TRACT_NEIGHBORS_SQL),
     "column_null_profile": (Q.column_null_profile, I.COLUMN_NULL_PROFILE_SQL),
     "payload_quality": (Q.payload_quality, D.PAYLOAD_QUALITY_SQL),
     "parse_census_payloads": (Q.parse_census_payloads, D.PARSE_CENSUS_PAYLOADS_SQL),

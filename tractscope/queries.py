@@ -15,11 +15,15 @@ from tractscope import jobs
 from tractscope.pipeline import Inputs
 from tractscope.plans import analysis as A
 from tractscope.plans import demographics as D
+from tractscope.plans import geo as G
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
+from tractscope.plans import model as MD
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
+from tractscope.session import warehouse_for
 from tractscope.sources import tables
+from tractscope.streaming import applications as STR
 
 
 # ---------------------------------------------------------------- ingestion and files
@@ -343,3 +347,50 @@ def approx_distinct_lenders(spark: SparkSession, folder: str) -> DataFrame:
 def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return M.tract_score_history(t.staged(), t.demographics())
+
+
+# ---------------------------------------------------------------- spatial
+
+def tract_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    scores = t.scores()
+    points = R.map_points(scores, t.centroids(), t.lookup)
+    return G.tract_neighbors(R.top_tracts_by_metro(scores, t.lookup), points)
+
+
+def opportunity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return G.opportunity_clusters(R.map_points(t.scores(), t.centroids(), t.lookup))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_places(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    root = warehouse_for(spark, folder, "stream")
+    return f"{root}/{name}", f"{root}/_checkpoints/{name}"
+
+
+def streaming_ingest_applications(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    target, checkpoint = _stream_places(spark, folder, "raw_applications")
+    return STR.ingest_stream(spark, STR.read_application_stream(spark, folder), t.extract_files, target, checkpoint)
+
+
+def streaming_tract_denials(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    target, checkpoint = _stream_places(spark, folder, "tract_counters")
+    return STR.tract_denial_stream(spark, STR.read_application_stream(spark, folder), t.extract_files, t.lookup, target, checkpoint)
+
+
+def landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_places(spark, folder, "landing")
+    return STR.landing_stream(spark, STR.read_application_stream(spark, folder), target, checkpoint)
+
+
+# ---------------------------------------------------------------- model
+
+def denial_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    kept = t.staged(keep=KEPT_EXTRAS + ("derived_loan_product_type", "applicant_age"))
+    path = warehouse_for(spark, folder, "models") + "/denial_propensity"
+    return MD.train_and_score(kept, model_path=path).scored
