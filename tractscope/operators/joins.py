@@ -20,7 +20,7 @@ def planned_size_bytes(df: DataFrame) -> int | None:
     projections and aggregates never raise it above their input's.
     """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

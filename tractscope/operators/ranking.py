@@ -29,6 +29,10 @@ from tractscope.operators.joins import broadcast_if_small, null_safe_join
 from tractscope.session import materialize
 
 
+# Largest input ranked with a single-task window under ``method="auto"``.
+WINDOW_MAX_ROWS = 200_000
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -94,16 +98,20 @@ def percent_ranks(
     df: DataFrame,
     measures: Mapping[str, str],
     by: Sequence[str] = (),
-    method: str = "exact",
+    method: str = "auto",
     buckets: int | None = None,
 ) -> DataFrame:
     """Adds one percentile-rank column per ``{output: measure}``, within groups ``by``.
 
     ``method="window"`` uses ``percent_rank()`` over a window; without ``by`` that
-    window runs in a single task, so keep it for bounded inputs and tests.
+    window runs in a single task, so it suits bounded inputs only.
     ``method="exact"`` gives the same values with the distributed plan above.
+    ``method="auto"`` counts the rows (reading at most ``WINDOW_MAX_ROWS + 1``)
+    and takes the window only when they fit that bound, else the distributed plan.
     """
     by = list(by)
+    if method == "auto":
+        method = "window" if df.limit(WINDOW_MAX_ROWS + 1).count() <= WINDOW_MAX_ROWS else "exact"
     if method == "window":
         return _window_ranks(df, measures, by)
     if method != "exact":

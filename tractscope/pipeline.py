@@ -69,7 +69,7 @@ class Inputs:
     def tract_denials(self) -> DataFrame:
         return M.tract_denials(self.staged())
 
-    def scores(self, method: str = "exact") -> DataFrame:
+    def scores(self, method: str = "auto") -> DataFrame:
         return M.opportunity_scores(self.tract_denials(), self.demographics(), method=method)
 
     def centroids(self) -> DataFrame:

@@ -72,14 +72,12 @@ def normalize_null_markers(df: DataFrame, columns: list[str] | None = None, mark
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     targets = set(columns)
-    marker_list = [F.lit(m) for m in markers]
-    out = []
-    for c in df.columns:
-        if c in targets:
-            out.append(F.when(F.col(c).isin(*marker_list), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    marker_list = ", ".join("'" + m.replace("'", "''") + "'" for m in markers)
+    exprs = [
+        f"CASE WHEN `{c}` IN ({marker_list}) THEN CAST(NULL AS STRING) ELSE `{c}` END AS `{c}`" if c in targets else f"`{c}`"
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def opportunity_scores(
     denials: DataFrame,
     demographics: DataFrame,
     weights: Sequence[float] = S.DEFAULT_WEIGHTS,
-    method: str = "exact",
+    method: str = "auto",
 ) -> DataFrame:
     """The score mart: tract denials joined to demographics, ranked and scored.
 
@@ -99,7 +99,7 @@ def metro_opportunity_scores(
     demographics: DataFrame,
     lookup: DataFrame,
     weights: Sequence[float] = S.DEFAULT_WEIGHTS,
-    method: str = "exact",
+    method: str = "auto",
 ) -> DataFrame:
     """Scores with every rank taken within the tract's metro name.
 
@@ -262,7 +262,7 @@ FROM scores
 """
 
 
-def tract_score_history(staged: DataFrame, demographics: DataFrame, years: Sequence[int] = (2022, 2023), method: str = "exact") -> DataFrame:
+def tract_score_history(staged: DataFrame, demographics: DataFrame, years: Sequence[int] = (2022, 2023), method: str = "auto") -> DataFrame:
     """Scores computed from each year's applications alone, side by side per tract.
 
     One tract mart per year (threshold within the year), ranked within its year.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +63,14 @@ def warehouse_for(spark: SparkSession, folder: str, name: str = "warehouse") ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes the rows to the checkpoint folder and returns a DataFrame reading them.
+    """Writes the rows below the checkpoint folder and returns a DataFrame reading them.
 
     This cuts the lineage: later jobs that scan the rows several times (ranking,
     iterative joins) neither recompute the upstream plan nor depend on lost
-    executors to rebuild it.
+    executors to rebuild it. Writing Parquet computes the rows once, where an
+    unpersisted RDD checkpoint would compute them twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    root = checkpoint_root(df.sparkSession)
+    path = f"{root}/tractscope-cuts/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
