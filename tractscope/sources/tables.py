@@ -30,9 +30,56 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+EXTRACT_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("activity_year", T.LongType()),
+        T.StructField("msa_md", T.LongType()),
+        T.StructField("extract_part", T.LongType()),
+        T.StructField("attempt", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("first_line", T.StringType()),
+    ]
+)
+CENSUS_PAYLOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("state_fips", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("http_status", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+CENTROIDS_SCHEMA = T.StructType(
+    [
+        T.StructField("usps", T.StringType()),
+        T.StructField("geoid", T.StringType()),
+        T.StructField("aland", T.LongType()),
+        T.StructField("awater", T.LongType()),
+        T.StructField("aland_sqmi", T.DoubleType()),
+        T.StructField("awater_sqmi", T.DoubleType()),
+        T.StructField("intptlat", T.DoubleType()),
+        T.StructField("intptlong", T.DoubleType()),
+    ]
+)
+# Declared schemas of the input tables. Reading with them skips schema discovery,
+# and a column missing from some file comes back as NULL instead of failing.
+INPUT_SCHEMAS = {
+    APPLICATIONS: S.RAW_SCHEMA,
+    EXTRACT_FILES: EXTRACT_FILES_SCHEMA,
+    CENSUS_PAYLOADS: CENSUS_PAYLOADS_SCHEMA,
+    CENTROIDS: CENTROIDS_SCHEMA,
+    METRO_LOOKUP: METRO_LOOKUP_SCHEMA,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scans one stored table in place; filters and column choices reach the Parquet reader."""
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def read_applications(spark: SparkSession, folder: str) -> DataFrame:
