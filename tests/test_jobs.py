@@ -245,3 +245,43 @@ def test_plans_stay_on_the_jvm_and_shuffle_once_for_the_mart(spark):
     scan = spark.read.parquet(f"{folder('sf0.001')}/lar_applications.parquet")
     pushed = _plan(ST.decided_purchase_filter(scan).select("loan_purpose"))
     assert "PushedFilters: [IsNotNull(loan_purpose), EqualTo(loan_purpose,1)" in pushed
+
+
+# ---------------------------------------------------------------- landed files
+
+def _write(path, text):
+    with open(path, "w") as fh:
+        fh.write(text)
+
+
+def test_file_checks_and_header_alignment(spark):
+    from tractscope.plans import files as FL
+
+    d = os.path.join(_scratch(), "landed")
+    os.makedirs(d)
+    # Made-up extracts: two header orders and spellings, an error page, an empty and a header-only file.
+    _write(os.path.join(d, "a.csv"), '"activity_year","derived_msa-md","lei"\n2022,100,"L,1"\n2022,NA,\n')
+    _write(os.path.join(d, "b.csv"), '"lei","activity_year","derived_msa_md"\nL2,2023,200\n')
+    _write(os.path.join(d, "c.csv"), "<!DOCTYPE html><html>Request failed</html>\n")
+    _write(os.path.join(d, "d.csv"), "")
+    _write(os.path.join(d, "e.csv"), '"activity_year","lei"\n')
+    expected = ["a.csv", "b.csv", "c.csv", "d.csv", "e.csv", "f.csv"]
+    verdicts = {r.file_name: r.problem for r in FL.validate_extract_files(spark, d, expected).collect()}
+    assert verdicts == {"a.csv": None, "b.csv": None, "c.csv": "bad header", "d.csv": "empty", "e.csv": None, "f.csv": "absent"}
+    counts = {r.file_name: r.data_rows for r in FL.extract_file_row_counts(spark, d, ["a.csv", "b.csv", "d.csv", "e.csv", "f.csv"]).collect()}
+    assert counts == {"a.csv": 2, "b.csv": 1, "d.csv": 0, "e.csv": 0, "f.csv": 0, "*TOTAL*": 3}
+    rows = csv_files.read_application_csv(spark, [os.path.join(d, "a.csv"), os.path.join(d, "b.csv")])
+    got = sorted(((r.activity_year, r.derived_msa_md, r.lei) for r in rows.collect()), key=str)
+    assert got == sorted([("2022", "100", "L,1"), ("2022", None, None), ("2023", "200", "L2")], key=str)
+
+
+def test_census_json_files_and_lookup_seed(spark):
+    d = _scratch()
+    header = ["NAME"] + S.ESTIMATE_CODES + ["state", "county", "tract"]
+    # A made-up payload file with a JSON null cell.
+    _write(os.path.join(d, "p01.json"), json.dumps([header, ["T1", None] + ["1"] * 7 + ["01", "001", "000100"]]))
+    rows = csv_files.read_census_json(spark, os.path.join(d, "p01.json")).collect()
+    assert len(rows) == 1 and rows[0]["B01003_001E"] is None and rows[0]["tract"] == "000100"
+    _write(os.path.join(d, "lookup.csv"), "msa_md,msa_name,short_name,state_fips,state_abbr\n13820,Metro B,B,01,AL\n")
+    seed = csv_files.read_metro_lookup_csv(spark, os.path.join(d, "lookup.csv")).first()
+    assert seed.msa_md == 13820 and seed.state_fips == "01"

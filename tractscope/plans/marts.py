@@ -43,9 +43,14 @@ def denial_counters() -> list[Column]:
     return counters
 
 
+def require_min_applications(df: DataFrame, minimum: int = S.MIN_APPLICATIONS) -> DataFrame:
+    """Keeps groups with at least ``minimum`` applications."""
+    return df.where(F.col("total_applications") >= minimum)
+
+
 def finish_tract_denials(counts: DataFrame, keys: Sequence[str] = ("census_tract", "msa_md"), minimum: int = S.MIN_APPLICATIONS) -> DataFrame:
     """Applies the volume threshold and derives the two rates from stored counters."""
-    out = counts.where(F.col("total_applications") >= minimum)
+    out = require_min_applications(counts, minimum)
     out = out.withColumn("denial_rate", C.safe_ratio("total_denials", "total_applications"))
     out = out.withColumn("collateral_denial_pct", C.safe_ratio("collateral_flagged", "total_denials"))
     extra = [k for k in keys if k not in ("census_tract", "msa_md")]

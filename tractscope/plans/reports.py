@@ -96,14 +96,24 @@ def top_tracts_by_metro(scores: DataFrame, lookup: DataFrame, k: int = S.TOP_K)
     return ranked.select("short_name", "rank", *TOP_TRACT_COLUMNS)
 
 
+def drop_unlocated(df: DataFrame) -> DataFrame:
+    """Drops rows missing a latitude or longitude."""
+    return df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 def located(centroids: DataFrame) -> DataFrame:
-    """Centroids with both coordinates, one row per tract id."""
-    return centroids.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(["census_tract"])
+    """Centroids with both coordinates, one row per tract id (repeated rows are copies)."""
+    return drop_unlocated(centroids).dropDuplicates(["census_tract"])
+
+
+def attach_centroids(df: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Adds ``lat`` and ``lon`` of each tract; tracts without a centroid get NULL."""
+    return df.join(located(centroids), "census_tract", "left")
 
 
 def map_points(scores: DataFrame, centroids: DataFrame, lookup: DataFrame) -> DataFrame:
     """Scored tracts that have a centroid, with location and key figures for a map."""
-    pts = scores.join(located(centroids), "census_tract")
+    pts = drop_unlocated(attach_centroids(scores, centroids))
     pts = label_metros(pts, lookup)
     return pts.select(
         "short_name", "census_tract", "msa_md", "tract_name", "lat", "lon", "opportunity_score",
@@ -118,32 +128,45 @@ def tracts_without_centroid(scores: DataFrame, centroids: DataFrame, lookup: Dat
     return label_metros(missing, lookup).select("census_tract", "msa_md", "short_name", "opportunity_score")
 
 
-def denial_reason_mix(scores: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per metro, the share of each of five reasons in minority- vs white-majority tracts.
-
-    Ten rows per metro always: each type's counters are summed, reshaped to one
-    row per reason, and divided by the type's five-reason total (0 when empty).
-    """
+def reason_totals(typed: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums the five first-reason counters per tract type within ``keys``."""
     counters = {label: name for _, name, label in S.REASONS}
-    typed = scores.join(metro_of_codes(lookup), "msa_md").withColumn("tract_type", C.tract_type())
-    sums = typed.where(F.col("tract_type").isNotNull()).groupBy("short_name", "tract_type").agg(
+    return typed.where(F.col("tract_type").isNotNull()).groupBy(*keys, "tract_type").agg(
         *[F.sum(counters[label]).alias(f"_s{i}") for i, label in enumerate(S.REPORT_REASON_ORDER)]
     )
+
+
+def unpivot_reasons(skeleton: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Ten long rows per key: both tract types times five reasons, zero where a side is empty."""
     combos = F.array(*[
         F.struct(F.lit(t).alias("tract_type"), F.lit(label).alias("denial_reason"), F.lit(i).alias("_i"))
         for t in (S.MINORITY_MAJORITY, S.WHITE_MAJORITY)
         for i, label in enumerate(S.REPORT_REASON_ORDER)
     ])
-    skeleton = metro_skeleton(lookup).select("short_name", F.inline(combos))
-    joined = skeleton.join(sums, ["short_name", "tract_type"], "left")
+    long = skeleton.select(*keys, F.inline(combos)).join(totals, [*keys, "tract_type"], "left")
     n = F.coalesce(
         F.element_at(F.array(*[F.col(f"_s{i}") for i in range(len(S.REPORT_REASON_ORDER))]), F.col("_i") + 1),
         F.lit(0),
     )
-    joined = joined.withColumn("_n", n.cast("double"))
-    total = F.sum("_n").over(Window.partitionBy("short_name", "tract_type"))
-    pct = F.when(total > 0, F.lit(100.0) * F.col("_n") / total).otherwise(F.lit(0.0))
-    return joined.select("short_name", "tract_type", "denial_reason", pct.alias("percentage"))
+    return long.select(*keys, "tract_type", "denial_reason", n.cast("double").alias("n"))
+
+
+def reason_shares(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Each reason as a percentage of its tract type's five-reason total; 0 when that is 0."""
+    total = F.sum("n").over(Window.partitionBy(*keys, "tract_type"))
+    pct = F.when(total > 0, F.lit(100.0) * F.col("n") / total).otherwise(F.lit(0.0))
+    return long.select(*keys, "tract_type", "denial_reason", pct.alias("percentage"))
+
+
+def denial_reason_mix(scores: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per metro, the share of each of five reasons in minority- vs white-majority tracts.
+
+    Ten rows per metro always: each type's counters are summed, reshaped to one
+    row per reason, and divided by the type's five-reason total (0 when empty).
+    """
+    typed = scores.join(metro_of_codes(lookup), "msa_md").withColumn("tract_type", C.tract_type())
+    totals = reason_totals(typed, ["short_name"])
+    return reason_shares(unpivot_reasons(metro_skeleton(lookup), totals, ["short_name"]), ["short_name"])
 
 
 def tract_type_counts(scores: DataFrame, lookup: DataFrame) -> DataFrame:

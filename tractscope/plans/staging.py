@@ -46,6 +46,37 @@ def keep_target_metros(df: DataFrame, lookup: DataFrame, code_col: str = "derive
     return df.join(codes, F.col(code_col).try_cast("long") == F.col("_code"), "left_semi")
 
 
+def select_extract(df: DataFrame, **allowed) -> DataFrame:
+    """Limits raw rows to chosen values per column, e.g. ``activity_year=["2022"]``.
+
+    The tests compare raw text, so they reach the Parquet scan as pushed filters.
+    """
+    for column, values in allowed.items():
+        df = df.where(F.col(column).isin([str(v) for v in values]))
+    return df
+
+
+def cast_applications(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keeps the ten staged columns, casts year and action to long and the amount to double.
+
+    Year and amount are cast strictly: a value that cannot be read fails the job.
+    The metro code is renamed ``msa_md``.
+    """
+    return kept.select(
+        C.strict_cast("activity_year", "long", "activity_year").alias("activity_year"),
+        F.col("census_tract"),
+        F.col("derived_msa_md").try_cast("long").alias("msa_md"),
+        F.col("action_taken").try_cast("long").alias("action_taken"),
+        F.col("denial_reason_1"),
+        F.col("derived_race"),
+        F.col("derived_ethnicity"),
+        C.strict_cast("loan_amount", "double", "loan_amount").alias("loan_amount"),
+        F.col("loan_purpose"),
+        F.col("loan_type"),
+        *[F.col(k) for k in keep if k not in STAGED_COLUMNS],
+    )
+
+
 def stage_applications(
     rows: DataFrame,
     lookup: DataFrame,
@@ -69,20 +100,9 @@ def stage_applications(
     kept = keep_target_metros(decided_purchase_filter(rows), lookup)
     if deduplicate:
         kept = deduplicate_lines(kept)
-    staged = kept.select(
-        C.strict_cast("activity_year", "long", "activity_year").alias("activity_year"),
-        F.col("census_tract"),
-        F.col("derived_msa_md").try_cast("long").alias("msa_md"),
-        F.col("action_taken").try_cast("long").alias("action_taken"),
-        F.col("denial_reason_1"),
-        F.col("derived_race"),
-        F.col("derived_ethnicity"),
-        C.strict_cast("loan_amount", "double", "loan_amount").alias("loan_amount"),
-        F.col("loan_purpose"),
-        F.col("loan_type"),
-        *[F.col(k) for k in keep if k not in STAGED_COLUMNS],
+    staged = cast_applications(kept, keep).select(
+        "*", C.race_group().alias("race_group"), C.collateral_denial_flag().alias("is_collateral_denial")
     )
-    staged = staged.withColumn("race_group", C.race_group()).withColumn("is_collateral_denial", C.collateral_denial_flag())
     return staged.select(*STAGED_COLUMNS, *[k for k in keep if k not in STAGED_COLUMNS])
 
 
@@ -112,14 +132,14 @@ DEMOGRAPHIC_STAGED_COLUMNS = [
 ]
 
 
-def stage_demographics(raw: DataFrame) -> DataFrame:
-    """Populated tracts with typed estimates and the tract's minority share.
+def cast_demographics(raw: DataFrame) -> DataFrame:
+    """Renames census variable codes to measure names and casts them to long.
 
-    Estimates pass unchanged, negative no-estimate placeholders included.
-    minority_pct uses only race: (race total - white alone) / race total, NULL
-    when the total is 0 or missing.
+    The tract id is padded back to 11 characters; values pass unchanged,
+    negative no-estimate placeholders included. ``minority_pct`` uses only race:
+    (race total - white alone) / race total, NULL when the total is 0 or missing.
     """
-    return raw.where(F.col("B01003_001E") > 0).select(
+    return raw.select(
         C.pad_tract_id("census_tract").alias("census_tract"),
         F.col("state_abbr"),
         F.col("tract_name"),
@@ -133,6 +153,16 @@ def stage_demographics(raw: DataFrame) -> DataFrame:
     )
 
 
+def filter_populated_tracts(df: DataFrame, population: str = "B01003_001E") -> DataFrame:
+    """Drops tracts whose population is zero, negative or NULL."""
+    return df.where(F.col(population) > 0)
+
+
+def stage_demographics(raw: DataFrame) -> DataFrame:
+    """Populated tracts with typed estimates and the tract's minority share."""
+    return cast_demographics(filter_populated_tracts(raw))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the staged rows, built on the ingested-rows fragment.
 

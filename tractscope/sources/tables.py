@@ -141,6 +141,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def read_external_parquet(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Queries Parquet in place with its embedded schema.
+
+    With ``name`` the files are also registered as an external table of that
+    name; dropping the table later leaves the files where they are.
+    """
+    if name:
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return spark.table(name)
+    return spark.read.parquet(path)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Exposes a step by name for SQL users without storing it."""
     df.createOrReplaceTempView(name)
