@@ -126,7 +126,9 @@ def opportunity_scores_job(spark: SparkSession, folder: str, warehouse: str | No
     return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
 
 
-def transform_from_raw(spark: SparkSession, raw: DataFrame, demographics_raw: DataFrame, lookup: DataFrame, warehouse: str) -> DataFrame:
+def transform_from_raw(
+    spark: SparkSession, raw: DataFrame, demographics_raw: DataFrame, lookup: DataFrame, warehouse: str, fail_on_missing: bool = False
+) -> DataFrame:
     """Staging views, both marts stored, then the coverage check; returns the stored tract mart."""
     tables.replace_table(lookup, _path(warehouse, METRO_LOOKUP))
     lookup = spark.read.parquet(_path(warehouse, METRO_LOOKUP))
@@ -137,11 +139,31 @@ def transform_from_raw(spark: SparkSession, raw: DataFrame, demographics_raw: Da
     denials = spark.read.parquet(denials_path).select(*S.TRACT_DENIAL_COLUMNS)
     scores_path = _path(warehouse, OPPORTUNITY_SCORES)
     tables.replace_table(M.opportunity_scores(denials, demographics), scores_path)
+    run_coverage_check(spark, lookup, denials, warehouse, fail=fail_on_missing)
+    return denials
+
+
+class CoverageError(RuntimeError):
+    """Raised when lookup metro codes have no tract in the tract mart."""
+
+
+def run_coverage_check(spark: SparkSession, lookup: DataFrame, denials: DataFrame, warehouse: str, fail: bool = False) -> list[tuple[int, str]]:
+    """Runs the metro coverage check, records the run as passed or failed, and reports missing codes.
+
+    The status table ``_runs/coverage`` holds the verdict and the missing codes.
+    With ``fail`` a failed check also raises ``CoverageError``.
+    """
     # The coverage result has at most one row per lookup code.
-    missing = M.check_metro_coverage(lookup, denials).collect()
+    missing = [(r.msa_md, r.short_name) for r in M.check_metro_coverage(lookup, denials).collect()]
+    status = "failed" if missing else "passed"
+    spark.createDataFrame(
+        [(status, json.dumps(missing))], "status string, missing_codes string"
+    ).coalesce(1).write.mode("overwrite").json(_path(warehouse, "_runs/coverage"))
     if missing:
-        log.error("coverage check failed; codes without tracts: %s", [(r.msa_md, r.short_name) for r in missing])
-    return denials
+        log.error("coverage check failed; codes without tracts: %s", missing)
+        if fail:
+            raise CoverageError(f"metro codes without tracts: {missing}")
+    return missing
 
 
 def transform_marts_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -155,6 +155,24 @@ class IngestReport:
         return next((n for f, n, _ in self.row_counts if f == "*TOTAL*"), 0)
 
 
+def loaded_row_counts(spark, target: str, files: DataFrame) -> list[tuple[str, int, bool | None]]:
+    """Rows per extract file in the written raw table (0 for files not loaded) and the total.
+
+    Reads only the file-name column of the table just written, which holds each
+    line once; the result has one row per extract file, a small bounded list.
+    """
+    written = tables.read_raw_applications(spark, target).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    checked = validate_extracts(files).select("file_name", "is_current")
+    rows = checked.join(written.withColumnRenamed("source_file", "file_name"), "file_name", "left").select(
+        "file_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "is_current"
+    ).collect()
+    counts = [(r.file_name, int(r.n), r.is_current) for r in rows]
+    counts.append(("*TOTAL*", sum(n for _, n, current in counts if current), None))
+    for name, n, _ in counts:
+        log.info("rows loaded from %s: %d", name, n)
+    return counts
+
+
 def _check_extracts(files: DataFrame) -> list[tuple[str, str]]:
     checked = validate_extracts(files)
     # Both lists hold one row per landed file, a small bounded set.
@@ -189,8 +207,7 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
         .partitionBy("load_year", "activity_year")
         .parquet(target)
     )
-    counts = [(r.file_name, int(r.data_rows), r.is_current) for r in extract_row_counts(raw, files).collect()]
-    report = IngestReport(invalid, counts, target)
+    report = IngestReport(invalid, loaded_row_counts(raw.sparkSession, target, files), target)
     log.info("loaded %d rows into %s", report.total_rows, target)
     return report
 
