@@ -48,16 +48,19 @@ class Inputs:
 
     # ------------------------------------------------------------ derived, lazy
 
-    def loaded(self) -> DataFrame:
+    def loaded(self, columns: list[str] | None = None) -> DataFrame:
         """Rows of the raw application table: current files, each line once, markers NULL."""
-        return I.ingested_rows(self.applications, self.extract_files)
+        return I.ingested_rows(self.applications, self.extract_files, columns)
 
     def staged(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Staged applications straight from the landed rows.
 
-        Filters run before the line de-duplication, so only kept rows shuffle.
+        The purpose and action tests run on the raw cells first (no missing
+        marker can pass them), so they reach the Parquet scan; the filters run
+        before the line de-duplication, so only kept rows shuffle.
         """
-        current = I.current_rows(self.applications, self.extract_files, with_load_year="load_year" in keep)
+        raw = ST.decided_purchase_filter(self.applications)
+        current = I.current_rows(raw, self.extract_files, with_load_year="load_year" in keep)
         return ST.stage_applications(current, self.lookup, keep=keep, deduplicate=True)
 
     def demographics_raw(self) -> DataFrame:

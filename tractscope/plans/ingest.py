@@ -121,9 +121,17 @@ def deduplicate_lines(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def ingested_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows the raw application table holds after ingestion, in table column order."""
-    return deduplicate_lines(current_rows(raw, files)).select(*S.RAW_COLUMNS)
+def ingested_rows(raw: DataFrame, files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The rows the raw application table holds after ingestion, in table column order.
+
+    ``columns`` limits the result to those columns; the line key is kept through
+    the de-duplication, so only the named columns are read from the files.
+    """
+    rows = current_rows(raw, files)
+    if columns is None:
+        return deduplicate_lines(rows).select(*S.RAW_COLUMNS)
+    keep = list(dict.fromkeys([*columns, "source_file", "line_no"]))
+    return deduplicate_lines(rows.select(*keep)).select(*columns)
 
 
 def extract_row_counts(raw: DataFrame, files: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ STAGED_COLUMNS = [
     "derived_ethnicity", "loan_amount", "loan_purpose", "loan_type", "race_group", "is_collateral_denial",
 ]
 
+# Raw columns staging reads.
+RAW_STAGING_INPUTS = [
+    "activity_year", "census_tract", "derived_msa_md", "action_taken", "denial_reason_1", "derived_race",
+    "derived_ethnicity", "loan_amount", "loan_purpose", "loan_type",
+]
+
 # Staging rules, in the order they are checked, and the label of the first one a row fails.
 REJECT_METRO = "metro not in lookup"
 REJECT_ACTION = "action not decided"
@@ -99,7 +105,8 @@ def stage_applications(
     """
     kept = keep_target_metros(decided_purchase_filter(rows), lookup)
     if deduplicate:
-        kept = deduplicate_lines(kept)
+        needed = [*RAW_STAGING_INPUTS, *[k for k in keep if k not in RAW_STAGING_INPUTS], "source_file", "line_no"]
+        kept = deduplicate_lines(kept.select(*dict.fromkeys(needed)))
     staged = cast_applications(kept, keep).select(
         "*", C.race_group().alias("race_group"), C.collateral_denial_flag().alias("is_collateral_denial")
     )

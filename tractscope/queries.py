@@ -113,7 +113,7 @@ def stage_demographics(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return ST.staging_rejects(t.loaded(), t.lookup)
+    return ST.staging_rejects(t.loaded(["activity_year", "derived_msa_md", "action_taken", "loan_purpose"]), t.lookup)
 
 
 def tract_denials(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +283,7 @@ def unknown_tract_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_tract_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return A.malformed_tract_ids(Inputs(spark, folder).loaded())
+    return A.malformed_tract_ids(Inputs(spark, folder).loaded(["derived_msa_md", "census_tract"]))
 
 
 def smoothed_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +317,8 @@ def dti_band_denials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exempt_reporting_by_lender(spark: SparkSession, folder: str) -> DataFrame:
-    return A.exempt_reporting_by_lender(Inputs(spark, folder).loaded())
+    fields = ["lei", "activity_year", "loan_to_value_ratio", "debt_to_income_ratio", "property_value", "interest_rate"]
+    return A.exempt_reporting_by_lender(Inputs(spark, folder).loaded(fields))
 
 
 def rate_disparity(spark: SparkSession, folder: str) -> DataFrame:
