@@ -18,14 +18,14 @@ log = logging.getLogger("tractscope.demographics")
 
 def payload_quality(payloads: DataFrame) -> DataFrame:
     """One row per census request: usable or why not, tract rows held, and whether current."""
-    checked = P.current_payload_flag(P.payload_checks(payloads))
+    checked = P.current_payload_flag(P.payload_verdicts(payloads))
     return checked.select(
         F.col("request_id").cast("long"),
         "state_fips",
         F.col("http_status").cast("long"),
         "usable",
         "problem",
-        F.when(F.col("usable"), (F.size("parsed") - 1).cast("long")).alias("data_rows"),
+        "data_rows",
         F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"),
     )
 
@@ -60,8 +60,8 @@ def ingest_demographics(payloads: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Unusable payloads yield no rows; they are listed by ``payload_quality``.
     """
-    checked = P.current_payload_flag(P.payload_checks(payloads)).where(F.col("is_current"))
-    return tract_rows(P.payload_rows(checked, keep=("request_id", "state_fips")), lookup).select(*S.DEMOGRAPHICS_COLUMNS)
+    current = P.current_payloads(payloads)
+    return tract_rows(P.payload_rows(current, keep=("request_id", "state_fips")), lookup).select(*S.DEMOGRAPHICS_COLUMNS)
 
 
 def report_unusable_payloads(payloads: DataFrame) -> list[tuple[int, str]]:

@@ -19,22 +19,40 @@ from tractscope import schemas as S
 _BODY_TYPE = "array<array<string>>"
 
 
+def parse_body(body: str | F.Column = "body") -> F.Column:
+    """The body as ``array<array<string>>``; NULL when it does not parse."""
+    c = F.col(body) if isinstance(body, str) else body
+    return F.from_json(c, _BODY_TYPE, {"mode": "PERMISSIVE"})
+
+
+def _problem(parsed: F.Column) -> F.Column:
+    has_header = parsed.isNotNull() & (F.size(parsed) >= 1) & F.try_element_at(parsed, F.lit(1)).isNotNull()
+    return (
+        F.when(F.col("http_status") != 200, F.lit("http status"))
+        .when(F.col("body").isNull() | ~F.coalesce(has_header, F.lit(False)), F.lit("not json"))
+    )
+
+
 def payload_checks(payloads: DataFrame) -> DataFrame:
     """Adds ``parsed`` (the body as arrays, NULL when unusable), ``usable`` and ``problem``.
 
     problem is 'http status' for a status other than 200, else 'not json' when the
     body is NULL, does not parse as an array of arrays of strings, or has no header row.
     """
-    parsed = F.from_json(F.col("body"), _BODY_TYPE, {"mode": "PERMISSIVE"})
-    has_header = parsed.isNotNull() & (F.size(parsed) >= 1) & F.try_element_at(parsed, F.lit(1)).isNotNull()
-    problem = (
-        F.when(F.col("http_status") != 200, F.lit("http status"))
-        .when(F.col("body").isNull() | ~F.coalesce(has_header, F.lit(False)), F.lit("not json"))
-    )
-    return (
-        payloads.withColumn("parsed", F.when(F.col("http_status") == 200, parsed))
-        .withColumn("problem", problem)
-        .withColumn("usable", F.col("problem").isNull())
+    parsed = payloads.withColumn("parsed", F.when(F.col("http_status") == 200, parse_body()))
+    return parsed.withColumn("problem", _problem(F.col("parsed"))).withColumn("usable", F.col("problem").isNull())
+
+
+def payload_verdicts(payloads: DataFrame) -> DataFrame:
+    """Request metadata with ``usable``, ``problem`` and the tract-row count; no body.
+
+    The body is parsed inside the scan and dropped, so later steps that move
+    rows (choosing each state's current payload) never carry the large bodies.
+    """
+    checked = payload_checks(payloads)
+    return checked.select(
+        "request_id", "state_fips", "requested_at", "http_status", "usable", "problem",
+        F.when(F.col("usable"), (F.size("parsed") - 1).cast("long")).alias("data_rows"),
     )
 
 
@@ -46,6 +64,14 @@ def current_payload_flag(checked: DataFrame) -> DataFrame:
     return checked.withColumn("is_current", F.col("usable") & (F.row_number().over(w) == 1))
 
 
+def current_payloads(payloads: DataFrame) -> DataFrame:
+    """The payload rows (with their bodies) that are their state's current payload, parsed once."""
+    chosen = current_payload_flag(payload_verdicts(payloads)).where(F.col("is_current")).select("request_id")
+    return payloads.join(F.broadcast(chosen), "request_id", "left_semi").withColumn("parsed", parse_body()).withColumn(
+        "usable", F.lit(True)
+    )
+
+
 def payload_rows(checked: DataFrame, columns: Sequence[str] = S.PAYLOAD_COLUMNS, keep: Sequence[str] = ("request_id", "state_fips")) -> DataFrame:
     """One row per data row of each usable payload, cells named by the header.
 
