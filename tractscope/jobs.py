@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,15 +168,22 @@ def run_coverage_check(spark: SparkSession, lookup: DataFrame, denials: DataFram
 
 
 def transform_marts_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Stages and builds both marts from the raw tables, then checks metro coverage."""
+    """Stages and builds both marts from the raw tables, then checks metro coverage.
+
+    The raw tables are loaded first when they are missing or were loaded from
+    other inputs (their step markers hold a fingerprint of the input files).
+    """
     warehouse = warehouse or warehouse_for(spark, folder)
     t = Inputs(spark, folder)
+    fp = _fingerprint(spark, folder)
     raw_path = _path(warehouse, RAW_APPLICATIONS)
     demo_path = _path(warehouse, RAW_DEMOGRAPHICS)
-    if not _complete(spark, raw_path):
+    if not _step_done(spark, warehouse, "raw_applications", fp):
         I.ingest_applications(t.applications, t.extract_files, raw_path)
-    if not _complete(spark, demo_path):
+        _mark_done(spark, warehouse, "raw_applications", fp)
+    if not _step_done(spark, warehouse, "raw_demographics", fp):
         tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), demo_path)
+        _mark_done(spark, warehouse, "raw_demographics", fp)
     raw = tables.read_raw_applications(spark, raw_path)
     demo = spark.read.parquet(demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
     return transform_from_raw(spark, raw, demo, t.lookup, warehouse)
@@ -248,34 +256,55 @@ def full_refresh_job(spark: SparkSession, folder: str, warehouse: str | None = N
     return spark.read.parquet(_path(warehouse, OPPORTUNITY_SCORES)).select(*S.SCORE_COLUMNS)
 
 
-def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None, years: tuple[str, ...] = ("2022", "2023", "2023")) -> DataFrame:
     """Keeps threshold-free counters per (tract, code) and merges one year at a time.
 
     A year is the year its extract was requested for, so rows whose own year
-    cell is missing are merged with their file. The merged years are recorded
-    with the counters; merging a recorded year again is skipped. Each merge
-    writes a new version of the store.
+    cell is missing are merged with their file. Each merge writes a new version
+    of the store together with the list of merged years; a run starts from the
+    latest complete version, and merging a year already listed is skipped.
     """
     warehouse = warehouse or warehouse_for(spark, folder, "counters")
     t = Inputs(spark, folder)
     staged = t.staged(keep=("load_year",))
     store_root = _path(warehouse, "tract_counters")
-    store = None
-    merged: list[str] = []
-    for version, year in enumerate(("2022", "2023", "2023"), start=1):
+    version, store, merged = _latest_counters(spark, store_root)
+    for year in years:
         if year in merged:
             log.info("year %s is already merged; skipping", year)
             continue
         batch = staged.where(F.col("load_year") == F.lit(year))
         new_store = M.merge_counters(store, batch)
-        path = f"{store_root}/v{version}"
-        tables.replace_table(new_store, path)
+        version += 1
+        path = f"{store_root}/v{version:05d}"
+        tables.replace_table(new_store, f"{path}/counters")
         merged.append(year)
-        spark.createDataFrame([(y,) for y in merged], "year string").write.mode("overwrite").parquet(f"{path}_years")
-        store = spark.read.parquet(path)
+        spark.createDataFrame([(y,) for y in merged], "year string").coalesce(1).write.mode("overwrite").parquet(f"{path}/years")
+        store = spark.read.parquet(f"{path}/counters")
+    if store is None:
+        return M.finish_tract_denials(M.merge_counters(None, staged.limit(0)))
     return M.finish_tract_denials(store)
 
 
+def _latest_counters(spark: SparkSession, root: str) -> tuple[int, DataFrame | None, list[str]]:
+    """The newest complete counter version below ``root``: (version, counters, merged years)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0, None, []
+    versions = sorted(
+        int(st.getPath().getName()[1:]) for st in fs.listStatus(path)
+        if st.isDirectory() and re.fullmatch(r"v[0-9]+", st.getPath().getName())
+    )
+    for v in reversed(versions):
+        base = f"{root}/v{v:05d}"
+        if _complete(spark, f"{base}/counters") and _complete(spark, f"{base}/years"):
+            merged = [r.year for r in spark.read.parquet(f"{base}/years").collect()]
+            return v, spark.read.parquet(f"{base}/counters"), merged
+    return (versions[-1] if versions else 0), None, []
+
+
 def stored_path(warehouse: str, name: str) -> str:
     return _path(warehouse, name)
 
