@@ -124,6 +124,21 @@ def opportunity_scores_job(spark: SparkSession, folder: str, warehouse: str | No
     warehouse = warehouse or warehouse_for(spark, folder)
     target = _path(warehouse, OPPORTUNITY_SCORES)
     tables.replace_table(Inputs(spark, folder).scores(), target)
+    _mark_done(spark, warehouse, "scores", _fingerprint(spark, folder))
+    return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
+
+
+def score_mart(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The stored score mart built from ``folder``, for reports to query.
+
+    It is built and stored first when it is missing or was built from other
+    inputs (its marker holds a fingerprint of the input files), so reports read
+    one stored table instead of re-running ingestion, staging and ranking.
+    """
+    warehouse = warehouse or warehouse_for(spark, folder)
+    target = _path(warehouse, OPPORTUNITY_SCORES)
+    if not _step_done(spark, warehouse, "scores", _fingerprint(spark, folder)):
+        return opportunity_scores_job(spark, folder, warehouse)
     return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
 
 

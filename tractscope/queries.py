@@ -1,5 +1,8 @@
 """Named queries: one function per query, each taking ``(spark, folder)``.
 
+Reports query the stored score mart of ``folder`` (see ``jobs.score_mart``),
+which is built on first use and rebuilt when the input files change.
+
 ``folder`` holds the input tables as Parquet (``lar_applications``,
 ``extract_files``, ``acs_payloads``, ``tract_centroids``, ``metro_lookup``).
 Every query reads them whole and returns a DataFrame; nothing is collected.
@@ -156,7 +159,7 @@ def tracts_lost_at_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_weight_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return M.custom_weight_scores(Inputs(spark, folder).scores())
+    return M.custom_weight_scores(jobs.score_mart(spark, folder))
 
 
 def approx_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,51 +179,51 @@ def metro_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def metro_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.metro_summary(t.scores(), t.lookup)
+    return R.metro_summary(jobs.score_mart(spark, folder), t.lookup)
 
 
 def top_tracts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_tracts(Inputs(spark, folder).scores())
+    return R.top_tracts(jobs.score_mart(spark, folder))
 
 
 def top_tracts_by_metro(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.top_tracts_by_metro(t.scores(), t.lookup)
+    return R.top_tracts_by_metro(jobs.score_mart(spark, folder), t.lookup)
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.map_points(t.scores(), t.centroids(), t.lookup)
+    return R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup)
 
 
 def tracts_without_centroid(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.tracts_without_centroid(t.scores(), t.centroids(), t.lookup)
+    return R.tracts_without_centroid(jobs.score_mart(spark, folder), t.centroids(), t.lookup)
 
 
 def denial_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.denial_reason_mix(t.scores(), t.lookup)
+    return R.denial_reason_mix(jobs.score_mart(spark, folder), t.lookup)
 
 
 def tract_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.tract_type_counts(t.scores(), t.lookup)
+    return R.tract_type_counts(jobs.score_mart(spark, folder), t.lookup)
 
 
 def demographic_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.demographic_comparison(t.scores(), t.lookup)
+    return R.demographic_comparison(jobs.score_mart(spark, folder), t.lookup)
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.score_distribution(t.scores(), t.lookup)
+    return R.score_distribution(jobs.score_mart(spark, folder), t.lookup)
 
 
 def score_heat_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.score_heat_grid(R.map_points(t.scores(), t.centroids(), t.lookup))
+    return R.score_heat_grid(R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup))
 
 
 # ---------------------------------------------------------------- analyses
@@ -304,7 +307,7 @@ def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.lender_tract_reach(_kept(t), t.scores(), t.lookup)
+    return A.lender_tract_reach(_kept(t), jobs.score_mart(spark, folder), t.lookup)
 
 
 def income_band_denials(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,14 +357,14 @@ def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def tract_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    scores = t.scores()
+    scores = jobs.score_mart(spark, folder)
     points = R.map_points(scores, t.centroids(), t.lookup)
     return G.tract_neighbors(R.top_tracts_by_metro(scores, t.lookup), points)
 
 
 def opportunity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return G.opportunity_clusters(R.map_points(t.scores(), t.centroids(), t.lookup))
+    return G.opportunity_clusters(R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup))
 
 
 # ---------------------------------------------------------------- streaming
