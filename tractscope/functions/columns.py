@@ -44,7 +44,15 @@ def strict_cast(c: str | Column, dtype: str, what: str) -> Column:
 
     NULL stays NULL. Used for values the staging rules require to be numeric.
     """
-    c = col(c)
+    if isinstance(c, str):
+        # One SQL expression: built in a single call instead of a dozen column objects.
+        name = "`" + c.replace("`", "``") + "`"
+        message = f"cannot read {what} as {dtype}: '".replace("'", "\\'")
+        return F.expr(
+            f"CASE WHEN {name} IS NOT NULL AND try_cast({name} AS {dtype}) IS NULL "
+            f"THEN raise_error(concat('{message}', CAST({name} AS STRING), '\\'')) "
+            f"ELSE try_cast({name} AS {dtype}) END"
+        )
     cast = c.try_cast(dtype)
     return F.when(
         c.isNotNull() & cast.isNull(),

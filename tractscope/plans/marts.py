@@ -19,28 +19,29 @@ def denial_counters() -> list[Column]:
     """Every counter of the tract mart as one list of aggregate expressions.
 
     They run in a single grouping, so the mart shuffles once; Spark splits the
-    aggregate into a partial (map-side) and a final step.
+    aggregate into a partial (map-side) and a final step. Each counter is one
+    SQL expression, so building the list costs one call per counter.
     """
-    denied = F.col("action_taken") == F.lit(S.ACTION_DENIED)
-    flagged = F.col("is_collateral_denial")
-    minority = F.col("race_group") == F.lit(S.GROUP_MINORITY)
-    white = F.col("race_group") == F.lit(S.GROUP_WHITE)
-    reason = F.col("denial_reason_1")
-    counters = [
-        F.count(F.lit(1)).alias("total_applications"),
-        C.count_where(denied).alias("total_denials"),
-        C.count_where(F.col("action_taken") == F.lit(S.ACTION_ORIGINATED)).alias("total_originated"),
-        C.count_where(flagged).alias("collateral_flagged"),
-        C.count_where(denied & minority).alias("minority_denials"),
-        C.count_where(denied & white).alias("white_denials"),
-        C.count_where(flagged & minority).alias("minority_collateral_denials"),
-        C.count_where(flagged & white).alias("white_collateral_denials"),
+    denied = f"action_taken = {S.ACTION_DENIED}"
+    minority = f"race_group = '{S.GROUP_MINORITY}'"
+    white = f"race_group = '{S.GROUP_WHITE}'"
+    by_name = {name: code for code, name, _ in S.REASONS}
+    conditions = {
+        "total_denials": denied,
+        "total_originated": f"action_taken = {S.ACTION_ORIGINATED}",
+        "collateral_flagged": "is_collateral_denial",
+        "minority_denials": f"{denied} AND {minority}",
+        "white_denials": f"{denied} AND {white}",
+        "minority_collateral_denials": f"is_collateral_denial AND {minority}",
+        "white_collateral_denials": f"is_collateral_denial AND {white}",
+        **{
+            name: f"{denied} AND denial_reason_1 = '{by_name[name]}'"
+            for name in ("dti_denials", "credit_history_denials", "collateral_denials", "employment_denials", "insufficient_cash_denials")
+        },
+    }
+    return [F.expr("count(1) AS total_applications")] + [
+        F.expr(f"count_if(coalesce({cond}, false)) AS {name}") for name, cond in conditions.items()
     ]
-    by_code = {code: name for code, name, _ in S.REASONS}
-    for name in ("dti_denials", "credit_history_denials", "collateral_denials", "employment_denials", "insufficient_cash_denials"):
-        code = next(k for k, v in by_code.items() if v == name)
-        counters.append(C.count_where(denied & (reason == F.lit(code))).alias(name))
-    return counters
 
 
 def require_min_applications(df: DataFrame, minimum: int = S.MIN_APPLICATIONS) -> DataFrame:
