@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and stored tables of the jobs live below it, so every executor
-    can reach them. The setting must be made by whoever starts the cluster.
+    can reach them. The setting must be made by whoever starts the cluster; only
+    a local-mode session without it gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if existing:
         # Spark places RDD checkpoints in a per-application child of the folder.
         return existing.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        # In local mode every executor shares this machine, so a local folder is shared.
+        root = tempfile.mkdtemp(prefix="tractscope-local-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
+        log.info("spark.checkpoint.dir was unset; using %s for this local session", root)
+        return root
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
