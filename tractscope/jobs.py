@@ -318,8 +318,3 @@ def _latest_counters(spark: SparkSession, root: str) -> tuple[int, DataFrame | N
             merged = [r.year for r in spark.read.parquet(f"{base}/years").collect()]
             return v, spark.read.parquet(f"{base}/counters"), merged
     return (versions[-1] if versions else 0), None, []
-
-
-def stored_path(warehouse: str, name: str) -> str:
-    return _path(warehouse, name)
-

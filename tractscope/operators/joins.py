@@ -41,11 +41,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, ma
     return F.broadcast(df) if n <= max_rows else df
 
 
-def semi_join_small(df: DataFrame, keys: DataFrame, on: str | list[str], max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Keeps rows of ``df`` whose key appears in ``keys``, broadcasting a small key set."""
-    return df.join(broadcast_if_small(keys.distinct(), max_rows), on, "left_semi")
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Equi-join where NULL keys match each other; the key columns appear once."""
     r = right

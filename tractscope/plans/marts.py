@@ -170,14 +170,6 @@ def tracts_lost_at_join(denials: DataFrame, demographics_raw: DataFrame, demogra
     return lost.select("census_tract", "msa_md", "total_applications", reason.alias("reason"))
 
 
-def stage_joined_names(scores: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Adds the metro name of each scored row's code."""
-    names = broadcast_if_small(lookup.select("msa_md", "short_name").distinct())
-    return scores.join(names, "msa_md", "left")
-
-
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the marts. NULLs rank lowest, so every window says NULLS FIRST.
 
