@@ -1,5 +1,7 @@
 """Named queries: one function per query, each taking ``(spark, folder)``.
 
+Queries that read the staged rows in several branches write them once below
+the checkpoint folder first, so the input is scanned and de-duplicated once.
 Reports query the stored score mart of ``folder`` (see ``jobs.score_mart``),
 which is built on first use and rebuilt when the input files change.
 
@@ -24,7 +26,7 @@ from tractscope.plans import marts as M
 from tractscope.plans import model as MD
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
-from tractscope.session import warehouse_for
+from tractscope.session import materialize, warehouse_for
 from tractscope.sources import tables
 from tractscope.streaming import applications as STR
 
@@ -266,8 +268,7 @@ def all_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_denial_gap(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    staged = t.staged()
+    staged = materialize(Inputs(spark, folder).staged())
     return A.race_denial_gap(staged, M.tract_denials(staged))
 
 
@@ -290,8 +291,7 @@ def malformed_tract_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoothed_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    staged = t.staged()
+    staged = materialize(Inputs(spark, folder).staged())
     return A.smoothed_denial_rates(staged, M.tract_denials(staged))
 
 
@@ -300,8 +300,7 @@ def lender_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    kept = _kept(t)
+    kept = materialize(_kept(Inputs(spark, folder)))
     return A.lender_market_share(kept, M.tract_denials(kept))
 
 
@@ -335,8 +334,7 @@ def appraisal_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    staged = t.staged()
+    staged = materialize(Inputs(spark, folder).staged())
     return A.loan_amount_profile(staged, M.tract_denials(staged))
 
 
