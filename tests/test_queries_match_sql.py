@@ -86,6 +86,8 @@ PAIRS = {
     "appraisal_gap": (Q.appraisal_gap, A.APPRAISAL_GAP_SQL),
     "loan_amount_profile": (Q.loan_amount_profile, A.LOAN_AMOUNT_PROFILE_SQL),
     "tract_score_history": (Q.tract_score_history, A.TRACT_SCORE_HISTORY_SQL),
+    "denial_reason_trend": (Q.denial_reason_trend, A.DENIAL_REASON_TREND_SQL),
+    "lender_coverage_gaps": (Q.lender_coverage_gaps, A.LENDER_COVERAGE_GAPS_SQL),
 }
 
 

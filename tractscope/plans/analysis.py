@@ -427,6 +427,60 @@ def approx_distinct_lenders(kept: DataFrame, minimum: int = S.MIN_APPLICATIONS,
     return out.where(F.col("total_applications") >= minimum)
 
 
+def denial_reason_trend(staged: DataFrame, lookup: DataFrame, years: Sequence[int] = (2022, 2023)) -> DataFrame:
+    """Per metro and year, each of five first denial reasons as a share of their total.
+
+    Shows whether, say, collateral (appraisal) denials grow between years. Every
+    metro gets ten rows per year, with 0 where a metro-year has no such denials.
+    """
+    codes = [code for code, _, _ in S.REASONS]
+    counts = (
+        staged.where(denied() & F.col("denial_reason_1").isin(*codes) & F.col("activity_year").isin(*years))
+        .join(metro_of_codes(lookup), "msa_md")
+        .groupBy("short_name", "activity_year", F.col("denial_reason_1").alias("_code"))
+        .agg(F.count(F.lit(1)).alias("denials"))
+    )
+    combos = F.array(*[
+        F.struct(F.lit(int(y)).cast("long").alias("activity_year"), F.lit(label).alias("denial_reason"), F.lit(code).alias("_code"))
+        for y in years
+        for label in S.REPORT_REASON_ORDER
+        for code, _, lab in S.REASONS
+        if lab == label
+    ])
+    skeleton = metro_skeleton(lookup).select("short_name", F.inline(combos))
+    out = skeleton.join(counts, ["short_name", "activity_year", "_code"], "left").withColumn("denials", _zero("denials"))
+    total = F.sum("denials").over(Window.partitionBy("short_name", "activity_year"))
+    return out.select(
+        "short_name", "activity_year", "denial_reason", "denials",
+        F.when(total > 0, F.lit(100.0) * F.col("denials") / total).otherwise(F.lit(0.0)).alias("percentage"),
+    )
+
+
+def lender_coverage_gaps(kept: DataFrame, scores: DataFrame, lookup: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """High-opportunity tracts with how many lenders originate there.
+
+    One row per scored tract with a score of at least ``threshold``: its
+    applications, originations, distinct originating lenders and applications
+    per lender (NULL with no lender). Few lenders behind many applications mark
+    a tract a new lender could serve.
+    """
+    high = scores.where(F.col("opportunity_score") >= threshold).select(
+        "census_tract", "msa_md", "opportunity_score", "total_applications"
+    )
+    per_lender = kept.where(originated() & F.col("lei").isNotNull()).groupBy("census_tract", "msa_md", "lei").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_tract = per_lender.groupBy("census_tract", "msa_md").agg(
+        F.sum("_n").cast("long").alias("originations"), F.count(F.lit(1)).alias("lenders")
+    )
+    out = null_safe_join(high, per_tract, ["census_tract", "msa_md"], "left").join(metro_of_codes(lookup), "msa_md", "left")
+    return out.select(
+        "census_tract", "msa_md", "short_name", "opportunity_score", "total_applications",
+        _zero("originations"), _zero("lenders"),
+        C.safe_ratio("total_applications", F.when(F.col("lenders") > 0, F.col("lenders"))).alias("applications_per_lender"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the analyses, built on the staged-rows and mart fragments.
 
@@ -699,3 +753,34 @@ SELECT census_tract, msa_md, max(s) FILTER (WHERE activity_year = 2022) AS score
        max(s) FILTER (WHERE activity_year = 2023) - max(s) FILTER (WHERE activity_year = 2022) AS score_change
 FROM scored GROUP BY ALL
 """
+
+DENIAL_REASON_TREND_SQL = "WITH " + ANALYSIS_CTE + """,
+counts AS (
+  SELECT c.short_name, s.activity_year, s.denial_reason_1 AS code, count(*) AS n
+  FROM staged s JOIN codes c USING (msa_md)
+  WHERE s.action_taken = 3 AND s.denial_reason_1 IN ('1', '2', '3', '4', '5') AND s.activity_year IN (2022, 2023)
+  GROUP BY ALL),
+skeleton AS (
+  SELECT m.short_name, y.activity_year, r.denial_reason, r.code
+  FROM metros m, (VALUES (2022::BIGINT), (2023::BIGINT)) y(activity_year),
+       (VALUES ('Collateral', '4'), ('Debt-to-Income', '1'), ('Credit History', '3'), ('Employment', '2'), ('Insufficient Cash', '5')) r(denial_reason, code)),
+joined AS (
+  SELECT k.short_name, k.activity_year, k.denial_reason, coalesce(c.n, 0) AS denials
+  FROM skeleton k LEFT JOIN counts c USING (short_name, activity_year, code))
+SELECT short_name, activity_year, denial_reason, denials,
+  CASE WHEN sum(denials) OVER (PARTITION BY short_name, activity_year) > 0
+       THEN 100.0 * denials / sum(denials) OVER (PARTITION BY short_name, activity_year) ELSE 0.0 END AS percentage
+FROM joined
+"""
+
+LENDER_COVERAGE_GAPS_SQL = "WITH " + SCORES_CTE + _METROS + """,
+pl AS (SELECT census_tract, msa_md, lei, count(*) AS n FROM staged WHERE action_taken = 1 AND lei IS NOT NULL GROUP BY ALL),
+pt AS (SELECT census_tract, msa_md, sum(n)::BIGINT AS originations, count(*) AS lenders FROM pl GROUP BY ALL)
+SELECT s.census_tract, s.msa_md, c.short_name, s.opportunity_score, s.total_applications,
+       coalesce(pt.originations, 0)::BIGINT AS originations, coalesce(pt.lenders, 0) AS lenders,
+       s.total_applications::DOUBLE / NULLIF(pt.lenders, 0) AS applications_per_lender
+FROM scores s
+LEFT JOIN pt ON pt.census_tract = s.census_tract AND pt.msa_md = s.msa_md
+LEFT JOIN codes c ON c.msa_md = s.msa_md
+WHERE s.opportunity_score >= 0.7
+"""

@@ -346,6 +346,16 @@ def approx_distinct_lenders(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_distinct_lenders(_kept(Inputs(spark, folder)))
 
 
+def denial_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.denial_reason_trend(t.staged(), t.lookup)
+
+
+def lender_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return A.lender_coverage_gaps(_kept(t), jobs.score_mart(spark, folder), t.lookup)
+
+
 def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return M.tract_score_history(t.staged(), t.demographics())
