@@ -136,7 +136,10 @@ def metro_opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_metro_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return M.check_metro_coverage(t.lookup, t.tract_denials())
+    denials = materialize(t.tract_denials())
+    # Records the run as failed (and logs the codes) when any code is missing.
+    jobs.run_coverage_check(spark, t.lookup, denials, warehouse_for(spark, folder))
+    return M.check_metro_coverage(t.lookup, denials)
 
 
 def transform_marts(spark: SparkSession, folder: str) -> DataFrame:
