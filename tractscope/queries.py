@@ -31,6 +31,11 @@ from tractscope.sources import tables
 from tractscope.streaming import applications as STR
 
 
+def _demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged tracts from the stored raw demographics table of ``folder``."""
+    return ST.stage_demographics(jobs.raw_demographics_table(spark, folder))
+
+
 # ---------------------------------------------------------------- ingestion and files
 
 def validate_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +136,12 @@ def opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def metro_opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return M.metro_opportunity_scores(t.tract_denials(), t.demographics(), t.lookup)
+    return M.metro_opportunity_scores(jobs.tract_denial_mart(spark, folder), _demographics(spark, folder), t.lookup)
 
 
 def check_metro_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    denials = materialize(t.tract_denials())
+    denials = jobs.tract_denial_mart(spark, folder)
     # Records the run as failed (and logs the codes) when any code is missing.
     jobs.run_coverage_check(spark, t.lookup, denials, warehouse_for(spark, folder))
     return M.check_metro_coverage(t.lookup, denials)
@@ -159,8 +164,8 @@ def upsert_tract_denials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracts_lost_at_join(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return M.tracts_lost_at_join(t.tract_denials(), t.demographics_raw(), t.demographics())
+    raw = jobs.raw_demographics_table(spark, folder)
+    return M.tracts_lost_at_join(jobs.tract_denial_mart(spark, folder), raw, ST.stage_demographics(raw))
 
 
 def custom_weight_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +173,7 @@ def custom_weight_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return M.approximate_opportunity_scores(t.tract_denials(), t.demographics())
+    return M.approximate_opportunity_scores(jobs.tract_denial_mart(spark, folder), _demographics(spark, folder))
 
 
 # ---------------------------------------------------------------- reports
@@ -263,7 +267,7 @@ def reason_mix_by_race(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tract_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tract_reason_shares(Inputs(spark, folder).tract_denials())
+    return A.tract_reason_shares(jobs.tract_denial_mart(spark, folder))
 
 
 def all_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
