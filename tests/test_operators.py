@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tractscope.operators.components import connected_components
-from tractscope.operators.joins import broadcast_if_small, null_safe_join
+from tractscope.operators.joins import null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
 from tractscope.operators.spatial import pairs_within
 
@@ -86,12 +86,6 @@ def test_null_safe_join_matches_null_keys(spark):
     assert got == {(None, 1, 10), ("a", 2, 20)}
 
 
-def test_broadcast_if_small_marks_small_sides(spark):
-    small = spark.range(10)
-    plan = spark.range(1000).join(broadcast_if_small(small), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-
-
 def _haversine(a, b):
     la1, lo1, la2, lo2 = map(math.radians, (a[0], a[1], b[0], b[1]))
     h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2

@@ -1,41 +1 @@
-"""Scalar column functions."""
-
-from tractscope.functions.columns import (
-    any_equal,
-    build_tract_id,
-    collateral_denial_flag,
-    count_where,
-    great_circle_km,
-    is_plain_decimal,
-    is_signed_integer,
-    is_tract_code,
-    log_volume,
-    minority_share,
-    pad_tract_id,
-    race_group,
-    round_half_up,
-    safe_ratio,
-    strict_cast,
-    tract_type,
-    weighted_score,
-)
-
-__all__ = [
-    "any_equal",
-    "build_tract_id",
-    "collateral_denial_flag",
-    "count_where",
-    "great_circle_km",
-    "is_plain_decimal",
-    "is_signed_integer",
-    "is_tract_code",
-    "log_volume",
-    "minority_share",
-    "pad_tract_id",
-    "race_group",
-    "round_half_up",
-    "safe_ratio",
-    "strict_cast",
-    "tract_type",
-    "weighted_score",
-]
+"""Column expressions."""

@@ -39,21 +39,29 @@ def minority_share(race_total: str | Column, white_alone: str | Column) -> Colum
     return safe_ratio(col(race_total) - col(white_alone), col(race_total))
 
 
+#: A number in digits, with an optional sign, fraction and exponent.
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def strict_cast(c: str | Column, dtype: str, what: str) -> Column:
     """Cast that fails the job on a value that cannot be read, whatever the ANSI setting.
 
-    NULL stays NULL. Used for values the staging rules require to be numeric.
+    NULL stays NULL. Used for values the staging rules require to be numeric; a
+    double must be written as a number, so `1000d` and `NaN` fail.
     """
     if isinstance(c, str):
         # One SQL expression: built in a single call instead of a dozen column objects.
         name = "`" + c.replace("`", "``") + "`"
+        reads = f"{name} RLIKE r'{NUMBER}'" if dtype == "double" else "true"
         message = f"cannot read {what} as {dtype}: '".replace("'", "\\'")
         return F.expr(
-            f"CASE WHEN {name} IS NOT NULL AND try_cast({name} AS {dtype}) IS NULL "
+            f"CASE WHEN {name} IS NOT NULL AND (try_cast({name} AS {dtype}) IS NULL OR NOT {reads}) "
             f"THEN raise_error(concat('{message}', CAST({name} AS STRING), '\\'')) "
             f"ELSE try_cast({name} AS {dtype}) END"
         )
     cast = c.try_cast(dtype)
+    if dtype == "double":
+        cast = F.when(c.cast("string").rlike(NUMBER), cast)
     return F.when(
         c.isNotNull() & cast.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {what} as {dtype}: '"), c.cast("string"), F.lit("'"))),
@@ -77,24 +85,19 @@ def weighted_score(ranks: Sequence[str | Column], weights: Sequence[float] = S.D
     return round_half_up(total, 3)
 
 
-def log_volume(n: str | Column) -> Column:
-    """Natural log of (applications + 1); monotone, so ranking by it equals ranking by the count."""
-    return F.log(col(n) + F.lit(1))
-
-
 def is_tract_code(c: str | Column) -> Column:
     """True when the value is exactly eleven ASCII digits."""
-    return col(c).rlike("^[0-9]{11}$")
+    return col(c).rlike(r"^[0-9]{11}\z")
 
 
 def is_plain_decimal(c: str | Column) -> Column:
     """True for digits, optionally followed by one '.' and digits."""
-    return col(c).rlike("^[0-9]+(\\.[0-9]+)?$")
+    return col(c).rlike(r"^[0-9]+(\.[0-9]+)?\z")
 
 
 def is_signed_integer(c: str | Column) -> Column:
     """True for an optional '-' followed by digits."""
-    return col(c).rlike("^-?[0-9]+$")
+    return col(c).rlike(r"^-?[0-9]+\z")
 
 
 def race_group(race: str | Column = "derived_race", ethnicity: str | Column = "derived_ethnicity") -> Column:

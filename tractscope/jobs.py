@@ -46,19 +46,10 @@ def ingest_applications_job(spark: SparkSession, folder: str, warehouse: str | N
     t = Inputs(spark, folder)
     target = _path(warehouse, RAW_APPLICATIONS)
     report = I.ingest_applications(t.applications, t.extract_files, target)
-    _mark_done(spark, warehouse, RAW_APPLICATIONS, _fingerprint(spark, folder))
     log.info("ingested %d rows; %d invalid files", report.total_rows, len(report.invalid_files))
     return tables.read_raw_applications(spark, target)
 
 
-def raw_applications_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The stored raw application table of ``folder``; ingested first when missing or stale."""
-    warehouse = warehouse or warehouse_for(spark, folder)
-    if not _step_done(spark, warehouse, RAW_APPLICATIONS, _fingerprint(spark, folder)):
-        return ingest_applications_job(spark, folder, warehouse)
-    return tables.read_raw_applications(spark, _path(warehouse, RAW_APPLICATIONS))
-
-
 def reload_years_job(spark: SparkSession, folder: str, years: list[str], warehouse: str | None = None) -> DataFrame:
     """Reloads the given years one after another into a fresh raw table and returns it."""
     warehouse = warehouse or warehouse_for(spark, folder, "reload")
@@ -86,18 +77,9 @@ def ingest_demographics_job(spark: SparkSession, folder: str, warehouse: str | N
     D.report_unusable_payloads(t.payloads)
     target = _path(warehouse, RAW_DEMOGRAPHICS)
     tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), target)
-    _mark_done(spark, warehouse, RAW_DEMOGRAPHICS, _fingerprint(spark, folder))
     return spark.read.parquet(target).select(*S.DEMOGRAPHICS_COLUMNS)
 
 
-def raw_demographics_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The stored raw demographics table of ``folder``; ingested first when missing or stale."""
-    warehouse = warehouse or warehouse_for(spark, folder)
-    if not _step_done(spark, warehouse, RAW_DEMOGRAPHICS, _fingerprint(spark, folder)):
-        return ingest_demographics_job(spark, folder, warehouse)
-    return spark.read.parquet(_path(warehouse, RAW_DEMOGRAPHICS)).select(*S.DEMOGRAPHICS_COLUMNS)
-
-
 def demographics_csv_roundtrip_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Writes raw tract rows as one ordered CSV, reloads it with inferred types, restores ids."""
     warehouse = warehouse or warehouse_for(spark, folder, "csv")
@@ -130,50 +112,18 @@ def upsert_demographics_job(spark: SparkSession, folder: str, warehouse: str | N
 # ---------------------------------------------------------------- marts
 
 def tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Stages the stored raw table, builds the tract mart and replaces the stored mart.
-
-    The raw table already holds each line once, so staging needs no
-    de-duplication here; it is ingested first when missing or stale.
-    """
+    """Builds the tract mart from the landed rows and stores it."""
     warehouse = warehouse or warehouse_for(spark, folder)
-    lookup = Inputs(spark, folder).lookup
-    staged = ST.stage_applications(raw_applications_table(spark, folder, warehouse), lookup)
     target = _path(warehouse, TRACT_DENIALS)
-    tables.replace_table(M.tract_denials(staged), target)
-    _mark_done(spark, warehouse, TRACT_DENIALS, _fingerprint(spark, folder))
+    tables.replace_table(Inputs(spark, folder).tract_denials(), target)
     return spark.read.parquet(target).select(*S.TRACT_DENIAL_COLUMNS)
 
 
-def tract_denial_mart(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The stored tract mart of ``folder``; built first when missing or stale."""
-    warehouse = warehouse or warehouse_for(spark, folder)
-    if not _step_done(spark, warehouse, TRACT_DENIALS, _fingerprint(spark, folder)):
-        return tract_denials_job(spark, folder, warehouse)
-    return spark.read.parquet(_path(warehouse, TRACT_DENIALS)).select(*S.TRACT_DENIAL_COLUMNS)
-
-
 def opportunity_scores_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Scores the stored tract mart against the stored demographics; replaces the score mart."""
+    """Builds the score mart from the landed rows and payloads and stores it."""
     warehouse = warehouse or warehouse_for(spark, folder)
-    denials = tract_denial_mart(spark, folder, warehouse)
-    demographics = ST.stage_demographics(raw_demographics_table(spark, folder, warehouse))
     target = _path(warehouse, OPPORTUNITY_SCORES)
-    tables.replace_table(M.opportunity_scores(denials, demographics), target)
-    _mark_done(spark, warehouse, "scores", _fingerprint(spark, folder))
-    return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
-
-
-def score_mart(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The stored score mart built from ``folder``, for reports to query.
-
-    It is built and stored first when it is missing or was built from other
-    inputs (its marker holds a fingerprint of the input files), so reports read
-    one stored table instead of re-running ingestion, staging and ranking.
-    """
-    warehouse = warehouse or warehouse_for(spark, folder)
-    target = _path(warehouse, OPPORTUNITY_SCORES)
-    if not _step_done(spark, warehouse, "scores", _fingerprint(spark, folder)):
-        return opportunity_scores_job(spark, folder, warehouse)
+    tables.replace_table(Inputs(spark, folder).scores(), target)
     return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
 
 
@@ -220,26 +170,17 @@ def run_coverage_check(spark: SparkSession, lookup: DataFrame, denials: DataFram
 def transform_marts_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Stages and builds both marts from the raw tables, then checks metro coverage.
 
-    The raw tables are loaded first when they are missing or were loaded from
-    other inputs (their step markers hold a fingerprint of the input files).
+    The raw tables are loaded from the inputs first.
     """
     warehouse = warehouse or warehouse_for(spark, folder)
     t = Inputs(spark, folder)
-    fp = _fingerprint(spark, folder)
     raw_path = _path(warehouse, RAW_APPLICATIONS)
     demo_path = _path(warehouse, RAW_DEMOGRAPHICS)
-    if not _step_done(spark, warehouse, "raw_applications", fp):
-        I.ingest_applications(t.applications, t.extract_files, raw_path)
-        _mark_done(spark, warehouse, "raw_applications", fp)
-    if not _step_done(spark, warehouse, "raw_demographics", fp):
-        tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), demo_path)
-        _mark_done(spark, warehouse, "raw_demographics", fp)
+    I.ingest_applications(t.applications, t.extract_files, raw_path)
+    tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), demo_path)
     raw = tables.read_raw_applications(spark, raw_path)
     demo = spark.read.parquet(demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
-    denials = transform_from_raw(spark, raw, demo, t.lookup, warehouse)
-    _mark_done(spark, warehouse, TRACT_DENIALS, fp)
-    _mark_done(spark, warehouse, "scores", fp)
-    return denials
+    return transform_from_raw(spark, raw, demo, t.lookup, warehouse)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -287,7 +228,7 @@ def full_refresh_job(spark: SparkSession, folder: str, warehouse: str | None = N
     (a year's partition, a whole table), so nothing is loaded twice and no
     year is erased.
     """
-    warehouse = warehouse or warehouse_for(spark, folder, "refresh")
+    warehouse = warehouse or warehouse_for(spark, folder, "refresh", lasting=True)
     t = Inputs(spark, folder)
     fp = _fingerprint(spark, folder)
     raw_path = _path(warehouse, RAW_APPLICATIONS)

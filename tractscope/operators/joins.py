@@ -1,44 +1,8 @@
-"""Join helpers: size-checked broadcasts and lookup joins."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast by ``broadcast_if_small``.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Largest planned size of a side that is broadcast without counting it.
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
-# In-memory rows can be several times larger than their compressed files.
-EXPANSION_FACTOR = 10
-
-
-def planned_size_bytes(df: DataFrame) -> int | None:
-    """Spark's size statistic of the optimized plan, or None when unavailable.
-
-    For plans over files it is derived from the file sizes, and filters,
-    projections and aggregates never raise it above their input's.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking its size.
-
-    First the plan's size statistic, times an expansion allowance, must be
-    within ``max_bytes``; that check costs nothing. Otherwise the rows are
-    counted, reading at most ``max_rows + 1``. A side that fails both checks is
-    returned unmarked, so Spark shuffles it, and adaptive execution still splits
-    skewed keys.
-    """
-    size = planned_size_bytes(df)
-    if size is not None and size * EXPANSION_FACTOR <= max_bytes:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

@@ -25,14 +25,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractscope.operators.joins import broadcast_if_small, null_safe_join
+from tractscope.operators.joins import null_safe_join
 from tractscope.session import materialize
 
 
-# Largest input ranked with a single-task window under ``method="auto"``.
-WINDOW_MAX_ROWS = 200_000
-
-
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -89,7 +85,7 @@ def exact_value_ranks(df: DataFrame, measures: Mapping[str, str], by: Sequence[s
         "_bucket",
         F.coalesce(F.sum("_cnt").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lt"),
     )
-    ranked = null_safe_join(smaller, broadcast_if_small(offsets), [*groups, "_bucket"])
+    ranked = null_safe_join(smaller, offsets, [*groups, "_bucket"])
     rank = F.when(F.col("_n") > 1, (F.col("_lt") + F.col("_off")).cast("double") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return materialize(ranked.select(*groups, "_v", rank.alias("_rank")))
 
@@ -98,7 +94,7 @@ def percent_ranks(
     df: DataFrame,
     measures: Mapping[str, str],
     by: Sequence[str] = (),
-    method: str = "auto",
+    method: str = "exact",
     buckets: int | None = None,
 ) -> DataFrame:
     """Adds one percentile-rank column per ``{output: measure}``, within groups ``by``.
@@ -106,12 +102,8 @@ def percent_ranks(
     ``method="window"`` uses ``percent_rank()`` over a window; without ``by`` that
     window runs in a single task, so it suits bounded inputs only.
     ``method="exact"`` gives the same values with the distributed plan above.
-    ``method="auto"`` counts the rows (reading at most ``WINDOW_MAX_ROWS + 1``)
-    and takes the window only when they fit that bound, else the distributed plan.
     """
     by = list(by)
-    if method == "auto":
-        method = "window" if df.limit(WINDOW_MAX_ROWS + 1).count() <= WINDOW_MAX_ROWS else "exact"
     if method == "window":
         return _window_ranks(df, measures, by)
     if method != "exact":
@@ -121,7 +113,7 @@ def percent_ranks(
     for name, c in measures.items():
         one = ranks.where(F.col("_m") == F.lit(name)).select(*by, F.col("_v").alias("_key"), F.col("_rank").alias(name))
         out = out.withColumn("_key", F.col(c).cast("double"))
-        out = null_safe_join(out, broadcast_if_small(one), [*by, "_key"]).drop("_key")
+        out = null_safe_join(out, one, [*by, "_key"]).drop("_key")
     return out
 
 

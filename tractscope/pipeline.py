@@ -50,6 +50,7 @@ class Inputs:
 
     def loaded(self, columns: list[str] | None = None) -> DataFrame:
         """Rows of the raw application table: current files, each line once, markers NULL."""
+        I.check_extracts(self.extract_files)
         return I.ingested_rows(self.applications, self.extract_files, columns)
 
     def staged(self, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,6 +60,7 @@ class Inputs:
         marker can pass them), so they reach the Parquet scan; the filters run
         before the line de-duplication, so only kept rows shuffle.
         """
+        I.check_extracts(self.extract_files)
         raw = ST.decided_purchase_filter(self.applications)
         current = I.current_rows(raw, self.extract_files, with_load_year="load_year" in keep)
         return ST.stage_applications(current, self.lookup, keep=keep, deduplicate=True)
@@ -72,7 +74,7 @@ class Inputs:
     def tract_denials(self) -> DataFrame:
         return M.tract_denials(self.staged())
 
-    def scores(self, method: str = "auto") -> DataFrame:
+    def scores(self, method: str = "exact") -> DataFrame:
         return M.opportunity_scores(self.tract_denials(), self.demographics(), method=method)
 
     def centroids(self) -> DataFrame:

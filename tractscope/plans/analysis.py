@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import broadcast_if_small, null_safe_join
+from tractscope.operators.joins import null_safe_join
 from tractscope.plans.marts import SCORES_CTE, TRACT_DENIALS_CTE
 from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.plans.reports import metro_of_codes, metro_skeleton
@@ -220,7 +220,7 @@ def applicant_group_denials(staged: DataFrame) -> DataFrame:
 def unknown_tract_applications(staged: DataFrame, demographics_raw: DataFrame) -> DataFrame:
     """Staged applications whose tract id matches no census tract (exact text)."""
     known = demographics_raw.select("census_tract").where(F.col("census_tract").isNotNull()).distinct()
-    rows = staged.where(F.col("census_tract").isNotNull()).join(broadcast_if_small(known), "census_tract", "left_anti")
+    rows = staged.where(F.col("census_tract").isNotNull()).join(known, "census_tract", "left_anti")
     return rows.groupBy("msa_md", "census_tract").agg(
         F.count(F.lit(1)).alias("applications"), C.count_where(denied()).alias("denials")
     )
@@ -235,7 +235,7 @@ def malformed_tract_ids(loaded: DataFrame) -> DataFrame:
 def smoothed_denial_rates(staged: DataFrame, denials: DataFrame, k: float = 20.0) -> DataFrame:
     """Each tract's denial rate shrunk toward its code's rate with a prior of k applications."""
     metro = staged.groupBy("msa_md").agg(_rate_expr().alias("metro_rate"))
-    out = denials.join(broadcast_if_small(metro), "msa_md", "left")
+    out = denials.join(metro, "msa_md", "left")
     smoothed = (F.col("total_denials") + F.lit(float(k)) * F.col("metro_rate")) / (F.col("total_applications") + F.lit(float(k)))
     return out.select(
         "census_tract", "msa_md", "total_applications", "denial_rate", "metro_rate",

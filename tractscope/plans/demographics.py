@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import broadcast_if_small
 from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE
 from tractscope.sources import payloads as P
 
@@ -43,7 +42,7 @@ def state_abbreviations(lookup: DataFrame) -> DataFrame:
 
 def tract_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Parsed payload rows as the raw demographics layout, estimates cast strictly to long."""
-    abbr = broadcast_if_small(state_abbreviations(lookup).withColumnRenamed("state_fips", "state"))
+    abbr = state_abbreviations(lookup).withColumnRenamed("state_fips", "state")
     typed = rows.select(
         C.build_tract_id("state", "county", "tract").alias("census_tract"),
         F.col("NAME").alias("tract_name"),
@@ -101,7 +100,7 @@ def upsert_demographics(store: DataFrame | None, applied: DataFrame | None, payl
     if store is None:
         new_store = fresh.drop("_state_fips")
     else:
-        kept = store.join(broadcast_if_small(replaced), store["state"] == F.col("_replaced"), "left_anti")
+        kept = store.join(replaced, store["state"] == F.col("_replaced"), "left_anti")
         new_store = kept.unionByName(fresh.drop("_state_fips"))
     new_applied = winners.select("state_fips", "request_id", "requested_at")
     if applied is not None:

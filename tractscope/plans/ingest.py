@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractscope import schemas as S
-from tractscope.operators.joins import broadcast_if_small
 from tractscope.sources import tables
 
 log = logging.getLogger("tractscope.ingest")
@@ -100,7 +99,7 @@ def current_rows(raw: DataFrame, files: DataFrame, with_load_year: bool = False)
     for c in S.RAW_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
-    current = broadcast_if_small(current_files(files))
+    current = current_files(files)
     if with_load_year:
         rows = raw.select(*S.RAW_COLUMNS).join(current, "source_file")
         rows = rows.select(*S.RAW_COLUMNS, "load_year")
@@ -181,7 +180,7 @@ def loaded_row_counts(spark, target: str, files: DataFrame) -> list[tuple[str, i
     return counts
 
 
-def _check_extracts(files: DataFrame) -> list[tuple[str, str]]:
+def check_extracts(files: DataFrame) -> list[tuple[str, str]]:
     checked = validate_extracts(files)
     # Both lists hold one row per landed file, a small bounded set.
     invalid = [(r.file_name, r.problem) for r in checked.where(~F.col("is_valid")).select("file_name", "problem").collect()]
@@ -199,19 +198,18 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
     The table is Parquet laid out as ``load_year=<requested year>/activity_year=<cell>``:
     partitioned by activity_year, and grouped by the year the extract was
     requested for, which is what a reload replaces (a row's own year cell may be
-    missing). Only the partitions written are replaced (dynamic partition
-    overwrite), so a rerun after a stop neither duplicates a year nor erases
-    another. Every data column is stored as text. Fails, writing nothing, when
+    missing). The whole table is replaced; with ``years``, only the partitions
+    written are. Every data column is stored as text. Fails, writing nothing, when
     an extract has no valid file.
     """
-    invalid = _check_extracts(files)
+    invalid = check_extracts(files)
     rows = deduplicate_lines(current_rows(raw, files, with_load_year=True))
     if years is not None:
         rows = rows.where(F.col("load_year").isin(*[str(y) for y in years]))
     (
         rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS], "load_year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if years is None else "dynamic")
         .partitionBy("load_year", "activity_year")
         .parquet(target)
     )
@@ -228,12 +226,13 @@ def reload_application_year(raw: DataFrame, files: DataFrame, target: str, year:
     equals reloading once. Returns the whole table read back with its explicit
     schema, so the year stays text.
     """
-    _check_extracts(files)
+    check_extracts(files)
     year = str(year)
     rows = deduplicate_lines(current_rows(raw, files, with_load_year=True)).where(F.col("load_year") == F.lit(year))
     (
         rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS])
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("activity_year")
         .parquet(f"{target.rstrip('/')}/load_year={year}")
     )
@@ -300,7 +299,7 @@ def column_null_profile(raw: DataFrame, files: DataFrame) -> DataFrame:
     """
     raw = normalize_column_names(raw)
     string_cols = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType) and f.name != "source_file"]
-    rows = deduplicate_lines(raw.join(broadcast_if_small(current_files(files)), "source_file", "left_semi"))
+    rows = deduplicate_lines(raw.join(current_files(files), "source_file", "left_semi"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(string_cols):
         aggs += [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import broadcast_if_small, null_safe_join
+from tractscope.operators.joins import null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
 from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.session import materialize
@@ -86,7 +86,7 @@ def opportunity_scores(
     denials: DataFrame,
     demographics: DataFrame,
     weights: Sequence[float] = S.DEFAULT_WEIGHTS,
-    method: str = "auto",
+    method: str = "exact",
 ) -> DataFrame:
     """The score mart: tract denials joined to demographics, ranked and scored.
 
@@ -105,13 +105,13 @@ def metro_opportunity_scores(
     demographics: DataFrame,
     lookup: DataFrame,
     weights: Sequence[float] = S.DEFAULT_WEIGHTS,
-    method: str = "auto",
+    method: str = "exact",
 ) -> DataFrame:
     """Scores with every rank taken within the tract's metro name.
 
     A metro with two codes ranks them together.
     """
-    names = broadcast_if_small(lookup.select("msa_md", "short_name").distinct())
+    names = lookup.select("msa_md", "short_name").distinct()
     joined = materialize(join_demographics(denials, demographics).join(names, "msa_md"))
     ranked = percent_ranks(joined, S.RANKED_MEASURES, by=["short_name"], method=method)
     return add_score(ranked, weights).select(
@@ -260,7 +260,7 @@ FROM scores
 """
 
 
-def tract_score_history(staged: DataFrame, demographics: DataFrame, years: Sequence[int] = (2022, 2023), method: str = "auto") -> DataFrame:
+def tract_score_history(staged: DataFrame, demographics: DataFrame, years: Sequence[int] = (2022, 2023), method: str = "exact") -> DataFrame:
     """Scores computed from each year's applications alone, side by side per tract.
 
     One tract mart per year (threshold within the year), ranked within its year.

@@ -56,7 +56,7 @@ def model_features(kept: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("loan_amount"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.log1p(F.greatest(F.coalesce(income, F.lit(0.0)), F.lit(0.0))).alias("log_income"),
         F.when(income.isNotNull(), 1.0).otherwise(0.0).alias("income_known"),
-        F.least(F.coalesce(ltv, F.lit(0.0)), F.lit(200.0)).alias("ltv"),
+        F.log1p(F.greatest(F.coalesce(ltv, F.lit(0.0)), F.lit(0.0))).alias("ltv"),
         F.when(ltv.isNotNull(), 1.0).otherwise(0.0).alias("ltv_known"),
         F.log1p(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0))).alias("log_property_value"),
         F.when(value.isNotNull(), 1.0).otherwise(0.0).alias("value_known"),

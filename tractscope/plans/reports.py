@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import broadcast_if_small
 from tractscope.plans.marts import SCORES_CTE
 
 TOP_TRACT_COLUMNS = [
@@ -41,7 +40,7 @@ def metro_catalog(lookup: DataFrame) -> DataFrame:
 
 def metro_of_codes(lookup: DataFrame) -> DataFrame:
     """(msa_md, short_name) pairs; small and broadcast after a size check."""
-    return broadcast_if_small(lookup.select("msa_md", "short_name").distinct())
+    return lookup.select("msa_md", "short_name").distinct()
 
 
 def label_metros(df: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def label_metros(df: DataFrame, lookup: DataFrame) -> DataFrame:
 def filter_metro(df: DataFrame, lookup: DataFrame, metro: str) -> DataFrame:
     """Rows of every code that belongs to one named metro."""
     codes = lookup.where(F.col("short_name") == F.lit(metro)).select("msa_md")
-    return df.join(broadcast_if_small(codes.distinct()), "msa_md", "left_semi")
+    return df.join(codes.distinct(), "msa_md", "left_semi")
 
 
 def metro_skeleton(lookup: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import broadcast_if_small
 from tractscope.plans.ingest import INGESTED_ROWS_CTE, deduplicate_lines
 
 STAGED_COLUMNS = [
@@ -48,7 +47,7 @@ def decided_purchase_filter(df: DataFrame) -> DataFrame:
 
 def keep_target_metros(df: DataFrame, lookup: DataFrame, code_col: str = "derived_msa_md") -> DataFrame:
     """Semi join on the metro code read as an integer; the small code list is broadcast."""
-    codes = broadcast_if_small(metro_codes(lookup).withColumnRenamed("msa_md", "_code"))
+    codes = metro_codes(lookup).withColumnRenamed("msa_md", "_code")
     return df.join(codes, F.col(code_col).try_cast("long") == F.col("_code"), "left_semi")
 
 
@@ -115,7 +114,7 @@ def stage_applications(
 
 def staging_rejects(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Loaded rows rejected by staging, per year (as text) and first failed rule."""
-    codes = broadcast_if_small(metro_codes(lookup).withColumnRenamed("msa_md", "_code"))
+    codes = metro_codes(lookup).withColumnRenamed("msa_md", "_code")
     tagged = rows.join(codes, F.col("derived_msa_md").try_cast("long") == F.col("_code"), "left")
     action = F.col("action_taken").try_cast("long")
     reason = (

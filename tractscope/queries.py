@@ -2,8 +2,8 @@
 
 Queries that read the staged rows in several branches write them once below
 the checkpoint folder first, so the input is scanned and de-duplicated once.
-Reports query the stored score mart of ``folder`` (see ``jobs.score_mart``),
-which is built on first use and rebuilt when the input files change.
+Every call computes from the input tables; only ``full_refresh`` resumes
+finished steps of an earlier run.
 
 ``folder`` holds the input tables as Parquet (``lar_applications``,
 ``extract_files``, ``acs_payloads``, ``tract_centroids``, ``metro_lookup``).
@@ -32,8 +32,13 @@ from tractscope.streaming import applications as STR
 
 
 def _demographics(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged tracts from the stored raw demographics table of ``folder``."""
-    return ST.stage_demographics(jobs.raw_demographics_table(spark, folder))
+    """Staged tracts from the payloads of ``folder``, written once for the steps that read them."""
+    return materialize(Inputs(spark, folder).demographics())
+
+
+def _denials(spark: SparkSession, folder: str) -> DataFrame:
+    """The tract mart of ``folder``, written once for the steps that read it."""
+    return materialize(Inputs(spark, folder).tract_denials())
 
 
 # ---------------------------------------------------------------- ingestion and files
@@ -136,12 +141,12 @@ def opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def metro_opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return M.metro_opportunity_scores(jobs.tract_denial_mart(spark, folder), _demographics(spark, folder), t.lookup)
+    return M.metro_opportunity_scores(_denials(spark, folder), _demographics(spark, folder), t.lookup)
 
 
 def check_metro_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    denials = jobs.tract_denial_mart(spark, folder)
+    denials = _denials(spark, folder)
     # Records the run as failed (and logs the codes) when any code is missing.
     jobs.run_coverage_check(spark, t.lookup, denials, warehouse_for(spark, folder))
     return M.check_metro_coverage(t.lookup, denials)
@@ -164,16 +169,16 @@ def upsert_tract_denials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracts_lost_at_join(spark: SparkSession, folder: str) -> DataFrame:
-    raw = jobs.raw_demographics_table(spark, folder)
-    return M.tracts_lost_at_join(jobs.tract_denial_mart(spark, folder), raw, ST.stage_demographics(raw))
+    raw = materialize(Inputs(spark, folder).demographics_raw())
+    return M.tracts_lost_at_join(_denials(spark, folder), raw, ST.stage_demographics(raw))
 
 
 def custom_weight_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return M.custom_weight_scores(jobs.score_mart(spark, folder))
+    return M.custom_weight_scores(jobs.opportunity_scores_job(spark, folder))
 
 
 def approx_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return M.approximate_opportunity_scores(jobs.tract_denial_mart(spark, folder), _demographics(spark, folder))
+    return M.approximate_opportunity_scores(_denials(spark, folder), _demographics(spark, folder))
 
 
 # ---------------------------------------------------------------- reports
@@ -188,51 +193,51 @@ def metro_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def metro_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.metro_summary(jobs.score_mart(spark, folder), t.lookup)
+    return R.metro_summary(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def top_tracts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_tracts(jobs.score_mart(spark, folder))
+    return R.top_tracts(jobs.opportunity_scores_job(spark, folder))
 
 
 def top_tracts_by_metro(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.top_tracts_by_metro(jobs.score_mart(spark, folder), t.lookup)
+    return R.top_tracts_by_metro(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup)
+    return R.map_points(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup)
 
 
 def tracts_without_centroid(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.tracts_without_centroid(jobs.score_mart(spark, folder), t.centroids(), t.lookup)
+    return R.tracts_without_centroid(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup)
 
 
 def denial_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.denial_reason_mix(jobs.score_mart(spark, folder), t.lookup)
+    return R.denial_reason_mix(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def tract_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.tract_type_counts(jobs.score_mart(spark, folder), t.lookup)
+    return R.tract_type_counts(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def demographic_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.demographic_comparison(jobs.score_mart(spark, folder), t.lookup)
+    return R.demographic_comparison(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.score_distribution(jobs.score_mart(spark, folder), t.lookup)
+    return R.score_distribution(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def score_heat_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return R.score_heat_grid(R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup))
+    return R.score_heat_grid(R.map_points(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup))
 
 
 # ---------------------------------------------------------------- analyses
@@ -267,7 +272,7 @@ def reason_mix_by_race(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tract_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tract_reason_shares(jobs.tract_denial_mart(spark, folder))
+    return A.tract_reason_shares(_denials(spark, folder))
 
 
 def all_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +318,7 @@ def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.lender_tract_reach(_kept(t), jobs.score_mart(spark, folder), t.lookup)
+    return A.lender_tract_reach(_kept(t), jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def income_band_denials(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +365,7 @@ def denial_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def lender_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.lender_coverage_gaps(_kept(t), jobs.score_mart(spark, folder), t.lookup)
+    return A.lender_coverage_gaps(_kept(t), jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,14 +377,14 @@ def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def tract_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    scores = jobs.score_mart(spark, folder)
+    scores = jobs.opportunity_scores_job(spark, folder)
     points = R.map_points(scores, t.centroids(), t.lookup)
     return G.tract_neighbors(R.top_tracts_by_metro(scores, t.lookup), points)
 
 
 def opportunity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return G.opportunity_clusters(R.map_points(jobs.score_mart(spark, folder), t.centroids(), t.lookup))
+    return G.opportunity_clusters(R.map_points(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup))
 
 
 # ---------------------------------------------------------------- streaming

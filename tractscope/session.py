@@ -61,13 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
-def warehouse_for(spark: SparkSession, folder: str, name: str = "warehouse") -> str:
-    """A stable folder below the checkpoint root for the tables built from ``folder``.
+def warehouse_for(spark: SparkSession, folder: str, name: str = "warehouse", lasting: bool = False) -> str:
+    """A folder below the checkpoint root for the tables built from ``folder``.
 
-    The same inputs always map to the same place, so a rerun replaces or resumes
-    instead of starting a second copy.
+    Each call gives a new one, so a job starts from its inputs alone and results
+    returned earlier stay readable. A ``lasting`` place is the same for the same
+    inputs; a job that resumes after a stop finds its finished steps there.
     """
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12] if lasting else uuid.uuid4().hex
     return f"{checkpoint_root(spark)}/tractscope/{name}-{tag}"
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractscope import schemas as S
-from tractscope.operators.joins import broadcast_if_small
 
 _BODY_TYPE = "array<array<string>>"
 
@@ -68,7 +67,7 @@ def current_payload_flag(checked: DataFrame) -> DataFrame:
 def current_payloads(payloads: DataFrame) -> DataFrame:
     """The payload rows (with their bodies) that are their state's current payload, parsed once."""
     chosen = current_payload_flag(payload_verdicts(payloads)).where(F.col("is_current")).select("request_id")
-    return payloads.join(broadcast_if_small(chosen), "request_id", "left_semi").withColumn("parsed", parse_body()).withColumn(
+    return payloads.join(chosen, "request_id", "left_semi").withColumn("parsed", parse_body()).withColumn(
         "usable", F.lit(True)
     )
 

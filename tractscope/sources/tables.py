@@ -135,7 +135,7 @@ def read_centroids_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces a whole stored table with the rows of ``df``."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

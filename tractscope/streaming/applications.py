@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractscope import schemas as S
-from tractscope.operators.joins import broadcast_if_small
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import staging as ST
@@ -42,21 +41,22 @@ def read_application_stream(
     A streaming source needs a fixed schema; by default it is read once from the
     files already there.
     """
+    landed = f"{folder.rstrip('/')}/{pattern}"  # a match may be a file or a folder of files
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(landed).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(landed)
 
 
 def current_stream_rows(stream: DataFrame, files: DataFrame) -> DataFrame:
     """Stream rows of current files, markers as NULL, each line once, with ``load_year``.
 
-    The current-file list is a static, size-checked broadcast side of a
+    The current-file list is a static side of a
     stream-static join.
     """
-    current = broadcast_if_small(I.current_files(files))
+    current = I.current_files(files)
     rows = I.normalize_column_names(stream)
     for c in S.RAW_COLUMNS:
         if c not in rows.columns:
