@@ -56,3 +56,28 @@ def test_amounts_must_be_written_as_numbers(spark, text):
 def test_tract_ids_end_with_their_last_digit(spark):
     df = spark.createDataFrame([("12345678901",), ("12345678901\n",)], "id string")
     assert [r[0] for r in df.select(C.is_tract_code("id")).collect()] == [True, False]
+
+
+@pytest.mark.parametrize("query", [Q.lender_denial_rates, Q.county_denials])
+def test_an_analysis_reads_only_the_columns_it_needs(spark, query):
+    plan = query(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("keys=")[-1] for line in plan.splitlines() if "Aggregate [" in line and "line_no" in line]
+    assert keys
+    assert all(name not in keys[-1] for name in ("loan_amount", "income", "property_value", "derived_race", "interest_rate"))
+
+
+def test_a_load_reports_every_file(spark, tmp_path):
+    t = Inputs(spark, folder("sf0.001"))
+    report = I.ingest_applications(t.applications, t.extract_files, str(tmp_path / "raw"))
+    files = spark.read.parquet(report.files_path)
+    assert files.count() == t.extract_files.count()
+    assert files.where("not is_valid and problem is not null").count() == report.invalid_files > 0
+    assert report.total_rows == t.loaded().count()
+
+
+def test_a_report_can_be_limited_to_one_metro(spark):
+    where = folder("sf0.001")
+    every = {r.short_name: r for r in Q.metro_summary(spark, where).collect()}
+    name = max(every, key=lambda n: every[n].tract_count)
+    (one,) = Q.metro_summary(spark, where, name).collect()
+    assert (one.short_name, one.tract_count) == (name, every[name].tract_count)

@@ -112,7 +112,7 @@ def test_denial_model_holds_out_2023_and_ranks_well(spark):
     t = Inputs(spark, where)
     from tractscope.plans import model as MD
 
-    kept = t.staged(keep=Q.KEPT_EXTRAS + ("derived_loan_product_type", "applicant_age"))
+    kept = t.staged(MD.MODEL_INPUTS)
     fitted = MD.train_and_score(kept)
     assert fitted.auc >= 0.65
     scored = fitted.scored

@@ -64,7 +64,7 @@ def test_staging_classifies_exactly(spark):
         _raw_row(derived_msa_md="999", line_no=8),
         _raw_row(derived_msa_md="x", line_no=9),
     ]
-    out = {r.line_no: r for r in ST.stage_applications(spark.createDataFrame(rows, RAW_DDL), lookup, keep=("line_no",)).collect()}
+    out = {r.line_no: r for r in ST.stage_applications(spark.createDataFrame(rows, RAW_DDL), lookup, [*ST.STAGED_COLUMNS, "line_no"]).collect()}
     assert sorted(out) == [2, 3, 4, 5, 6]
     assert out[2].race_group == S.GROUP_WHITE and out[3].race_group == S.GROUP_MINORITY and out[4].race_group == S.GROUP_MINORITY
     assert out[5].is_collateral_denial is True and out[6].is_collateral_denial is False and out[2].is_collateral_denial is False
@@ -124,6 +124,9 @@ def test_payload_checks_and_ragged_rows(spark):
     )
     got = {r.request_id: r.problem for r in P.payload_checks(df).collect()}
     assert got == {1: None, 2: "http status", 3: "not json", 4: "not json", 5: "not json", 6: "not json"}
+    nearly = [good + " x", good + "]", good + ", []", good[:-1] + ", null]", good[:-1] + ", [1]]", good[:-1] + ', "T2"]']
+    df = spark.createDataFrame([(body,) for body in nearly], "body string")
+    assert [r[0] for r in df.select(P.parse_body()).collect()] == [None] * len(nearly)
     ragged = json.dumps([header, ["T1", "1"]])
     bad = spark.createDataFrame([(7, "01", 200, ragged)], "request_id long, state_fips string, http_status long, body string")
     with pytest.raises(Exception):

@@ -45,8 +45,7 @@ def ingest_applications_job(spark: SparkSession, folder: str, warehouse: str | N
     warehouse = warehouse or warehouse_for(spark, folder)
     t = Inputs(spark, folder)
     target = _path(warehouse, RAW_APPLICATIONS)
-    report = I.ingest_applications(t.applications, t.extract_files, target)
-    log.info("ingested %d rows; %d invalid files", report.total_rows, len(report.invalid_files))
+    I.ingest_applications(t.applications, t.extract_files, target)
     return tables.read_raw_applications(spark, target)
 
 
@@ -260,7 +259,7 @@ def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str |
     """
     warehouse = warehouse or warehouse_for(spark, folder, "counters")
     t = Inputs(spark, folder)
-    staged = t.staged(keep=("load_year",))
+    staged = t.staged([*M.MART_INPUTS, "load_year"])
     store_root = _path(warehouse, "tract_counters")
     version, store, merged = _latest_counters(spark, store_root)
     for year in years:

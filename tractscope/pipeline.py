@@ -7,6 +7,7 @@ tables (``jobs``) and the named queries (``queries``) build on them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,17 +54,18 @@ class Inputs:
         I.check_extracts(self.extract_files)
         return I.ingested_rows(self.applications, self.extract_files, columns)
 
-    def staged(self, keep: tuple[str, ...] = ()) -> DataFrame:
+    def staged(self, columns: Sequence[str] = ST.STAGED_COLUMNS) -> DataFrame:
         """Staged applications straight from the landed rows.
 
         The purpose and action tests run on the raw cells first (no missing
         marker can pass them), so they reach the Parquet scan; the filters run
-        before the line de-duplication, so only kept rows shuffle.
+        before the line de-duplication, so only kept rows shuffle,
+        and they carry only what ``columns`` needs.
         """
         I.check_extracts(self.extract_files)
         raw = ST.decided_purchase_filter(self.applications)
-        current = I.current_rows(raw, self.extract_files, with_load_year="load_year" in keep)
-        return ST.stage_applications(current, self.lookup, keep=keep, deduplicate=True)
+        current = I.current_rows(raw, self.extract_files, with_load_year="load_year" in columns)
+        return ST.stage_applications(current, self.lookup, columns, deduplicate=True)
 
     def demographics_raw(self) -> DataFrame:
         return D.ingest_demographics(self.payloads, self.lookup)
@@ -72,7 +74,7 @@ class Inputs:
         return ST.stage_demographics(self.demographics_raw())
 
     def tract_denials(self) -> DataFrame:
-        return M.tract_denials(self.staged())
+        return M.tract_denials(self.staged(M.MART_INPUTS))
 
     def scores(self, method: str = "exact") -> DataFrame:
         return M.opportunity_scores(self.tract_denials(), self.demographics(), method=method)

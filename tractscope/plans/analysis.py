@@ -174,16 +174,14 @@ def all_reason_counts(kept: DataFrame) -> DataFrame:
     return wide.selectExpr("msa_md", f"stack(9, {parts}) as (reason_code, any_position, first_position)")
 
 
-def race_denial_gap(staged: DataFrame, denials: DataFrame) -> DataFrame:
-    """Per mart tract: minority and white non-Hispanic denial rates and their gap."""
+def race_denial_gap(staged: DataFrame, minimum: int = S.MIN_APPLICATIONS) -> DataFrame:
+    """Per tract with enough applications: minority and white non-Hispanic denial rates and their gap."""
     m = F.col("race_group") == F.lit(S.GROUP_MINORITY)
     w = F.col("race_group") == F.lit(S.GROUP_WHITE)
-    per = staged.groupBy("census_tract", "msa_md").agg(
-        C.count_where(m).alias("minority_applications"), C.count_where(w).alias("white_applications"),
+    out = staged.groupBy("census_tract", "msa_md").agg(
+        F.count(F.lit(1)).alias("_n"), C.count_where(m).alias("minority_applications"), C.count_where(w).alias("white_applications"),
         C.count_where(m & denied()).alias("_md"), C.count_where(w & denied()).alias("_wd"),
-    )
-    keys = denials.select("census_tract", "msa_md")
-    out = null_safe_join(keys, per, ["census_tract", "msa_md"])
+    ).where(F.col("_n") >= minimum)
     mr = _rate("_md", "minority_applications")
     wr = _rate("_wd", "white_applications")
     return out.select(
@@ -264,22 +262,16 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
     """Per mart tract: lenders of originated loans, the leading one, its share and the HHI.
 
     Two groupings: originations per (tract, lender), then per tract. The leader
-    is the lender with most originations, ties to the smallest id: the lenders
-    whose count equals the tract's largest count, then the smallest id among them.
+    is the lender with most originations, ties to the smallest id.
     """
     orig = kept.where(originated() & F.col("lei").isNotNull())
     per_lender = orig.groupBy("census_tract", "msa_md", "lei").agg(F.count(F.lit(1)).alias("_n"))
     per_tract = per_lender.groupBy("census_tract", "msa_md").agg(
         F.sum("_n").cast("long").alias("originations"),
         F.count(F.lit(1)).alias("lenders"),
-        F.max("_n").alias("_top_n"),
+        F.min(F.struct((-F.col("_n")).alias("n"), "lei")).alias("_top"),
         F.sum(F.col("_n") * F.col("_n")).cast("double").alias("_sq"),
     )
-    top_candidates = null_safe_join(
-        per_lender, per_tract.select("census_tract", "msa_md", "_top_n"), ["census_tract", "msa_md"]
-    ).where(F.col("_n") == F.col("_top_n"))
-    leader = top_candidates.groupBy("census_tract", "msa_md").agg(F.min("lei").alias("top_lei"))
-    per_tract = null_safe_join(per_tract, leader, ["census_tract", "msa_md"], "left")
     keys = denials.select("census_tract", "msa_md")
     out = null_safe_join(keys, per_tract, ["census_tract", "msa_md"], "left")
     has = F.coalesce(F.col("originations"), F.lit(0)) > 0
@@ -287,8 +279,8 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
         "census_tract", "msa_md",
         F.coalesce(F.col("originations"), F.lit(0)).cast("long").alias("originations"),
         F.coalesce(F.col("lenders"), F.lit(0)).cast("long").alias("lenders"),
-        F.when(has, F.col("top_lei")).alias("top_lei"),
-        F.when(has, F.col("_top_n") / F.col("originations")).alias("top_share"),
+        F.when(has, F.col("_top.lei")).alias("top_lei"),
+        F.when(has, -F.col("_top.n") / F.col("originations")).alias("top_share"),
         F.when(has, F.col("_sq") / (F.col("originations").cast("double") * F.col("originations"))).alias("hhi"),
     )
 
@@ -387,8 +379,8 @@ def appraisal_gap(kept: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
-def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
-    """Per mart tract: min, lower median, max and mean amount, and mean originated amount.
+def loan_amount_profile(staged: DataFrame, minimum: int = S.MIN_APPLICATIONS) -> DataFrame:
+    """Per tract with enough applications: min, lower median, max and mean amount, and mean originated amount.
 
     The lower median is the amount at position ceil(n / 2) of the n non-NULL
     amounts. Amounts are counted
@@ -400,7 +392,7 @@ def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("applications"), F.min("loan_amount").alias("min_amount"),
         F.max("loan_amount").alias("max_amount"), F.avg("loan_amount").alias("mean_amount"),
         F.avg(F.when(originated(), F.col("loan_amount"))).alias("originated_mean_amount"),
-    )
+    ).where(F.col("applications") >= minimum)
     amounts = staged.where(F.col("loan_amount").isNotNull()).groupBy(*keys, "loan_amount").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(F.col("loan_amount").asc_nulls_first())
     running = amounts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
@@ -408,7 +400,6 @@ def loan_amount_profile(staged: DataFrame, denials: DataFrame) -> DataFrame:
     )
     median = running.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(*keys).agg(F.min("loan_amount").alias("median_amount"))
     out = null_safe_join(stats, median, keys, "left")
-    out = null_safe_join(denials.select(*keys), out, keys)
     return out.select(*keys, "applications", "min_amount", "median_amount", "max_amount", "mean_amount", "originated_mean_amount")
 
 

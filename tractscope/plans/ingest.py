@@ -10,6 +10,7 @@ files are loaded, each line once.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -151,45 +152,33 @@ def extract_row_counts(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestReport:
-    """What one ingestion run found and wrote."""
+    """What one ingestion run wrote: the raw table, and a table with each file's verdict and rows."""
 
-    invalid_files: list[tuple[str, str]]
-    row_counts: list[tuple[str, int, bool | None]]
     path: str
+    files_path: str
+    total_rows: int
+    invalid_files: int
 
-    @property
-    def total_rows(self) -> int:
-        return next((n for f, n, _ in self.row_counts if f == "*TOTAL*"), 0)
 
+def report_files(spark, target: str, files: DataFrame) -> IngestReport:
+    """Writes a row per extract file beside the raw table: its verdict and the rows loaded from it.
 
-def loaded_row_counts(spark, target: str, files: DataFrame) -> list[tuple[str, int, bool | None]]:
-    """Rows per extract file in the written raw table (0 for files not loaded) and the total.
-
-    Reads only the file-name column of the table just written, which holds each
-    line once; the result has one row per extract file, a small bounded list.
+    Reads only the file-name column of the table just written, which holds each line
+    once. Every report gets a folder of its own, so those of earlier loads stay.
     """
     written = tables.read_raw_applications(spark, target).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    checked = validate_extracts(files).select("file_name", "is_current")
-    rows = checked.join(written.withColumnRenamed("source_file", "file_name"), "file_name", "left").select(
-        "file_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "is_current"
-    ).collect()
-    counts = [(r.file_name, int(r.n), r.is_current) for r in rows]
-    counts.append(("*TOTAL*", sum(n for _, n, current in counts if current), None))
-    for name, n, _ in counts:
-        log.info("rows loaded from %s: %d", name, n)
-    return counts
+    verdicts = validate_extracts(files).join(written.withColumnRenamed("source_file", "file_name"), "file_name", "left")
+    path = f"{target.rstrip('/')}_files/{uuid.uuid4().hex}"
+    verdicts.withColumn("data_rows", F.coalesce("n", F.lit(0)).cast("long")).drop("n").write.parquet(path)
+    total = spark.read.parquet(path).agg(F.sum(F.when(F.col("is_current"), F.col("data_rows"))).alias("n"), F.count_if(~F.col("is_valid")).alias("bad")).first()
+    return IngestReport(target, path, total.n or 0, total.bad)
 
 
-def check_extracts(files: DataFrame) -> list[tuple[str, str]]:
-    checked = validate_extracts(files)
-    # Both lists hold one row per landed file, a small bounded set.
-    invalid = [(r.file_name, r.problem) for r in checked.where(~F.col("is_valid")).select("file_name", "problem").collect()]
-    for name, problem in invalid:
-        log.warning("extract file %s is invalid: %s", name, problem)
-    missing = checked.where(~F.col("extract_ok")).select(*S.EXTRACT_KEY).distinct().collect()
+def check_extracts(files: DataFrame, shown: int = 20) -> None:
+    """Fails when an extract has no valid file; the message names up to ``shown`` of them."""
+    missing = validate_extracts(files).where(~F.col("extract_ok")).select(*S.EXTRACT_KEY).distinct().limit(shown).collect()
     if missing:
-        raise ExtractValidationError(f"extracts without a valid file: {[tuple(r) for r in missing]}")
-    return invalid
+        raise ExtractValidationError(f"extracts without a valid file (at most {shown} are named): {[tuple(r) for r in missing]}")
 
 
 def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: list[str] | None = None) -> IngestReport:
@@ -202,7 +191,7 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
     written are. Every data column is stored as text. Fails, writing nothing, when
     an extract has no valid file.
     """
-    invalid = check_extracts(files)
+    check_extracts(files)
     rows = deduplicate_lines(current_rows(raw, files, with_load_year=True))
     if years is not None:
         rows = rows.where(F.col("load_year").isin(*[str(y) for y in years]))
@@ -213,8 +202,8 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
         .partitionBy("load_year", "activity_year")
         .parquet(target)
     )
-    report = IngestReport(invalid, loaded_row_counts(raw.sparkSession, target, files), target)
-    log.info("loaded %d rows into %s", report.total_rows, target)
+    report = report_files(raw.sparkSession, target, files)
+    log.info("loaded %d rows into %s; %d invalid files, listed in %s", report.total_rows, target, report.invalid_files, report.files_path)
     return report
 
 

@@ -58,6 +58,10 @@ def finish_tract_denials(counts: DataFrame, keys: Sequence[str] = ("census_tract
     return out.select(*extra, *S.TRACT_DENIAL_COLUMNS)
 
 
+#: Staged columns that the tract mart is counted from.
+MART_INPUTS = ("census_tract", "msa_md", "action_taken", "denial_reason_1", "race_group", "is_collateral_denial")
+
+
 def tract_denials(staged: DataFrame, minimum: int = S.MIN_APPLICATIONS, by_year: bool = False) -> DataFrame:
     """Per (tract, metro code): volume, denial rate, collateral share and denial counts.
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractscope import schemas as S
+from tractscope.session import materialize
 
 log = logging.getLogger("tractscope.model")
 
@@ -35,8 +36,15 @@ EXCLUDED_COLUMNS = [
 ]
 
 
+# Staged columns that the label and the features are computed from, and the line's key.
+MODEL_INPUTS = [
+    "source_file", "line_no", "activity_year", "action_taken", "msa_md", "lei", "loan_type", "derived_loan_product_type",
+    "debt_to_income_ratio", "applicant_age", "loan_amount", "income", "loan_to_value_ratio", "property_value",
+]
+
+
 def _number(c: str):
-    return F.when(F.col(c).rlike("^-?[0-9]+(\\.[0-9]+)?$"), F.col(c).cast("double"))
+    return F.when(F.col(c).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.col(c).cast("double"))
 
 
 def model_features(kept: DataFrame) -> DataFrame:
@@ -64,11 +72,11 @@ def model_features(kept: DataFrame) -> DataFrame:
 
 
 def build_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
+    indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES], outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 @dataclass
@@ -80,7 +88,8 @@ class DenialModel:
 
 def train_and_score(kept: DataFrame, train_year: int = 2022, score_year: int = 2023, model_path: str | None = None) -> DenialModel:
     """Fits on ``train_year`` rows only, scores every ``score_year`` row, reports the AUC."""
-    data = model_features(kept)
+    # Fitting reads the rows many times; written once, they are staged once.
+    data = materialize(model_features(kept))
     train = data.where(F.col("activity_year") == train_year)
     test = data.where(F.col("activity_year") == score_year)
     model = build_pipeline().fit(train)

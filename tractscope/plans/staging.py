@@ -16,11 +16,11 @@ STAGED_COLUMNS = [
     "derived_ethnicity", "loan_amount", "loan_purpose", "loan_type", "race_group", "is_collateral_denial",
 ]
 
-# Raw columns staging reads.
-RAW_STAGING_INPUTS = [
-    "activity_year", "census_tract", "derived_msa_md", "action_taken", "denial_reason_1", "derived_race",
-    "derived_ethnicity", "loan_amount", "loan_purpose", "loan_type",
-]
+# Staged columns that are computed from others, and those they need.
+DERIVED_FROM = {
+    "race_group": ("derived_race", "derived_ethnicity"),
+    "is_collateral_denial": ("action_taken", "denial_reason_1"),
+}
 
 # Staging rules, in the order they are checked, and the label of the first one a row fails.
 REJECT_METRO = "metro not in lookup"
@@ -61,31 +61,25 @@ def select_extract(df: DataFrame, **allowed) -> DataFrame:
     return df
 
 
-def cast_applications(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Keeps the ten staged columns, casts year and action to long and the amount to double.
+def cast_applications(kept: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns, year and action cast to long and the amount to double.
 
     Year and amount are cast strictly: a value that cannot be read fails the job.
-    The metro code is renamed ``msa_md``.
+    The metro code is renamed ``msa_md``; all other columns keep their raw text.
     """
-    return kept.select(
-        C.strict_cast("activity_year", "long", "activity_year").alias("activity_year"),
-        F.col("census_tract"),
-        F.col("derived_msa_md").try_cast("long").alias("msa_md"),
-        F.col("action_taken").try_cast("long").alias("action_taken"),
-        F.col("denial_reason_1"),
-        F.col("derived_race"),
-        F.col("derived_ethnicity"),
-        C.strict_cast("loan_amount", "double", "loan_amount").alias("loan_amount"),
-        F.col("loan_purpose"),
-        F.col("loan_type"),
-        *[F.col(k) for k in keep if k not in STAGED_COLUMNS],
-    )
+    typed = {
+        "activity_year": C.strict_cast("activity_year", "long", "activity_year"),
+        "msa_md": F.col("derived_msa_md").try_cast("long"),
+        "action_taken": F.col("action_taken").try_cast("long"),
+        "loan_amount": C.strict_cast("loan_amount", "double", "loan_amount"),
+    }
+    return kept.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in columns])
 
 
 def stage_applications(
     rows: DataFrame,
     lookup: DataFrame,
-    keep: Sequence[str] = (),
+    columns: Sequence[str] = STAGED_COLUMNS,
     deduplicate: bool = False,
 ) -> DataFrame:
     """Typed, filtered and classified applications.
@@ -98,18 +92,18 @@ def stage_applications(
     ``race_group`` is a catch-all: anything but exactly White and Not Hispanic or
     Latino is 'Minority', including NULL and unreported values.
 
-    ``keep`` carries extra raw columns (lender, lineage, pricing) for analyses of
-    the kept rows. With ``deduplicate`` the rows are landed rows that may repeat
-    a line; the repeats are removed after filtering, so only kept rows shuffle.
+    ``columns`` names the result's columns: staged ones, and raw ones (lender, lineage,
+    pricing) for analyses of the kept rows. With ``deduplicate`` the rows are landed rows
+    that may repeat a line; the repeats are removed after filtering, so only kept rows
+    shuffle, with no more than the line's key and what ``columns`` needs.
     """
     kept = keep_target_metros(decided_purchase_filter(rows), lookup)
+    inputs = list(dict.fromkeys(i for c in columns for i in DERIVED_FROM.get(c, (c,))))
     if deduplicate:
-        needed = [*RAW_STAGING_INPUTS, *[k for k in keep if k not in RAW_STAGING_INPUTS], "source_file", "line_no"]
-        kept = deduplicate_lines(kept.select(*dict.fromkeys(needed)))
-    staged = cast_applications(kept, keep).select(
-        "*", C.race_group().alias("race_group"), C.collateral_denial_flag().alias("is_collateral_denial")
-    )
-    return staged.select(*STAGED_COLUMNS, *[k for k in keep if k not in STAGED_COLUMNS])
+        raw = ["derived_msa_md" if c == "msa_md" else c for c in inputs]
+        kept = deduplicate_lines(kept.select(*dict.fromkeys([*raw, "source_file", "line_no"])))
+    derived = {"race_group": C.race_group, "is_collateral_denial": C.collateral_denial_flag}
+    return cast_applications(kept, inputs).select(*[derived[c]().alias(c) if c in derived else F.col(c) for c in columns])
 
 
 def staging_rejects(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ Queries whose job stores tables write them below the checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractscope import jobs
 from tractscope.pipeline import Inputs
@@ -36,6 +37,14 @@ def _demographics(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(Inputs(spark, folder).demographics())
 
 
+def _scores(spark: SparkSession, folder: str, metro: str | None) -> tuple[DataFrame, DataFrame]:
+    """The score mart and the metro lookup, both limited to one named metro if one is given."""
+    scores, lookup = jobs.opportunity_scores_job(spark, folder), Inputs(spark, folder).lookup
+    if metro is None:
+        return scores, lookup
+    return R.filter_metro(scores, lookup, metro), lookup.where(F.col("short_name") == metro)
+
+
 def _denials(spark: SparkSession, folder: str) -> DataFrame:
     """The tract mart of ``folder``, written once for the steps that read it."""
     return materialize(Inputs(spark, folder).tract_denials())
@@ -161,7 +170,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tract_denials_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return M.tract_denials(Inputs(spark, folder).staged(), by_year=True)
+    return M.tract_denials(Inputs(spark, folder).staged([*M.MART_INPUTS, "activity_year"]), by_year=True)
 
 
 def upsert_tract_denials(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,9 +200,8 @@ def metro_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return R.metro_catalog(Inputs(spark, folder).lookup)
 
 
-def metro_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return R.metro_summary(jobs.opportunity_scores_job(spark, folder), t.lookup)
+def metro_summary(spark: SparkSession, folder: str, metro: str | None = None) -> DataFrame:
+    return R.metro_summary(*_scores(spark, folder, metro))
 
 
 def top_tracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +213,9 @@ def top_tracts_by_metro(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_tracts_by_metro(jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
-def map_points(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return R.map_points(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup)
+def map_points(spark: SparkSession, folder: str, metro: str | None = None) -> DataFrame:
+    scores, lookup = _scores(spark, folder, metro)
+    return R.map_points(scores, Inputs(spark, folder).centroids(), lookup)
 
 
 def tracts_without_centroid(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,9 +223,8 @@ def tracts_without_centroid(spark: SparkSession, folder: str) -> DataFrame:
     return R.tracts_without_centroid(jobs.opportunity_scores_job(spark, folder), t.centroids(), t.lookup)
 
 
-def denial_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return R.denial_reason_mix(jobs.opportunity_scores_job(spark, folder), t.lookup)
+def denial_reason_mix(spark: SparkSession, folder: str, metro: str | None = None) -> DataFrame:
+    return R.denial_reason_mix(*_scores(spark, folder, metro))
 
 
 def tract_type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,33 +249,28 @@ def score_heat_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analyses
 
-# Raw columns that analyses of the kept (staged) rows carry along.
-KEPT_EXTRAS = (
-    "lei", "income", "debt_to_income_ratio", "interest_rate", "property_value", "derived_sex",
-    "loan_to_value_ratio", "source_file", "line_no", "denial_reason_2", "denial_reason_3", "denial_reason_4",
-)
-
-
-def _kept(t: Inputs) -> DataFrame:
-    return t.staged(keep=KEPT_EXTRAS)
+# What nearly every analysis of staged applications reads. Each names its other columns,
+# so that no more than those are read and shuffled.
+BASE = ("msa_md", "action_taken")
+TRACT = ("census_tract", *BASE)
 
 
 def tract_denial_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tract_denial_trend(Inputs(spark, folder).staged())
+    return A.tract_denial_trend(Inputs(spark, folder).staged([*TRACT, "activity_year", "is_collateral_denial"]))
 
 
 def metro_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.metro_year_summary(t.staged(), t.lookup)
+    return A.metro_year_summary(t.staged([*TRACT, "activity_year", "is_collateral_denial"]), t.lookup)
 
 
 def county_denials(spark: SparkSession, folder: str) -> DataFrame:
-    return A.county_denials(Inputs(spark, folder).staged())
+    return A.county_denials(Inputs(spark, folder).staged([*TRACT, "is_collateral_denial"]))
 
 
 def reason_mix_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.reason_mix_by_race(t.staged(), t.lookup)
+    return A.reason_mix_by_race(t.staged([*BASE, "denial_reason_1", "race_group"]), t.lookup)
 
 
 def tract_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,26 +278,25 @@ def tract_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.all_reason_counts(_kept(Inputs(spark, folder)))
+    return A.all_reason_counts(Inputs(spark, folder).staged([*BASE, "denial_reason_1", "denial_reason_2", "denial_reason_3", "denial_reason_4"]))
 
 
 def race_denial_gap(spark: SparkSession, folder: str) -> DataFrame:
-    staged = materialize(Inputs(spark, folder).staged())
-    return A.race_denial_gap(staged, M.tract_denials(staged))
+    return A.race_denial_gap(Inputs(spark, folder).staged([*TRACT, "race_group"]))
 
 
 def race_gap_by_metro(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.race_gap_by_metro(t.staged(), t.lookup)
+    return A.race_gap_by_metro(t.staged([*BASE, "race_group", "is_collateral_denial"]), t.lookup)
 
 
 def applicant_group_denials(spark: SparkSession, folder: str) -> DataFrame:
-    return A.applicant_group_denials(_kept(Inputs(spark, folder)))
+    return A.applicant_group_denials(Inputs(spark, folder).staged([*BASE, "derived_race", "derived_ethnicity", "derived_sex"]))
 
 
 def unknown_tract_applications(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.unknown_tract_applications(t.staged(), t.demographics_raw())
+    return A.unknown_tract_applications(t.staged(TRACT), t.demographics_raw())
 
 
 def malformed_tract_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,31 +304,31 @@ def malformed_tract_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoothed_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
-    staged = materialize(Inputs(spark, folder).staged())
+    staged = materialize(Inputs(spark, folder).staged(M.MART_INPUTS))
     return A.smoothed_denial_rates(staged, M.tract_denials(staged))
 
 
 def lender_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return A.lender_denial_rates(_kept(Inputs(spark, folder)))
+    return A.lender_denial_rates(Inputs(spark, folder).staged([*BASE, "lei", "is_collateral_denial"]))
 
 
 def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    kept = materialize(_kept(Inputs(spark, folder)))
+    kept = materialize(Inputs(spark, folder).staged([*M.MART_INPUTS, "lei"]))
     return A.lender_market_share(kept, M.tract_denials(kept))
 
 
 def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.lender_tract_reach(_kept(t), jobs.opportunity_scores_job(spark, folder), t.lookup)
+    return A.lender_tract_reach(t.staged([*TRACT, "lei"]), jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def income_band_denials(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.income_band_denials(_kept(t), t.lookup)
+    return A.income_band_denials(t.staged([*BASE, "income", "race_group"]), t.lookup)
 
 
 def dti_band_denials(spark: SparkSession, folder: str) -> DataFrame:
-    return A.dti_band_denials(_kept(Inputs(spark, folder)))
+    return A.dti_band_denials(Inputs(spark, folder).staged([*BASE, "debt_to_income_ratio", "denial_reason_1"]))
 
 
 def exempt_reporting_by_lender(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,40 +338,39 @@ def exempt_reporting_by_lender(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_disparity(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.rate_disparity(_kept(t), t.lookup)
+    return A.rate_disparity(t.staged([*BASE, "interest_rate", "race_group"]), t.lookup)
 
 
 def appraisal_gap(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.appraisal_gap(_kept(t), t.demographics())
+    return A.appraisal_gap(t.staged(["census_tract", "msa_md", "property_value", "is_collateral_denial"]), t.demographics())
 
 
 def loan_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
-    staged = materialize(Inputs(spark, folder).staged())
-    return A.loan_amount_profile(staged, M.tract_denials(staged))
+    return A.loan_amount_profile(materialize(Inputs(spark, folder).staged([*TRACT, "loan_amount"])))
 
 
 def approx_loan_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_loan_amount_quantiles(Inputs(spark, folder).staged())
+    return A.approx_loan_amount_quantiles(Inputs(spark, folder).staged(["msa_md", "loan_amount"]))
 
 
 def approx_distinct_lenders(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_distinct_lenders(_kept(Inputs(spark, folder)))
+    return A.approx_distinct_lenders(Inputs(spark, folder).staged(["census_tract", "msa_md", "lei"]))
 
 
 def denial_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.denial_reason_trend(t.staged(), t.lookup)
+    return A.denial_reason_trend(t.staged([*BASE, "activity_year", "denial_reason_1"]), t.lookup)
 
 
 def lender_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return A.lender_coverage_gaps(_kept(t), jobs.opportunity_scores_job(spark, folder), t.lookup)
+    return A.lender_coverage_gaps(t.staged([*TRACT, "lei"]), jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
 def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return M.tract_score_history(t.staged(), t.demographics())
+    return M.tract_score_history(t.staged([*M.MART_INPUTS, "activity_year"]), t.demographics())
 
 
 # ---------------------------------------------------------------- spatial
@@ -415,6 +415,6 @@ def landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def denial_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    kept = t.staged(keep=KEPT_EXTRAS + ("derived_loan_product_type", "applicant_age"))
+    kept = t.staged(MD.MODEL_INPUTS)
     path = warehouse_for(spark, folder, "models") + "/denial_propensity"
     return MD.train_and_score(kept, model_path=path).scored

@@ -20,9 +20,19 @@ _BODY_TYPE = "array<array<string>>"
 
 
 def parse_body(body: str | F.Column = "body") -> F.Column:
-    """The body as ``array<array<string>>``; NULL when it does not parse."""
+    """The body as ``array<array<string>>``; NULL unless it is a JSON array of arrays of strings or nulls.
+
+    Spark reads the first JSON value of a text and ignores what follows, so the body is
+    parsed as the first of two values of an array; with anything after it, the array
+    doesn't have those two. Spark also reads numbers as strings, so the type that the
+    body itself has is checked as well.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, _BODY_TYPE, {"mode": "PERMISSIVE"})
+    values = F.from_json(F.concat(F.lit("["), c, F.lit(",[]]")), f"array<{_BODY_TYPE}>", {"mode": "PERMISSIVE"})
+    rows = F.get(values, F.lit(0))
+    whole = (F.size(values) == 2) & (F.size(F.get(values, F.lit(1))) == 0)
+    strings = F.schema_of_variant(F.try_parse_json(c)) == F.lit("ARRAY<ARRAY<STRING>>")
+    return F.when(whole & strings & ~F.exists(rows, lambda r: r.isNull()), rows)
 
 
 def _problem(parsed: F.Column) -> F.Column:
