@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.joins import null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
 from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.session import materialize
