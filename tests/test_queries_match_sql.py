@@ -11,6 +11,7 @@ from tractscope.plans import analysis as A
 from tractscope.plans import demographics as D
 from tractscope.plans import geo as G
 from tractscope.plans import ingest as I
+from tractscope.plans import lenders as LN
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
@@ -87,6 +88,10 @@ PAIRS = {
     "loan_amount_profile": (Q.loan_amount_profile, A.LOAN_AMOUNT_PROFILE_SQL),
     "tract_score_history": (Q.tract_score_history, A.TRACT_SCORE_HISTORY_SQL),
     "denial_reason_trend": (Q.denial_reason_trend, A.DENIAL_REASON_TREND_SQL),
+    "metro_report": (Q.metro_report, R.METRO_TRACTS_SQL),
+    "mart_drift": (Q.mart_drift, M.MART_DRIFT_SQL),
+    "tract_denials_by_lender_size": (Q.tract_denials_by_lender_size, LN.TRACT_DENIALS_BY_LENDER_SIZE_SQL),
+    "adjusted_denial_gap": (Q.adjusted_denial_gap, LN.ADJUSTED_DENIAL_GAP_SQL),
     "lender_coverage_gaps": (Q.lender_coverage_gaps, A.LENDER_COVERAGE_GAPS_SQL),
 }
 

@@ -21,6 +21,7 @@ from tractscope.pipeline import Inputs
 from tractscope.plans import demographics as D
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
+from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
 from tractscope.session import warehouse_for
 from tractscope.sources import csv_files, tables
@@ -126,6 +127,44 @@ def opportunity_scores_job(spark: SparkSession, folder: str, warehouse: str | No
     return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
 
 
+def store_score_version(scores: DataFrame, warehouse: str, version: str) -> DataFrame:
+    """Stores a refresh of the score mart under a name of its own and returns it; a name is used once."""
+    target = _path(warehouse, f"{OPPORTUNITY_SCORES}_versions/{version}")
+    scores.write.mode("errorifexists").parquet(target)
+    return scores.sparkSession.read.parquet(target).select(*S.SCORE_COLUMNS)
+
+
+def mart_drift_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Stores the score mart over the first year's extracts and over all, and compares the two."""
+    warehouse = warehouse or warehouse_for(spark, folder)
+    old = store_score_version(Inputs(spark, folder, years=[2022]).scores(), warehouse, "through-2022")
+    new = store_score_version(Inputs(spark, folder).scores(), warehouse, "all-years")
+    return M.mart_drift(old, new)
+
+
+def metro_report_job(spark: SparkSession, folder: str, metro: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Everything about one metro, by default the first by name; returns its scored tracts.
+
+    Its summary, map points, top tracts and denial-reason mix are stored beside them,
+    below ``metro_report`` in the warehouse.
+    """
+    warehouse = warehouse or warehouse_for(spark, folder)
+    t = Inputs(spark, folder)
+    metro = metro if metro is not None else t.lookup.agg(F.min("short_name")).first()[0]
+    lookup = t.lookup.where(F.col("short_name") == F.lit(metro))
+    scores = R.filter_metro(opportunity_scores_job(spark, folder, warehouse), lookup, metro)
+    parts = {
+        "tracts": R.metro_tracts(scores, t.centroids(), lookup),
+        "summary": R.metro_summary(scores, lookup),
+        "map_points": R.map_points(scores, t.centroids(), lookup),
+        "top_tracts": R.top_tracts_by_metro(scores, lookup),
+        "denial_reason_mix": R.denial_reason_mix(scores, lookup),
+    }
+    for name, rows in parts.items():
+        tables.replace_table(rows, _path(warehouse, f"metro_report/{name}"))
+    return spark.read.parquet(_path(warehouse, "metro_report/tracts"))
+
+
 def transform_from_raw(
     spark: SparkSession, raw: DataFrame, demographics_raw: DataFrame, lookup: DataFrame, warehouse: str, fail_on_missing: bool = False
 ) -> DataFrame:

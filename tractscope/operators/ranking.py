@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractscope.operators.joins import null_safe_join
@@ -117,6 +117,21 @@ def percent_ranks(
     return out
 
 
+def positions(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Numbers the rows from 1 without gaps in a total order, over any number of tasks.
+
+    The rows are sorted into ranges and written, each with its range and its place there;
+    a range then starts where the rows of those before it end.
+    """
+    at = F.monotonically_increasing_id()  # the task's number above 33 bits that count its rows
+    sorted_rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at))
+    sorted_rows = sorted_rows.withColumn("_range", F.shiftright("_at", 33))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))  # one row per range
+    starts = sorted_rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return sorted_rows.join(starts, "_range").select(*df.columns, place.alias(name))
+
+
 def approximate_percent_ranks(
     df: DataFrame,
     measures: Mapping[str, str],

@@ -26,6 +26,8 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    #: Limits the extracts, and with them the applications, to those requested for these years.
+    years: Sequence[int] | None = None
 
     @cached_property
     def applications(self) -> DataFrame:
@@ -33,7 +35,8 @@ class Inputs:
 
     @cached_property
     def extract_files(self) -> DataFrame:
-        return tables.read_extract_files(self.spark, self.folder)
+        files = tables.read_extract_files(self.spark, self.folder)
+        return files if self.years is None else files.where(files["activity_year"].isin(*self.years))
 
     @cached_property
     def payloads(self) -> DataFrame:

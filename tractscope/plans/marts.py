@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
-from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
+from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks, positions
 from tractscope.plans.staging import DEMOGRAPHICS_RAW_CTE, STAGED_CTE
 from tractscope.session import materialize
 
@@ -145,6 +145,26 @@ def check_metro_coverage(lookup: DataFrame, denials: DataFrame) -> DataFrame:
     )
 
 
+def mart_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per tract, score, rank and denial rate in two versions of the score mart, and their changes.
+
+    The rank is the tract's position in its version, best score first. A tract that only
+    one version has gets null for the other and for the changes.
+    """
+
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        order = [F.col("opportunity_score").desc(), F.col("census_tract"), F.col("msa_md")]
+        placed = positions(scores.select("census_tract", "msa_md", "opportunity_score", "denial_rate"), order, f"{name}_rank")
+        return placed.withColumnsRenamed({"opportunity_score": f"{name}_score", "denial_rate": f"{name}_denial_rate"})
+
+    both = side(old, "old").join(side(new, "new"), ["census_tract", "msa_md"], "full")
+    columns = ["census_tract", "msa_md"]
+    for measure in ("score", "rank", "denial_rate"):
+        change = F.col(f"new_{measure}") - F.col(f"old_{measure}")
+        columns += [f"old_{measure}", f"new_{measure}", change.alias(f"{measure}_change")]
+    return both.select(*columns)
+
+
 # ---------------------------------------------------------------- incremental counters
 
 def merge_counters(store: DataFrame | None, staged_year: DataFrame) -> DataFrame:
@@ -176,7 +196,7 @@ def tracts_lost_at_join(denials: DataFrame, demographics_raw: DataFrame, demogra
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the marts. NULLs rank lowest, so every window says NULLS FIRST.
 
-_COUNTERS_SQL = """
+COUNTERS_SQL = """
   count(*) AS total_applications,
   count(*) FILTER (WHERE action_taken = 3) AS total_denials,
   count(*) FILTER (WHERE action_taken = 1) AS total_originated,
@@ -195,14 +215,14 @@ _COUNTERS_SQL = """
 
 TRACT_DENIALS_CTE = STAGED_CTE + "," + DEMOGRAPHICS_RAW_CTE + f""",
 tract_denials AS (
-  SELECT census_tract, msa_md, {_COUNTERS_SQL}
+  SELECT census_tract, msa_md, {COUNTERS_SQL}
   FROM staged GROUP BY census_tract, msa_md HAVING count(*) >= 10)
 """
 
 TRACT_DENIALS_SQL = "WITH " + TRACT_DENIALS_CTE + "SELECT * FROM tract_denials"
 
 TRACT_DENIALS_BY_YEAR_SQL = "WITH " + STAGED_CTE + f"""
-SELECT activity_year, census_tract, msa_md, {_COUNTERS_SQL}
+SELECT activity_year, census_tract, msa_md, {COUNTERS_SQL}
 FROM staged GROUP BY activity_year, census_tract, msa_md HAVING count(*) >= 10
 """
 
@@ -238,6 +258,19 @@ SELECT short_name, census_tract, msa_md, total_applications, denial_rate, collat
 FROM mranked
 """
 
+_FIRST_YEAR_CTE = SCORES_CTE.replace("FROM extract_files", "FROM main.extract_files WHERE activity_year = 2022")
+_PLACED = """SELECT census_tract, msa_md, opportunity_score AS score, denial_rate,
+  row_number() OVER (ORDER BY opportunity_score DESC, census_tract, msa_md) AS place FROM scores"""
+
+# From the score mart over the extracts of 2022 to that over all extracts.
+MART_DRIFT_SQL = f"""
+WITH o AS (WITH {_FIRST_YEAR_CTE} {_PLACED}), n AS (WITH {SCORES_CTE} {_PLACED})
+SELECT census_tract, msa_md, o.score AS old_score, n.score AS new_score, n.score - o.score AS score_change,
+  o.place AS old_rank, n.place AS new_rank, n.place - o.place AS rank_change,
+  o.denial_rate AS old_denial_rate, n.denial_rate AS new_denial_rate, n.denial_rate - o.denial_rate AS denial_rate_change
+FROM o FULL JOIN n USING (census_tract, msa_md)
+"""
+
 CHECK_METRO_COVERAGE_SQL = "WITH " + TRACT_DENIALS_CTE + """
 SELECT DISTINCT msa_md, short_name FROM metro_lookup
 WHERE msa_md NOT IN (SELECT msa_md FROM tract_denials WHERE msa_md IS NOT NULL)

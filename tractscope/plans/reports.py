@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tractscope import schemas as S
 from tractscope.functions import columns as C
+from tractscope.operators.ranking import positions
 from tractscope.plans.marts import SCORES_CTE
 
 TOP_TRACT_COLUMNS = [
@@ -95,6 +96,18 @@ def top_tracts_by_metro(scores: DataFrame, lookup: DataFrame, k: int = S.TOP_K)
     return ranked.select("short_name", "rank", *TOP_TRACT_COLUMNS)
 
 
+def metro_tracts(scores: DataFrame, centroids: DataFrame, lookup: DataFrame) -> DataFrame:
+    """All scored tracts of one metro, best score first, with their type and, where known, location.
+
+    ``scores`` and ``lookup`` hold the rows of that metro alone.
+    """
+    placed = positions(attach_centroids(label_metros(scores, lookup), centroids), top_order())
+    return placed.withColumn("tract_type", C.tract_type()).select(
+        "short_name", "rank", "census_tract", "msa_md", "tract_name", "opportunity_score", "denial_rate", "collateral_denial_pct",
+        "minority_pct", "tract_type", "median_household_income", "total_applications", "lat", "lon",
+    )
+
+
 def drop_unlocated(df: DataFrame) -> DataFrame:
     """Drops rows missing a latitude or longitude."""
     return df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -317,6 +330,14 @@ SELECT short_name, tract_type, denial_reason,
 FROM vals
 """
 
+# For the metro whose name comes first.
+METRO_TRACTS_SQL = "WITH " + REPORTS_CTE + f"""
+SELECT short_name, row_number() OVER (ORDER BY opportunity_score DESC, census_tract, msa_md) AS rank, census_tract, msa_md, tract_name,
+  opportunity_score, denial_rate, collateral_denial_pct, minority_pct, {_TYPE_SQL} AS tract_type, median_household_income,
+  total_applications, lat, lon
+FROM named_scores LEFT JOIN centroids USING (census_tract) WHERE short_name = (SELECT min(short_name) FROM metros)
+"""
+
 TRACT_TYPE_COUNTS_SQL = "WITH " + REPORTS_CTE + f""",
 typed AS (SELECT short_name, coalesce({_TYPE_SQL}, 'Unclassified') AS tract_type FROM named_scores)
 SELECT m.short_name, t.tract_type, (SELECT count(*) FROM typed y WHERE y.short_name = m.short_name AND y.tract_type = t.tract_type) AS tracts

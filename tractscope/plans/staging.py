@@ -180,7 +180,7 @@ staged AS (
          CASE WHEN derived_race = 'White' AND derived_ethnicity = 'Not Hispanic or Latino'
               THEN 'White Non-Hispanic' ELSE 'Minority' END AS race_group,
          coalesce(TRY_CAST(action_taken AS BIGINT) = 3 AND denial_reason_1 = '4', false) AS is_collateral_denial,
-         lei, income, debt_to_income_ratio, interest_rate, property_value, derived_sex, source_file, line_no,
+         lei, income, debt_to_income_ratio, loan_to_value_ratio, interest_rate, property_value, derived_sex, source_file, line_no,
          denial_reason_2, denial_reason_3, denial_reason_4
   FROM kept)
 """

@@ -23,6 +23,7 @@ from tractscope.plans import analysis as A
 from tractscope.plans import demographics as D
 from tractscope.plans import geo as G
 from tractscope.plans import ingest as I
+from tractscope.plans import lenders as LN
 from tractscope.plans import marts as M
 from tractscope.plans import model as MD
 from tractscope.plans import reports as R
@@ -177,6 +178,10 @@ def upsert_tract_denials(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.upsert_tract_denials_job(spark, folder)
 
 
+def mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.mart_drift_job(spark, folder)
+
+
 def tracts_lost_at_join(spark: SparkSession, folder: str) -> DataFrame:
     raw = materialize(Inputs(spark, folder).demographics_raw())
     return M.tracts_lost_at_join(_denials(spark, folder), raw, ST.stage_demographics(raw))
@@ -227,6 +232,10 @@ def denial_reason_mix(spark: SparkSession, folder: str, metro: str | None = None
     return R.denial_reason_mix(*_scores(spark, folder, metro))
 
 
+def metro_report(spark: SparkSession, folder: str, metro: str | None = None) -> DataFrame:
+    return jobs.metro_report_job(spark, folder, metro)
+
+
 def tract_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return R.tract_type_counts(jobs.opportunity_scores_job(spark, folder), t.lookup)
@@ -322,6 +331,20 @@ def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
     return A.lender_tract_reach(t.staged([*TRACT, "lei"]), jobs.opportunity_scores_job(spark, folder), t.lookup)
 
 
+def tract_denials_by_lender_size(spark: SparkSession, folder: str) -> DataFrame:
+    return LN.tract_denials_by_lender_size(materialize(Inputs(spark, folder).staged([*M.MART_INPUTS, "lei"])))
+
+
+def adjusted_denial_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    risk = ["income", "debt_to_income_ratio", "loan_to_value_ratio", "loan_type"]
+    return LN.adjusted_denial_gap(t.staged([*BASE, *risk, "race_group", "is_collateral_denial"]), t.lookup)
+
+
+def lender_site_plan(spark: SparkSession, folder: str, sites: int = 10, distance_km: float = 5.0) -> DataFrame:
+    return LN.lender_site_plan(jobs.opportunity_scores_job(spark, folder), Inputs(spark, folder).centroids(), sites, distance_km)
+
+
 def income_band_denials(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return A.income_band_denials(t.staged([*BASE, "income", "race_group"]), t.lookup)
