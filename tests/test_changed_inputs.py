@@ -6,10 +6,13 @@ import pytest
 from conftest import folder
 from pyspark.sql import functions as F
 
+from tractscope import jobs
 from tractscope import queries as Q
 from tractscope.functions import columns as C
 from tractscope.pipeline import Inputs
+from tractscope.plans import demographics as D
 from tractscope.plans import ingest as I
+from tractscope.sources import csv_files
 from tractscope.streaming import applications as STR
 
 
@@ -81,3 +84,21 @@ def test_a_report_can_be_limited_to_one_metro(spark):
     name = max(every, key=lambda n: every[n].tract_count)
     (one,) = Q.metro_summary(spark, where, name).collect()
     assert (one.short_name, one.tract_count) == (name, every[name].tract_count)
+
+
+def test_merging_a_year_again_replaces_what_it_had_added(spark, tmp_path):
+    where, store = folder("sf0.001"), str(tmp_path)
+    want = sorted(map(tuple, Q.tract_denials(spark, where).collect()), key=str)
+    jobs.upsert_tract_denials_job(spark, where, store, years=["2023", "2022"])
+    assert sorted(map(tuple, jobs.upsert_tract_denials_job(spark, where, store, years=["2023"]).collect()), key=str) == want
+
+
+def test_a_broken_or_empty_census_file_is_reported_and_left_out(spark, tmp_path):
+    # Made-up responses: cut off, followed by other text, empty, and an older one that is whole.
+    good = '[["NAME","state","county","tract"],\n["T","01","001","000100"]]'
+    for name, body in {"01_1_1.json": good, "01_2_2.json": good[:-1], "01_3_3.json": good + " x", "01_4_4.json": ""}.items():
+        (tmp_path / name).write_text(body)
+    responses = csv_files.read_census_responses(spark, str(tmp_path))
+    assert {r.request_id: (r.problem, r.is_current) for r in D.payload_quality(responses).collect()} == {
+        1: (None, True), 2: ("not json", False), 3: ("not json", False), 4: ("not json", False)
+    }

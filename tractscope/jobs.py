@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 from tractscope.pipeline import Inputs
 from tractscope.plans import demographics as D
+from tractscope.plans import files as FL
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
 from tractscope.plans import staging as ST
-from tractscope.session import warehouse_for
+from tractscope.session import materialize, warehouse_for
 from tractscope.sources import csv_files, tables
 
 log = logging.getLogger("tractscope.jobs")
@@ -50,6 +51,30 @@ def ingest_applications_job(spark: SparkSession, folder: str, warehouse: str | N
     return tables.read_raw_applications(spark, target)
 
 
+def ingest_application_files_job(spark: SparkSession, landed: str, extracts: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Loads a folder of landed application extracts into the raw table and returns it.
+
+    ``extracts`` says which extract and attempt each expected file is. The files themselves
+    show whether they are valid; nothing is written if an extract has no valid file.
+    """
+    warehouse = warehouse or warehouse_for(spark, landed)
+    files = materialize(FL.landed_extracts(spark, landed, extracts))
+    I.check_extracts(files)
+    target = _path(warehouse, RAW_APPLICATIONS)
+    I.store_applications(FL.current_file_rows(spark, landed, files), files, target)
+    return tables.read_raw_applications(spark, target).select(*S.RAW_DATA_COLUMNS, "source_file")
+
+
+def ingest_census_files_job(spark: SparkSession, landed: str, lookup: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Replaces the raw demographics table by each state's current response in a folder of landed ones."""
+    warehouse = warehouse or warehouse_for(spark, landed)
+    responses = csv_files.read_census_responses(spark, landed)
+    D.report_unusable_payloads(responses)
+    target = _path(warehouse, RAW_DEMOGRAPHICS)
+    tables.replace_table(D.ingest_demographics(responses, lookup), target)
+    return spark.read.parquet(target).select(*S.DEMOGRAPHICS_COLUMNS)
+
+
 def reload_years_job(spark: SparkSession, folder: str, years: list[str], warehouse: str | None = None) -> DataFrame:
     """Reloads the given years one after another into a fresh raw table and returns it."""
     warehouse = warehouse or warehouse_for(spark, folder, "reload")
@@ -288,50 +313,20 @@ def full_refresh_job(spark: SparkSession, folder: str, warehouse: str | None = N
     return spark.read.parquet(_path(warehouse, OPPORTUNITY_SCORES)).select(*S.SCORE_COLUMNS)
 
 
-def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None, years: tuple[str, ...] = ("2022", "2023", "2023")) -> DataFrame:
-    """Keeps threshold-free counters per (tract, code) and merges one year at a time.
+def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None, years: Sequence[str] | None = None) -> DataFrame:
+    """Keeps threshold-free counters per year, tract and code, and merges one year at a time.
 
-    A year is the year its extract was requested for, so rows whose own year
-    cell is missing are merged with their file. Each merge writes a new version
-    of the store together with the list of merged years; a run starts from the
-    latest complete version, and merging a year already listed is skipped.
+    A year is the year its extract was requested for, so rows whose own year cell is
+    missing are merged with their file. Each merged year has a folder of its own in the
+    store; merging it again replaces what it had added. Without ``years``, all requested
+    years are merged.
     """
     warehouse = warehouse or warehouse_for(spark, folder, "counters")
     t = Inputs(spark, folder)
     staged = t.staged([*M.MART_INPUTS, "load_year"])
-    store_root = _path(warehouse, "tract_counters")
-    version, store, merged = _latest_counters(spark, store_root)
+    if years is None:  # one row per year
+        years = [str(r.activity_year) for r in t.extract_files.select("activity_year").distinct().orderBy("activity_year").collect()]
+    store = _path(warehouse, "tract_counters")
     for year in years:
-        if year in merged:
-            log.info("year %s is already merged; skipping", year)
-            continue
-        batch = staged.where(F.col("load_year") == F.lit(year))
-        new_store = M.merge_counters(store, batch)
-        version += 1
-        path = f"{store_root}/v{version:05d}"
-        tables.replace_table(new_store, f"{path}/counters")
-        merged.append(year)
-        spark.createDataFrame([(y,) for y in merged], "year string").coalesce(1).write.mode("overwrite").parquet(f"{path}/years")
-        store = spark.read.parquet(f"{path}/counters")
-    if store is None:
-        return M.finish_tract_denials(M.merge_counters(None, staged.limit(0)))
-    return M.finish_tract_denials(store)
-
-
-def _latest_counters(spark: SparkSession, root: str) -> tuple[int, DataFrame | None, list[str]]:
-    """The newest complete counter version below ``root``: (version, counters, merged years)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return 0, None, []
-    versions = sorted(
-        int(st.getPath().getName()[1:]) for st in fs.listStatus(path)
-        if st.isDirectory() and re.fullmatch(r"v[0-9]+", st.getPath().getName())
-    )
-    for v in reversed(versions):
-        base = f"{root}/v{v:05d}"
-        if _complete(spark, f"{base}/counters") and _complete(spark, f"{base}/years"):
-            merged = [r.year for r in spark.read.parquet(f"{base}/years").collect()]
-            return v, spark.read.parquet(f"{base}/counters"), merged
-    return (versions[-1] if versions else 0), None, []
+        tables.replace_table(M.tract_counters(staged.where(F.col("load_year") == F.lit(year))), f"{store}/load_year={year}")
+    return M.finish_tract_denials(M.add_counters(spark.read.parquet(store)))

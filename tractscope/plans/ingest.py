@@ -13,7 +13,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,15 @@ class ExtractValidationError(RuntimeError):
     """Raised when some extract has no valid file; nothing is written then."""
 
 
+def file_problem(token: str = S.HEADER_TOKEN) -> Column:
+    """Why a file cannot be loaded: 'absent', 'empty' or 'bad header'; NULL for a valid one."""
+    return (
+        F.when(F.col("landed_at").isNull() | F.col("size_bytes").isNull(), F.lit("absent"))
+        .when(F.col("size_bytes") <= 0, F.lit("empty"))
+        .when(F.col("first_line").isNull() | ~F.col("first_line").contains(token), F.lit("bad header"))
+    )
+
+
 def validate_extracts(files: DataFrame, token: str = S.HEADER_TOKEN) -> DataFrame:
     """One row per extract file with its verdict and whether it is its extract's current file.
 
@@ -34,12 +43,7 @@ def validate_extracts(files: DataFrame, token: str = S.HEADER_TOKEN) -> DataFram
     (first line missing or without the header token, as for a saved error page),
     else NULL. The file list is small, so the per-extract window is cheap.
     """
-    problem = (
-        F.when(F.col("landed_at").isNull() | F.col("size_bytes").isNull(), F.lit("absent"))
-        .when(F.col("size_bytes") <= 0, F.lit("empty"))
-        .when(F.col("first_line").isNull() | ~F.col("first_line").contains(token), F.lit("bad header"))
-    )
-    checked = files.withColumn("problem", problem).withColumn("is_valid", F.col("problem").isNull())
+    checked = files.withColumn("problem", file_problem(token)).withColumn("is_valid", F.col("problem").isNull())
     per_extract = Window.partitionBy(*S.EXTRACT_KEY)
     best = F.max(F.when(F.col("is_valid"), F.col("attempt"))).over(per_extract)
     checked = checked.withColumn("_best", best)
@@ -195,14 +199,21 @@ def ingest_applications(raw: DataFrame, files: DataFrame, target: str, years: li
     rows = deduplicate_lines(current_rows(raw, files, with_load_year=True))
     if years is not None:
         rows = rows.where(F.col("load_year").isin(*[str(y) for y in years]))
+    return store_applications(rows, files, target, replace_all=years is None)
+
+
+def store_applications(rows: DataFrame, files: DataFrame, target: str, replace_all: bool = True) -> IngestReport:
+    """Writes rows with their ``load_year`` as the raw table and reports every file; lineage they lack is NULL."""
+    lineage = {"line_no": "long", "landed_at": "timestamp"}
+    rows = rows.withColumns({c: F.lit(None).cast(t) for c, t in lineage.items() if c not in rows.columns})
     (
         rows.select(*[F.col(c).cast("string").alias(c) if c in S.RAW_DATA_COLUMNS else F.col(c) for c in S.RAW_COLUMNS], "load_year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if years is None else "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("load_year", "activity_year")
         .parquet(target)
     )
-    report = report_files(raw.sparkSession, target, files)
+    report = report_files(rows.sparkSession, target, files)
     log.info("loaded %d rows into %s; %d invalid files, listed in %s", report.total_rows, target, report.invalid_files, report.files_path)
     return report
 

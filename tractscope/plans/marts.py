@@ -167,16 +167,14 @@ def mart_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental counters
 
-def merge_counters(store: DataFrame | None, staged_year: DataFrame) -> DataFrame:
-    """Adds one batch of staged rows to threshold-free counters per (tract, code).
+def tract_counters(staged: DataFrame) -> DataFrame:
+    """Threshold-free counters per (tract, code); a NULL tract is a key of its own."""
+    return staged.groupBy("census_tract", "msa_md").agg(*denial_counters())
 
-    Counts of equal keys add, new keys insert; NULL tracts match as equal keys.
-    """
-    batch = staged_year.groupBy("census_tract", "msa_md").agg(*denial_counters())
-    if store is None:
-        return batch
-    both = store.unionByName(batch)
-    return both.groupBy("census_tract", "msa_md").agg(*[F.sum(c).cast("long").alias(c) for c in S.COUNTER_COLUMNS])
+
+def add_counters(store: DataFrame) -> DataFrame:
+    """Sums the counters of all merged batches per (tract, code)."""
+    return store.groupBy("census_tract", "msa_md").agg(*[F.sum(c).cast("long").alias(c) for c in S.COUNTER_COLUMNS])
 
 
 def tracts_lost_at_join(denials: DataFrame, demographics_raw: DataFrame, demographics: DataFrame) -> DataFrame:
