@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import folder
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tractscope import jobs
@@ -102,3 +103,20 @@ def test_a_broken_or_empty_census_file_is_reported_and_left_out(spark, tmp_path)
     assert {r.request_id: (r.problem, r.is_current) for r in D.payload_quality(responses).collect()} == {
         1: (None, True), 2: ("not json", False), 3: ("not json", False), 4: ("not json", False)
     }
+
+
+def test_streams_follow_a_reload_after_a_restart(spark, tmp_path):
+    t = Inputs(spark, folder("sf0.001"))
+    first = F.min("attempt").over(Window.partitionBy("activity_year", "msa_md", "extract_part"))
+    valid = t.extract_files.where(F.col("first_line").contains("activity_year") & (F.col("size_bytes") > 0))
+    early = valid.withColumn("first", first).where("attempt = first").drop("first")
+    names = early.select(F.col("file_name").alias("source_file"))
+    landed = str(tmp_path / "lar_applications.parquet")
+    for files, rows in ((early, t.applications.join(names, "source_file", "left_semi")), (t.extract_files, t.applications.join(names, "source_file", "left_anti"))):
+        rows.write.mode("append").parquet(landed)
+        stream = STR.read_application_stream(spark, str(tmp_path))
+        loaded = STR.ingest_stream(spark, stream, files, str(tmp_path / "raw"), str(tmp_path / "raw-progress"))
+        mart = STR.tract_denial_stream(spark, stream, files, t.lookup, str(tmp_path / "mart"), str(tmp_path / "mart-progress"))
+    assert t.loaded().join(names, "source_file", "left_anti").count() > 0
+    for got, want in ((loaded, t.loaded()), (mart, t.tract_denials())):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

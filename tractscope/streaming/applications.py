@@ -78,7 +78,8 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, files: DataFrame, targ
 
     Each micro-batch is written into its own partition (load_year, activity_year,
     batch_id) with dynamic partition overwrite, so a batch replayed after a
-    failure replaces its own earlier output instead of adding to it.
+    failure replaces its own earlier output instead of adding to it. Rows that were
+    loaded before a reload replaced their file are left out of the result.
     """
     rows = current_stream_rows(stream, files)
 
@@ -92,7 +93,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, files: DataFrame, targ
         )
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
-    return read_streamed_raw(spark, target)
+    return read_streamed_raw(spark, target).join(I.current_files(files), "source_file", "left_semi").select(*S.RAW_COLUMNS)
 
 
 def read_streamed_raw(spark: SparkSession, target: str) -> DataFrame:
@@ -103,19 +104,21 @@ def read_streamed_raw(spark: SparkSession, target: str) -> DataFrame:
 def tract_denial_stream(spark: SparkSession, stream: DataFrame, files: DataFrame, lookup: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keeps threshold-free tract counters current as rows stream in; returns the mart.
 
-    Rows are de-duplicated, staged and counted per (tract, code) in the state
+    Rows are de-duplicated, staged and counted per file, tract and code in the state
     store. Every trigger writes the full counter table (complete mode; one row
     per group), replacing the previous one, so replays are harmless. The mart
-    view applies the volume threshold and the rates.
+    adds up the files that are current now, so a file that a reload has replaced
+    no longer counts, and applies the volume threshold and the rates.
     """
-    staged = ST.stage_applications(current_stream_rows(stream, files), lookup)
-    counters = staged.groupBy("census_tract", "msa_md").agg(*M.denial_counters())
+    staged = ST.stage_applications(current_stream_rows(stream, files), lookup, [*M.MART_INPUTS, "source_file"])
+    counters = staged.groupBy("source_file", "census_tract", "msa_md").agg(*M.denial_counters())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
     _run(counters.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return M.finish_tract_denials(spark.read.parquet(target))
+    current = spark.read.parquet(target).join(I.current_files(files), "source_file", "left_semi")
+    return M.finish_tract_denials(M.add_counters(current))
 
 
 def landing_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
