@@ -19,8 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractscope.llm.trees import Tree, as_column, read_trees
-from tractscope.session import materialize
+from tractscope.llm.trees import Tree, as_column, read_trees, weigh_examples
 
 RUN = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}+"
 QUOTED = r"(?<=[=:][ ]{0,2}[\"'])[^\s\"']{8,}+(?=[\"'])"
@@ -39,8 +38,9 @@ DICTIONARY = (
 TEST_PATH = r"(?i)(?:test|example|sample|fixture|mock|doc)"
 #: Characters of text on either side that count as neighbouring words.
 CONTEXT = 40
-#: Most labelled findings that the forest is fitted on.
+#: Most distinct findings of each label that the forest is fitted on, and most rows that stand for one of them.
 MAX_FINDINGS = 5_000
+DRAWS = 8
 
 
 def find_candidates(text: Column, path: Column) -> Column:
@@ -106,18 +106,23 @@ def candidates_by_text(docs: DataFrame, text_col: str = "text", path_col: str |
 
 
 def fit_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: int = 1) -> list[tuple[float, Tree]]:
-    """A forest fitted on rows (features, label); of more than max_findings those with the smallest hash.
+    """A forest fitted on rows (features, label), equal ones as one weighted finding.
 
-    With findings of one label only, every candidate gets that label; with none, label 0.
+    ``max_findings`` bounds the distinct findings of each label, so neither label can crowd
+    out the other. With findings of one label only, every candidate gets that label; with
+    none, label 0.
     """
-    chosen = materialize(
-        findings.where("label is not null").select("features", "label").orderBy(F.xxhash64("features", "label")).limit(max_findings)
-    )
+    chosen = weigh_examples(findings.where("label is not null").select("features", "label"), ["label"], max_findings)
     seen = [r[0] for r in chosen.select("label").distinct().collect()]
     if len(seen) < 2:
         return [(1.0, float(seen[0]) if seen else 0.0)]
-    forest = RandomForestClassifier(numTrees=15, maxDepth=5, minInstancesPerNode=2, seed=seed)
-    model = forest.fit(chosen.select(array_to_vector("features").alias("features"), "label"))
+    # Each tree draws its own rows; a frequent finding comes as several rows, so that hardly a tree misses it.
+    rows = F.least(F.ceil("weight"), F.lit(DRAWS)).cast("int")
+    chosen = chosen.select(
+        array_to_vector("features").alias("features"), "label", (F.col("weight") / rows).alias("weight"), F.explode(F.array_repeat(F.lit(0), rows))
+    )
+    forest = RandomForestClassifier(numTrees=15, maxDepth=5, minInstancesPerNode=2, seed=seed, weightCol="weight")
+    model = forest.fit(chosen.select("features", "label", "weight"))
     return [(weight / model.getNumTrees, tree) for weight, tree in read_trees(model)]
 
 
