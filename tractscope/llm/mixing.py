@@ -6,7 +6,8 @@ bisection, as the smallest one that keeps a limit on how often a document repeat
 as the one that reaches a target entropy. The mix has as many tokens as it takes to
 read the source with the least repeats once, so no document is lost; the others repeat.
 
-A source's documents lie in blocks by a hash of their content. A source is read in
+A source's documents lie in blocks by a hash of their id and text, which spreads copies
+of a text over all blocks. A source is read in
 passes: each pass takes its blocks in a new permutation, and the last, partial pass
 takes documents in hash order, block by block, until the source's token budget is spent.
 """
@@ -67,16 +68,17 @@ def mix_sources(
     docs: DataFrame,
     source_col: str = "source",
     text_col: str = "text",
+    id_col: str = "doc_id",
     max_repeats: float | None = 1.5,
     max_entropy: float | None = None,
 ) -> DataFrame:
     """The mix as rows (row, tokens, pass, block): ``row`` holds all columns of the document.
 
     Each document comes once for each pass that takes it; the order of a pass is by block.
-    Null is a source of its own. A source without tokens is read once. Rows that are equal
-    in source and text are taken or left together by the partial pass.
+    Null is a source of its own. A source without tokens is read once. Only rows that are
+    equal in source, id and text are taken or left together by the partial pass.
     """
-    place = F.xxhash64(F.coalesce(text_col, F.lit("")), F.lit(7))
+    place = F.xxhash64(F.coalesce(text_col, F.lit("")), id_col, F.lit(7))
     block = F.shiftrightunsigned("place", 54).cast("int")
     counted = materialize(docs.select(F.col(source_col).alias("source"), word_count(text_col).alias("tokens"), place.alias("place")))
     blocks = materialize(counted.groupBy("source", block.alias("block")).agg(F.sum("tokens").alias("tokens")))
