@@ -23,27 +23,29 @@ from pyspark.sql import functions as F
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
-#: Label, notice text, and the key phrase that must stand in it word for word.
+#: Label, notice text, and the key phrase that must stand in it word for word. Where a name alone tells the licence,
+#: the notice is that name; a longer notice must also agree beyond its phrase, as other licences begin alike.
 TEMPLATES = [
     ("mit", "the MIT License", "the mit license"),
     ("apache-2", "Apache License, Version 2", "apache license version 2"),
     ("cc-by-nc", "CC BY-NC", "cc by nc"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     ("apache-2", "you may not use this file except in compliance with the License", "except in compliance with the license"),
-    ("gpl", "licensed under the GNU General Public License", "gnu general public license"),
+    ("gpl", "GNU General Public License", "gnu general public license"),
     ("gpl", "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "gnu general public license"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License", "gnu lesser general public license"),
-    ("agpl", "under the terms of the GNU Affero General Public License", "gnu affero general public license"),
+    ("lgpl", "GNU Lesser General Public License", "gnu lesser general public license"),
+    ("agpl", "GNU Affero General Public License", "gnu affero general public license"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use in source and binary forms"),
-    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
+    ("mpl-2", "Mozilla Public License", "mozilla public license"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial", "creative commons attribution noncommercial"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike", "creative commons attribution sharealike"),
     ("cc-by-sa", "CC BY-SA", "cc by sa"),
     ("cc0", "CC0 1.0 Universal", "cc0 1 0 universal"),
+    ("bsd", "Redistribution and use in source and binary forms are permitted", "redistribution and use in source and binary forms"),
 ]
 
-#: Share of a template's rare-word weight that must agree on one start.
-AGREEMENT = 0.6
+#: Share of a template's rare-word weight that must agree on one start. The Boost licence shares 0.6 of MIT's notice.
+AGREEMENT = 0.75
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -64,7 +66,7 @@ class Match:
 class LicenceIndex:
     """Postings of the rare words of licence templates."""
 
-    def __init__(self, templates: list[tuple[str, str, str]] = TEMPLATES, rare_words: int = 4):
+    def __init__(self, templates: list[tuple[str, str, str]] = TEMPLATES, rare_words: int = 16):
         texts = [words_of(text) for _, text, _ in templates]
         seen = Counter(w for words in texts for w in set(words))
         self.idf = {w: math.log((1 + len(texts)) / n) for w, n in seen.items()}
@@ -75,15 +77,15 @@ class LicenceIndex:
             at = next((i for i in range(len(words)) if words[i : i + len(key)] == key), None)
             if at is None:
                 raise ValueError(f"the template of {label} doesn't hold its key phrase {phrase!r}")
-            # The rarest words of the phrase stand for the template; the earlier one wins a tie.
-            rare = sorted(range(at, at + len(key)), key=lambda i: (-self.idf[words[i]], i))[:rare_words]
+            # The rarest words of the whole notice stand for the template; the earlier one wins a tie.
+            rare = sorted(range(len(words)), key=lambda i: (-self.idf[words[i]], i))[:rare_words]
             for i in rare:
                 self.postings[words[i]].append((k, i - at))
             self.templates.append((label, key, sum(self.idf[words[i]] for i in rare)))
         self.postings = dict(self.postings)
 
     def scan(self, words: list[bytes]) -> list[Match]:
-        """Every place where a template's key phrase stands, in order of its start."""
+        """Every place where a template's key phrase stands amid enough of its rare words, in order of the phrase."""
         postings = self.postings
         agreed: defaultdict[tuple[int, int], float] = defaultdict(float)
         for at, word in enumerate(words):
@@ -94,7 +96,7 @@ class LicenceIndex:
         for (template, start), weight in agreed.items():
             label, key, whole = self.templates[template]
             if weight >= AGREEMENT * whole and start >= 0 and words[start : start + len(key)] == key:
-                found.append(Match(label, template, start, weight / whole))
+                found.append(Match(label, template, start, min(1.0, weight / whole)))  # the sums may round apart
         return sorted(found, key=lambda m: (m.start, m.template))
 
 
