@@ -1,7 +1,8 @@
 """Secret scan: candidate credentials judged by a random forest.
 
-Patterns propose candidates: values in quotes after ``=`` or ``:``, long runs of letters
-and digits, and private key blocks. They propose too much on purpose. A random forest
+Patterns propose candidates: values in quotes after ``=`` or ``:``, values without quotes
+after the name of a credential, passwords in URLs, long runs of letters and digits, and
+private key blocks. They propose too much on purpose. A random forest
 removes false findings by the candidate's length and character transitions, the part of
 it that is made of dictionary words, the document's path, and the words beside it.
 
@@ -21,14 +22,28 @@ from pyspark.sql import functions as F
 
 from tractscope.llm.trees import Tree, as_column, read_trees, weigh_examples
 
-RUN = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}+"
-QUOTED = r"(?<=[=:][ ]{0,2}[\"'])[^\s\"']{8,}+(?=[\"'])"
-KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
-CANDIDATE = f"{KEY_BLOCK}|{QUOTED}|{RUN}"
-
 #: Words beside a value that name a credential, and words that name something harmless.
 CREDENTIAL_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_ -]key|auth|bearer|credential)"
+#: What names a credential on its left: such a word, or the user in a URL.
+CREDENTIAL_LEFT = CREDENTIAL_WORDS + r"|://[^\s/:@]*+:$"
 HARMLESS_WORDS = r"(?i)(?:sha1|sha256|md5|checksum|digest|commit|revision|uuid|guid|example|sample|placeholder|dummy|isbn|phone|card|order|invoice)"
+
+QUOTED = r"(?<=[=:][ ]{0,2}[\"'])[^\s\"']{8,}+(?=[\"'])"
+#: The password in ``scheme://user:password@host``.
+IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@\"']++(?=@)"
+#: What is assigned to the name of a credential without quotes. The short test comes first, as it fails at most places.
+ASSIGNED = (
+    r"(?<=[=:][ ]{0,2})(?<=(?:" + CREDENTIAL_WORDS + r")[A-Za-z0-9_-]{0,20}[\"']?[ ]{0,2}[=:]{1,2}[ ]{0,2})"
+    r"(?![A-Za-z+]{2,20}://)[^\s\"'&;,<>]{8,}+"
+)
+#: Letters and digits, at least 8 behind "=" and 16 elsewhere; "=" belongs to them as padding only, and the name of a credential is none.
+RUN = (
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])(?![A-Za-z0-9_-]{0,40}?(?:" + CREDENTIAL_WORDS + r")[A-Za-z0-9_-]{0,40}+=[^\s=])"
+    r"(?:[A-Za-z0-9_+/-]{16,}+|(?<==)[A-Za-z0-9_+/-]{8,}+)(?:={1,2}+(?![A-Za-z0-9_+/-]))?+"
+)
+KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
+CANDIDATE = f"{KEY_BLOCK}|{QUOTED}|{IN_URL}|{ASSIGNED}|{RUN}"
+
 #: Parts that mark a value as made of language or as a stand-in.
 DICTIONARY = (
     r"(?i)(?:the|and|for|you|your|this|that|with|from|have|not|are|was|will|can|all|new|name|user|value|test|example|sample|change|"
@@ -78,7 +93,7 @@ def _features(c: Column, in_tests: Column) -> Column:
     return F.array(
         size, transitions / size, count(value, "[0-9]") / size, count(value, "[A-Z]") / size,
         F.size(F.array_distinct(F.split(value, ""))) / F.least(size, F.lit(64.0)), covered / size, in_tests,
-        F.least(count(c["left"], CREDENTIAL_WORDS), F.lit(1.0)),
+        F.least(count(c["left"], CREDENTIAL_LEFT), F.lit(1.0)),
         F.least(count(F.concat_ws(" ", c["left"], c["right"]), HARMLESS_WORDS), F.lit(1.0)),
         F.regexp_like(c["left"], F.lit("[=:] {0,2}[\"']?$")).cast("double"),
     )
