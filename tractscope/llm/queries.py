@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractscope.llm import credentials, curve_shards, licences, mixing, neighbours, personal_data, pieces, quality, simhash, tables
+from tractscope.llm import clusters, credentials, curve_shards, divergence, licences, mixing, neighbours, personal_data, pieces, quality, simhash, tables, toxicity
 
 SHARDS = 16
 #: Shingle length and largest bit distance of near-duplicate fingerprints.
 SIMHASH_WORDS, SIMHASH_BITS = 3, 3
 #: Probability from which on a document counts as good.
 GOOD = 0.3
+#: Probability from which on a document counts as toxic.
+TOXIC = 0.5
 #: Most passes over any source in a mix.
 MAX_REPEATS = 1.5
 
@@ -100,3 +102,22 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest rows of every fiftieth vector, by cosine."""
     return neighbours.nearest(tables.embeddings(spark, folder), F.col("vec_id") % 50 == 0, k=5)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source lie from those of the other sources and of its whole language."""
+    return divergence.audit_sources(tables.documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors in 16 clusters after three rounds, with their distances and the clusters' inertia."""
+    return clusters.cluster(tables.embeddings(spark, folder), k=16, rounds=3, width=64, scale=64, seed=1)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of every document; a fifth of the ids is held out from fitting."""
+    docs = tables.documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, tables.labels(spark, folder).where(~held_out))
+    scored = toxicity.score_toxicity(docs, model).select(F.col("row.doc_id").alias("doc_id"), "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
