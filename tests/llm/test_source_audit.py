@@ -32,7 +32,7 @@ def test_audit_equals_sql_for_many_sources_and_odd_rows(spark):
         # More sources than one tile holds.
         rows.append((k, r.choice(" 1,\n") .join(words), r.choice(["en", "de", None]), f"s{min(r.randrange(90), 45)}", "a", "b", "c", "d"))
     rows += [(k, None, "en", None, None, None, None, None) for k in range(3)]
-    rows += [(900, "alone", "fr", "only", "", "", "", ""), (901, "other words", "fr", "second", "", "", "", ""), (902, "word " * 20000, "en", "s1", "", "", "", "")]
+    rows += [(900, "alone", "fr", "only", "", "", "", ""), (901, "other words", "fr", "second", "", "", "", ""), (903, "no other source", "it", "lone", "", "", "", ""), (902, "word " * 20000, "en", "s1", "", "", "", "")]
     docs = spark.createDataFrame(rows + rows[:20], SCHEMA)
     got, want = rows_of(docs)
     assert got == want

@@ -91,8 +91,6 @@ def _kept_words(docs: DataFrame, text_col: str, group_cols: tuple[str, str]) ->
 
 def _priced_products(cells: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
     """(lang, source, item, value): what one block of words adds to the divergence of each two sources of its tiles."""
-    if sources.empty:
-        return pd.DataFrame({"lang": [], "source": [], "item": [], "value": []})
     sources = sources.sort_values("source", ignore_index=True)
     names, absent = sources["source"], sources["absent_share"].to_numpy(np.int64)
     term, terms = pd.factorize(cells["term"])

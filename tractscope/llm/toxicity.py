@@ -129,7 +129,7 @@ def fit_toxicity(
                 every.update(found)
                 if is_toxic:
                     some.update(found)
-            yield pd.DataFrame({"feature": list(every), "n": list(every.values()), "toxic": [some[f] for f in every]})
+            yield pd.DataFrame([(f, n, some[f]) for f, n in every.items()], columns=["feature", "n", "toxic"], dtype=object)
 
     counts = texts.select("toxic", "text").mapInPandas(count, "feature string, n long, toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     expected = F.col("n") * toxic / n
