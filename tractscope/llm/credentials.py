@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractscope.llm.fingerprints import with_value
 from tractscope.llm.trees import Tree, as_column, read_trees, weigh_examples
 
 #: Words beside a value that name a credential, and words that name something harmless.
@@ -29,8 +30,8 @@ CREDENTIAL_LEFT = CREDENTIAL_WORDS + r"|://[^\s/:@]*+:$"
 HARMLESS_WORDS = r"(?i)(?:sha1|sha256|md5|checksum|digest|commit|revision|uuid|guid|example|sample|placeholder|dummy|isbn|phone|card|order|invoice)"
 
 QUOTED = r"(?<=[=:][ ]{0,2}[\"'])[^\s\"']{8,}+(?=[\"'])"
-#: The password in ``scheme://user:password@host``.
-IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@\"']++(?=@)"
+#: The password in ``scheme://user:password@host``, for user names of up to 255 characters.
+IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,255}:)[^\s/@\"']++(?=@)"
 #: What is assigned to the name of a credential without quotes. The short test comes first, as it fails at most places.
 ASSIGNED = (
     r"(?<=[=:][ ]{0,2})(?<=(?:" + CREDENTIAL_WORDS + r")[A-Za-z0-9_-]{0,20}[\"']?[ ]{0,2}[=:]{1,2}[ ]{0,2})"
@@ -38,7 +39,7 @@ ASSIGNED = (
 )
 #: Letters and digits, at least 8 behind "=" and 16 elsewhere; "=" belongs to them as padding only, and the name of a credential is none.
 RUN = (
-    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])(?![A-Za-z0-9_-]{0,40}?(?:" + CREDENTIAL_WORDS + r")[A-Za-z0-9_-]{0,40}+=[^\s=])"
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?![A-Za-z0-9_-]{0,40}?(?:" + CREDENTIAL_WORDS + r")[A-Za-z0-9_-]{0,40}+=[^\s=])"
     r"(?:[A-Za-z0-9_+/-]{16,}+|(?<==)[A-Za-z0-9_+/-]{8,}+)(?:={1,2}+(?![A-Za-z0-9_+/-]))?+"
 )
 KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
@@ -64,25 +65,24 @@ def find_candidates(text: Column, path: Column) -> Column:
     Null and empty texts have none.
     """
     text = F.coalesce(text, F.lit(""))
-    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    gaps = F.split(text, CANDIDATE, -1)
     in_tests = F.coalesce(F.regexp_like(path.cast("string"), F.lit(TEST_PATH)).cast("double"), F.lit(0.0))
 
-    def place(done: Column, value: Column) -> Column:
-        k = F.size(done)
-        start = F.when(k == 0, 0).otherwise(F.element_at(done, F.greatest(k, F.lit(1)))["end"]) + F.length(F.get(gaps, k))
-        left, right = F.right(F.get(gaps, k), F.lit(CONTEXT)), F.left(F.get(gaps, k + 1), F.lit(CONTEXT))
-        found = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), left.alias("left"), right.alias("right"))
-        return F.array_append(done, found)
+    def placed(found: Column) -> Column:
+        values, gaps = found["values"], found["gaps"]
+        steps = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda gap, value: F.length(gap) + F.length(value))
+        ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
+        return with_value(ends, lambda ends: F.transform(values, lambda value, k: candidate(value, F.get(ends, k + 1), F.get(gaps, k), F.get(gaps, k + 1))))
 
-    none = F.expr("cast(array() as array<struct<start int, end int, value string, left string, right string>>)")
-    placed = F.when(F.size(values) > 0, F.aggregate(values, none, place)).otherwise(none)
-    return F.transform(placed, lambda c: F.struct(
-        *[c[k].alias(k) for k in ("start", "end", "value", "left", "right")], _features(c, in_tests).alias("features")
-    ))
+    def candidate(value: Column, end: Column, before: Column, after: Column) -> Column:
+        c = {"start": end - F.length(value), "end": end, "value": value, "left": F.right(before, F.lit(CONTEXT)), "right": F.left(after, F.lit(CONTEXT))}
+        return F.struct(*[v.alias(k) for k, v in c.items()], _features(c, in_tests).alias("features"))
 
+    # The text is searched once for its candidates and once for what lies between them.
+    found = F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(text, CANDIDATE, -1).alias("gaps"))
+    return with_value(found, placed)
 
-def _features(c: Column, in_tests: Column) -> Column:
+
+def _features(c: dict[str, Column], in_tests: Column) -> Column:
     value, size = c["value"], F.length(c["value"]).cast("double")
 
     def count(text: Column, pattern: str) -> Column:

@@ -21,7 +21,7 @@ SHINGLE_WORDS = 5
 SCALE = 4
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body names it."""
     return F.transform(F.array(value), body)[0]
 
@@ -37,19 +37,24 @@ def shingle_hashes(text: str | Column, width: int = SHINGLE_WORDS) -> Column:
         every = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
         return F.when(F.size(words) > 0, every).otherwise(F.array().cast("array<long>"))
 
-    return _with(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), ""), hashes)
+    return with_value(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), ""), hashes)
+
+
+def _limit(scale: int) -> int:
+    """The hash below which a sketch keeps all."""
+    return -(1 << 63) + (1 << 64) // scale
 
 
 def _scaled(hashes: Column, scale: int) -> Column:
     """The hashes among the lowest 1/scale of all, or else the smallest one."""
-    limit = -(1 << 63) + (1 << 64) // scale
+    limit = _limit(scale)
     smallest = F.array_compact(F.array(F.array_min(hashes)))
-    return _with(F.filter(hashes, lambda h: h < limit), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(smallest))
+    return with_value(F.filter(hashes, lambda h: h < limit), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(smallest))
 
 
 def sketch(text: str | Column, width: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The sorted distinct shingle hashes among the lowest 1/scale of all, or else the smallest one of the text."""
-    return F.array_sort(F.array_distinct(_with(shingle_hashes(text, width), lambda hashes: _scaled(hashes, scale))))
+    return F.array_sort(F.array_distinct(with_value(shingle_hashes(text, width), lambda hashes: _scaled(hashes, scale))))
 
 
 def as_text(hashes: Column) -> Column:
@@ -64,11 +69,18 @@ def resemblance(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(common / every)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """The estimated share of a's shingles that b has, 0 to 1; 1 for an empty a."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The estimated share of a's shingles that b has, 0 to 1; 1 for an empty a.
+
+    A short text may have no hash below the limit, only the smallest one in its place. The sketch of
+    a longer text leaves that hash out even where it holds the text, so the answer is null
+    (unknown) unless b has that hash.
+    """
+    common = F.size(F.array_intersect(a, b))
+    unknown = (common == 0) & (F.get(a, F.lit(0)) >= _limit(scale))
+    return F.when(F.size(a) == 0, 1.0).when(~unknown, common / F.size(a))
 
 
 def merge(a: Column, b: Column, scale: int = SCALE) -> Column:
     """The sketch of two texts taken together, from their sketches."""
-    return F.array_sort(_with(F.array_union(a, b), lambda hashes: _scaled(hashes, scale)))
+    return F.array_sort(with_value(F.array_union(a, b), lambda hashes: _scaled(hashes, scale)))

@@ -8,8 +8,10 @@ read the source with the least repeats once, so no document is lost; the others
 
 A source's documents lie in blocks by a hash of their id and text, which spreads copies
 of a text over all blocks. A source is read in
-passes: each pass takes its blocks in a new permutation, and the last, partial pass
-takes documents in hash order, block by block, until the source's token budget is spent.
+passes: each pass takes the blocks in a new permutation, and the last, partial pass takes them
+so until the source's token budget is spent, in its last block document by document in hash order.
+All sources use the same permutations, so a mix read by pass and block draws on every
+source throughout, and repeats stand far from their originals.
 """
 
 from __future__ import annotations
@@ -64,6 +66,12 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def turn(block: Column, number: Column) -> Column:
+    """When a block has its turn in a pass: a permutation of all blocks for each pass number."""
+    factor = 2 * F.pmod(F.xxhash64(number), F.lit(BLOCKS // 2)) + 1  # odd, so that no two blocks meet
+    return F.pmod(block * factor + F.pmod(F.xxhash64(number, F.lit(1)), F.lit(BLOCKS)), F.lit(BLOCKS)).cast("int")
+
+
 def mix_sources(
     docs: DataFrame,
     source_col: str = "source",
@@ -74,7 +82,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix as rows (row, tokens, pass, block): ``row`` holds all columns of the document.
 
-    Each document comes once for each pass that takes it; the order of a pass is by block.
+    Each document comes once for each pass that takes it. ``block`` is its block's turn in that
+    pass: the mix is meant to be read in the order of pass and block.
     Null is a source of its own. A source without tokens is read once. Only rows that are
     equal in source, id and text are taken or left together by the partial pass.
     """
@@ -97,24 +106,26 @@ def mix_sources(
     budgets = totals.withColumn("repeats", F.greatest(F.round(repeats, 9), F.lit(1.0))).select(
         "source", F.floor("repeats").alias("whole"), ((F.col("repeats") - F.floor("repeats")) * F.col("total")).alias("rest")
     )
-    spent = F.sum("tokens").over(Window.partitionBy("source").orderBy("block"))
-    ends = blocks.withColumn("spent", spent).join(budgets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    ends = blocks.join(budgets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    ends = ends.withColumn("turn", turn(F.col("block"), F.col("whole") + 1))
+    ends = ends.withColumn("spent", F.sum("tokens").over(Window.partitionBy("source").orderBy("turn")))
     # The block in which the rest of the budget ends: the first that would overspend it.
-    last = ends.where("spent > rest").groupBy("source", "whole", "rest").agg(F.min(F.struct("block", (F.col("spent") - F.col("tokens")).alias("before"))).alias("end"))
-    last = last.select(F.col("source").alias("s"), "whole", "rest", "end.block", "end.before")
+    last = ends.where("spent > rest").groupBy("source", "whole", "rest").agg(F.min(F.struct("turn", "block", (F.col("spent") - F.col("tokens")).alias("before"))).alias("end"))
+    last = last.select(F.col("source").alias("s"), "whole", "rest", "end.turn", "end.block", "end.before")
     inner = F.sum("tokens").over(Window.partitionBy("source").orderBy("place"))
     cuts = (
         counted.withColumn("b", block).join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("b") == F.col("block")))
         .withColumn("spent", inner + F.col("before")).where("spent <= rest")
         .groupBy("s").agg(F.max("place").alias("cut"))
     )
-    plan = budgets.join(last.select("s", F.col("block").alias("end_block")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+    plan = budgets.join(last.select("s", F.col("turn").alias("end_turn")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     plan = plan.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").drop("s").withColumnRenamed("source", "plan_source")
     plan = materialize(plan)
 
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), word_count(text_col).alias("tokens"), place.alias("place"))
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn("own_block", block)
-    extra = (F.col("own_block") < F.col("end_block")) | ((F.col("own_block") == F.col("end_block")) & (F.col("place") <= F.col("cut")))
+    own_turn = turn(F.col("own_block"), F.col("whole") + 1)
+    extra = (own_turn < F.col("end_turn")) | ((own_turn == F.col("end_turn")) & (F.col("place") <= F.col("cut")))
     passes = F.col("whole") + F.when(extra, 1).otherwise(0)
-    rows = rows.select("row", "tokens", "place", F.explode(F.sequence(F.lit(1).cast("long"), passes)).alias("pass"))
-    return rows.select("row", "tokens", "pass", F.pmod(F.xxhash64("place", "pass"), F.lit(BLOCKS)).cast("int").alias("block"))
+    rows = rows.select("row", "tokens", "own_block", F.explode(F.sequence(F.lit(1).cast("long"), passes)).alias("pass"))
+    return rows.select("row", "tokens", "pass", turn(F.col("own_block"), F.col("pass")).alias("block"))
