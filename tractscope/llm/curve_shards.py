@@ -67,7 +67,8 @@ def cut_into_shards(rows: DataFrame, dimensions: list[Column], shards: int, bits
     Shard sizes differ by one row at most. ``tie`` orders rows with equal curve index; it
     should differ between rows, so that an index shared by many rows spreads over tasks.
     The order is found with one range shuffle; the only step on fewer tasks adds up one
-    row count per partition. Equal rows take neighbouring slots in either order.
+    row count per partition. Equal rows take neighbouring slots in either order. Columns of
+    ``rows`` named curve, shard or slot give way to the new ones.
     """
     tie = F.xxhash64(*rows.columns) if tie is None else tie
     keyed = rows.select(F.struct("*").alias("row"), curve_index(dimensions, bits).alias("curve"), tie.alias("tie"))
@@ -88,4 +89,5 @@ def cut_into_shards(rows: DataFrame, dimensions: list[Column], shards: int, bits
         F.when(in_larger, F.floor(position / (small + 1))).otherwise(larger + F.floor((position - larger * (small + 1)) / F.greatest(small, F.lit(1)))).cast("int").alias("shard"),
         F.when(in_larger, position % (small + 1)).otherwise((position - larger * (small + 1)) % F.greatest(small, F.lit(1))).cast("long").alias("slot"),
     )
-    return placed.select("row.*", "curve", "shard", "slot")
+    kept = [c for c in rows.columns if c.lower() not in ("curve", "shard", "slot")]
+    return placed.select(*[F.col("row")[c].alias(c) for c in kept], "curve", "shard", "slot")

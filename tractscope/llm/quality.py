@@ -59,11 +59,11 @@ def fit_quality(
     Of more than ``max_labelled`` labels those with the smallest hash of their id are
     taken. Labels that are null or of unknown documents are left out.
     """
-    usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    chosen = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("__label"))
+    chosen = usable.orderBy(F.xxhash64("id"), "id", "__label").limit(max_labelled)
     # At most max_labelled rows of two numbers, so each task can hold them.
-    some = docs.join(F.broadcast(chosen.withColumnRenamed("id", "labelled_id")), F.col(id_col) == F.col("labelled_id"))
-    some = some.select(*[c for c in (id_col, columns.get("text_col", "text"), columns.get("length_col", "n_chars")) if c], F.col("label").alias("__label"))
+    some = docs.join(F.broadcast(chosen.withColumnRenamed("id", "__id")), F.col(id_col) == F.col("__id"))
+    some = some.select(*[c for c in (id_col, columns.get("text_col", "text"), columns.get("length_col", "n_chars")) if c], "__label")
     some = materialize(features(some, **columns).select("words", "stats", F.col("row.__label").alias("label")))
     if some.agg(F.countDistinct("label")).first()[0] < 2:
         return None
