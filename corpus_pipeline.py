@@ -32,14 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, their secrets replaced by a mark and n_chars brought up to date."""
     found = credentials.scan_secrets(docs, credentials.fit_on_corpus(docs))
-    clean = found.select("row.*", credentials.redact(F.col("row.text"), F.col("secrets")).alias("__clean"), (F.size("secrets") > 0).alias("__changed"))
-    length = F.when(F.col("__changed"), F.length("__clean").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumns({"text": F.col("__clean"), "n_chars": length}).select(*docs.columns)
+    clean = found.select("row", credentials.redact(F.col("row.text"), F.col("secrets")).alias("text"), (F.size("secrets") > 0).alias("changed"))
+    length = F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return clean.select(F.col("row").withField("text", F.col("text")).withField("n_chars", length).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents at least once; those of small sources again, as their weights ask."""
-    return mixing.mix_sources(docs, max_repeats=queries.MAX_REPEATS).select("row.*")
+    """All documents at least once, those of small sources again as their weights ask, in the order to train in."""
+    mix = mixing.mix_sources(docs, max_repeats=queries.MAX_REPEATS)
+    return mix.orderBy("pass", "block", F.xxhash64("row.doc_id", "pass")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
