@@ -35,11 +35,11 @@ def _brute_rank(values):
     return [0.0 if n == 1 else sum(1 for w in key if w < k) / (n - 1) for k in key]
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 8])
-def test_exact_ranks_equal_brute_force(spark, buckets):
+@pytest.mark.parametrize("ranges", [1, 3, 8])
+def test_exact_ranks_equal_brute_force(spark, ranges):
     rows = _values(300, 7)
     df = spark.createDataFrame(rows, "id long, g string, v double, n long")
-    got = percent_ranks(df, {"rv": "v", "rn": "n"}, method="exact", buckets=buckets)
+    got = percent_ranks(df, {"rv": "v", "rn": "n"}, method="exact", ranges=ranges)
     got = {r.id: (r.rv, r.rn) for r in got.collect()}
     want_v = _brute_rank([r[2] for r in rows])
     want_n = _brute_rank([float(r[3]) for r in rows])
@@ -50,7 +50,7 @@ def test_exact_ranks_equal_brute_force(spark, buckets):
 
 def test_exact_ranks_by_group_equal_window(spark):
     df = spark.createDataFrame(_values(400, 11), "id long, g string, v double, n long")
-    exact = percent_ranks(df, {"rv": "v"}, by=["g"], method="exact", buckets=4).select("id", "rv")
+    exact = percent_ranks(df, {"rv": "v"}, by=["g"], method="exact", ranges=4).select("id", "rv")
     window = percent_ranks(df, {"rv": "v"}, by=["g"], method="window").select("id", F.col("rv").alias("w"))
     joined = exact.join(window, "id").collect()
     assert len(joined) == 400
@@ -63,7 +63,7 @@ def test_ranks_of_one_row_and_hot_value(spark):
     # A third of the rows share one value: it must rank as a single tie.
     rows = [(i, "a", 5.0 if i % 3 == 0 else float(i), 1) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, g string, v double, n long")
-    got = {r.id: r.rv for r in percent_ranks(df, {"rv": "v"}, method="exact", buckets=5).collect()}
+    got = {r.id: r.rv for r in percent_ranks(df, {"rv": "v"}, method="exact", ranges=5).collect()}
     want = _brute_rank([r[2] for r in rows])
     assert all(abs(got[r[0]] - want[i]) < 1e-12 for i, r in enumerate(rows))
 

@@ -7,15 +7,12 @@ A percentile rank of value x among n rows is (rows with a smaller value) / (n -
 
 1. count rows per distinct value (a partial aggregate, so a value that holds
    a third of all rows collapses to one row before the shuffle);
-2. cut the distinct values into ordered buckets at sampled boundaries;
-3. per bucket, count its rows, and turn the bucket counts into offsets
-   (a running sum over at most ``buckets + 1`` rows);
-4. inside each bucket, a running sum over its distinct values gives the
-   number of smaller rows in the bucket; adding the bucket's offset gives the
+2. sort the distinct values into ranges, one per task;
+3. add up the rows of each range, so that each range knows how many rows come before it;
+4. inside each range, a running sum over its distinct values gives the
+   number of smaller rows there; with those before the range it is the
    number of smaller rows overall;
 5. join the rank of each distinct value back to the rows.
-
-The boundaries only balance the work; the result equals the plain window.
 """
 
 from __future__ import annotations
@@ -29,12 +26,6 @@ from tractscope.operators.joins import null_safe_join
 from tractscope.session import materialize
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _window_ranks(df: DataFrame, measures: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     for out, c in measures.items():
         w = Window.partitionBy(*by).orderBy(F.col(c).asc_nulls_first())
@@ -42,52 +33,26 @@ def _window_ranks(df: DataFrame, measures: Mapping[str, str], by: Sequence[str])
     return df
 
 
-def exact_value_ranks(df: DataFrame, measures: Mapping[str, str], by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
-    """One row per (by..., measure ``_m``, distinct value ``_v``) with its exact rank ``_rank``.
+def exact_value_ranks(cells: DataFrame, groups: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
+    """One row per group and distinct value of ``cells`` with its exact rank ``_rank``.
 
-    All measures go through one plan: the rows are stacked as (measure, value),
-    so one aggregate, one boundary sketch and one window serve every measure.
-    The result is written to the checkpoint folder, so joining it back to the
-    rows reads it instead of recomputing it.
+    The values are sorted into ``ranges`` ranges; by default Spark chooses how many.
     """
-    by = list(by)
-    nb = _bucket_count(df, buckets)
-    cells = F.array(*[F.struct(F.lit(name).alias("_m"), F.col(c).cast("double").alias("_v")) for name, c in measures.items()])
-    stacked = df.select(*by, F.inline(cells))
-    counts = stacked.groupBy(*by, "_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-
-    bucket = F.when(F.col("_v").isNull(), F.lit(-1))
-    if nb > 1:
-        probs = [i / nb for i in range(1, nb)]
-        # One row per measure holding nb - 1 boundaries: a small, fixed-size sketch.
-        sketch = counts.groupBy("_m").agg(F.percentile_approx("_v", probs, 1000).alias("_b")).collect()
-        for row in sketch:
-            bounds = sorted(set(b for b in (row["_b"] or []) if b is not None))
-            if not bounds:
-                continue
-            arr = F.array(*[F.lit(float(b)) for b in bounds])
-            bucket = bucket.when(F.col("_m") == F.lit(row["_m"]), F.size(F.filter(arr, lambda b: b <= F.col("_v"))))
-    counts = counts.withColumn("_bucket", bucket.otherwise(F.lit(0)))
-
-    groups = [*by, "_m"]
-    totals = counts.groupBy(*groups, "_bucket").agg(F.sum("_cnt").alias("_bt"))
-    running = Window.partitionBy(*groups).orderBy("_bucket")
-    offsets = totals.select(
-        *groups,
-        "_bucket",
-        F.coalesce(F.sum("_bt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy(*groups)).alias("_n"),
-    )
-    inside = Window.partitionBy(*groups, "_bucket").orderBy("_v")
-    smaller = counts.select(
-        *groups,
-        "_v",
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lt"),
+    order = [*groups, value]
+    counts = cells.groupBy(*order).agg(F.count(F.lit(1)).alias("_rows"))
+    at = F.monotonically_increasing_id()  # the task's number above 33 bits that count its rows
+    counts = materialize(counts.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order).withColumn("_at", at))
+    counts = counts.withColumn("_range", F.shiftright("_at", 33))
+    before = lambda name, w: F.coalesce(F.sum(name).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    whole = Window.partitionBy(*groups)  # one row per range
+    ranges = counts.groupBy(*groups, "_range").agg(F.sum("_rows").alias("_rows")).select(
+        *groups, "_range", before("_rows", whole.orderBy("_range")).alias("_before"), F.sum("_rows").over(whole).alias("_n")
     )
-    ranked = null_safe_join(smaller, offsets, [*groups, "_bucket"])
-    rank = F.when(F.col("_n") > 1, (F.col("_lt") + F.col("_off")).cast("double") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return materialize(ranked.select(*groups, "_v", rank.alias("_rank")))
+    inside = Window.partitionBy(*groups, "_range").orderBy("_at")
+    smaller = counts.select(*order, "_range", before("_rows", inside).alias("_smaller"))
+    ranked = null_safe_join(smaller, ranges, [*groups, "_range"])
+    rank = F.when(F.col("_n") > 1, (F.col("_smaller") + F.col("_before")).cast("double") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return ranked.select(*order, rank.alias("_rank"))
 
 
 def percent_ranks(
@@ -95,26 +60,28 @@ def percent_ranks(
     measures: Mapping[str, str],
     by: Sequence[str] = (),
     method: str = "exact",
-    buckets: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Adds one percentile-rank column per ``{output: measure}``, within groups ``by``.
 
     ``method="window"`` uses ``percent_rank()`` over a window; without ``by`` that
     window runs in a single task, so it suits bounded inputs only.
-    ``method="exact"`` gives the same values with the distributed plan above.
+    ``method="exact"`` gives the same values with the distributed plan above. There the
+    rows are written once; all measures are ranked together, as narrow rows of (row number,
+    measure, value), and their ranks are joined to the rows in one step.
     """
     by = list(by)
     if method == "window":
         return _window_ranks(df, measures, by)
     if method != "exact":
         raise ValueError(f"unknown ranking method {method!r}")
-    ranks = exact_value_ranks(df, measures, by, buckets)
-    out = df
-    for name, c in measures.items():
-        one = ranks.where(F.col("_m") == F.lit(name)).select(*by, F.col("_v").alias("_key"), F.col("_rank").alias(name))
-        out = out.withColumn("_key", F.col(c).cast("double"))
-        out = null_safe_join(out, one, [*by, "_key"]).drop("_key")
-    return out
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    values = F.array(*[F.struct(F.lit(name).alias("_measure"), F.col(c).cast("double").alias("_value")) for name, c in measures.items()])
+    cells = rows.select("_row", *by, F.inline(values))
+    key = [*by, "_measure", "_value"]
+    ranks = null_safe_join(cells, exact_value_ranks(cells, key[:-1], "_value", ranges), key)
+    ranks = ranks.groupBy("_row").agg(*[F.max(F.when(F.col("_measure") == name, F.col("_rank"))).alias(name) for name in measures])
+    return rows.join(ranks, "_row").select(*df.columns, *measures)
 
 
 def positions(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

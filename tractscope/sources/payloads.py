@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tractscope import schemas as S
 
 _BODY_TYPE = "array<array<string>>"
+#: A JSON string. Its possessive parts keep the search from stepping back, whatever the size of the body.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def parse_body(body: str | F.Column = "body") -> F.Column:
@@ -24,14 +26,14 @@ def parse_body(body: str | F.Column = "body") -> F.Column:
 
     Spark reads the first JSON value of a text and ignores what follows, so the body is
     parsed as the first of two values of an array; with anything after it, the array
-    doesn't have those two. Spark also reads numbers as strings, so the type that the
-    body itself has is checked as well.
+    doesn't have those two. Spark also reads other values as strings, so what is left of the
+    body without its strings must hold no number, truth value or object.
     """
     c = F.col(body) if isinstance(body, str) else body
     values = F.from_json(F.concat(F.lit("["), c, F.lit(",[]]")), f"array<{_BODY_TYPE}>", {"mode": "PERMISSIVE"})
     rows = F.get(values, F.lit(0))
     whole = (F.size(values) == 2) & (F.size(F.get(values, F.lit(1))) == 0)
-    strings = F.schema_of_variant(F.try_parse_json(c)) == F.lit("ARRAY<ARRAY<STRING>>")
+    strings = ~F.regexp_like(F.regexp_replace(c, _STRING, ""), F.lit("[-0-9{tfNI]"))
     return F.when(whole & strings & ~F.exists(rows, lambda r: r.isNull()), rows)
 
 
