@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from compare import duck
@@ -120,3 +121,33 @@ def test_denial_model_holds_out_2023_and_ranks_well(spark):
     assert scored.count() == n_2023
     assert scored.where("denial_probability < 0 or denial_probability > 1 or denial_probability is null").count() == 0
     assert not set(MD.EXCLUDED_COLUMNS) & set(MD.CATEGORICAL_FEATURES + MD.NUMERIC_FEATURES)
+
+
+# ---------------------------------------------------------------- score uncertainty
+
+def test_redrawn_scores_match_a_plain_simulation(spark):
+    """Every application is drawn anew, one by one, and all tracts are ranked again."""
+    place = folder("sf0.001")
+    scores = Q.opportunity_scores(spark, place).toPandas()
+    found = Q.score_uncertainty(spark, place).toPandas().set_index(["census_tract", "msa_md"])
+    assert len(found) == len(scores)
+    assert (found["low_score"] <= found["high_score"]).all()
+    assert found["top_share"].sum() == pytest.approx(min(50, len(scores)))
+
+    random, redraws = np.random.default_rng(5), 1000
+    n = scores["total_applications"].to_numpy()
+    denied = np.rint(scores["denial_rate"] * n).astype(int)
+    flagged = np.rint(scores["collateral_denial_pct"].fillna(0) * denied).astype(int)
+    kinds = [np.r_[np.full(f, 2), np.full(d - f, 1), np.zeros(a - d, int)] for a, d, f in zip(n, denied, flagged)]
+    again = np.empty((redraws, len(n)))
+    for k in range(redraws):
+        drawn = [random.choice(one, len(one)) for one in kinds]
+        some = np.array([(one > 0).sum() for one in drawn])
+        share = np.array([(one == 2).sum() / max((one > 0).sum(), 1) if (one > 0).any() else -1 for one in drawn])
+        ranks = [np.searchsorted(np.sort(v), v) / max(len(v) - 1, 1) for v in (some / n, share)]
+        again[k] = np.floor((0.3 * ranks[0] + 0.3 * ranks[1] + 0.2 * scores["volume_rank"] + 0.2 * scores["minority_rank"]) * 1000 + 0.5) / 1000
+    keys = list(zip(scores["census_tract"], scores["msa_md"]))
+    for q, column in ((0.1, "low_score"), (0.9, "high_score")):
+        value = found.loc[keys, column].to_numpy()
+        right = ((again < value - 1e-9).mean(0) <= q + 0.06) & ((again <= value + 1e-9).mean(0) >= q - 0.06)
+        assert right.mean() >= 0.95

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder
+from tractscope import jobs
 from tractscope import queries as Q
 from tractscope import schemas as S
 from tractscope.jobs import full_refresh_job
@@ -19,7 +20,7 @@ from tractscope.plans import demographics as D
 from tractscope.plans import ingest as I
 from tractscope.plans import marts as M
 from tractscope.plans import staging as ST
-from tractscope.sources import csv_files, payloads as P
+from tractscope.sources import csv_files, payloads as P, tables
 from tractscope.streaming import applications as STR
 
 RAW_DDL = ", ".join(f"{c} string" for c in S.RAW_DATA_COLUMNS) + ", source_file string, line_no long, landed_at timestamp"
@@ -288,3 +289,29 @@ def test_census_json_files_and_lookup_seed(spark):
     _write(os.path.join(d, "lookup.csv"), "msa_md,msa_name,short_name,state_fips,state_abbr\n13820,Metro B,B,01,AL\n")
     seed = csv_files.read_metro_lookup_csv(spark, os.path.join(d, "lookup.csv")).first()
     assert seed.msa_md == 13820 and seed.state_fips == "01"
+
+
+# ---------------------------------------------------------------- extracts and reports handed over
+
+def test_extracts_of_two_years_make_up_that_of_both(spark, tmp_path):
+    place = folder("sf0.001")
+
+    def extract(name, *years):
+        rows = jobs.export_application_extract_job(spark, place, years, warehouse=str(tmp_path / name))
+        return sorted((r["source_file"], r["line_no"]) for r in rows.collect())
+
+    first, second, both = extract("a", 2022), extract("b", 2023), extract("c", 2022, 2023)
+    assert first and second and not set(first) & set(second)
+    assert sorted(first + second) == both == extract("c", 2022, 2023)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("application_extract")]
+    assert len(list((tmp_path / "c" / "application_exports").iterdir())) == 2
+    raw = tables.read_raw_applications(spark, str(tmp_path / "a" / jobs.RAW_APPLICATIONS))
+    plan = ST.select_extract(raw, activity_year=[2022])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(activity_year" in plan
+
+
+def test_all_parts_of_a_metro_report_can_be_read(spark, tmp_path):
+    rows = jobs.metro_report_job(spark, folder("sf0.001"), warehouse=str(tmp_path))
+    parts = jobs.read_metro_report(spark, str(tmp_path))
+    assert list(parts) == jobs.REPORT_PARTS
+    assert parts["tracts"].count() == rows.count() == parts["summary"].first()[1]

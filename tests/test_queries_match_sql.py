@@ -14,6 +14,7 @@ from tractscope.plans import ingest as I
 from tractscope.plans import lenders as LN
 from tractscope.plans import marts as M
 from tractscope.plans import reports as R
+from tractscope.plans import screening as SC
 from tractscope.plans import staging as ST
 from tractscope.sources import tables as T
 from tractscope.streaming import applications as STR
@@ -92,6 +93,11 @@ PAIRS = {
     "mart_drift": (Q.mart_drift, M.MART_DRIFT_SQL),
     "tract_denials_by_lender_size": (Q.tract_denials_by_lender_size, LN.TRACT_DENIALS_BY_LENDER_SIZE_SQL),
     "adjusted_denial_gap": (Q.adjusted_denial_gap, LN.ADJUSTED_DENIAL_GAP_SQL),
+    "export_application_extract": (Q.export_application_extract, I.EXPORTED_ROWS_SQL),
+    "unmet_demand": (Q.unmet_demand, SC.UNMET_DEMAND_SQL),
+    "lender_redlining_screen": (Q.lender_redlining_screen, SC.LENDER_REDLINING_SCREEN_SQL),
+    "denial_hot_spots": (Q.denial_hot_spots, SC.DENIAL_HOT_SPOTS_SQL),
+    "score_backtest": (Q.score_backtest, SC.SCORE_BACKTEST_SQL),
     "lender_coverage_gaps": (Q.lender_coverage_gaps, A.LENDER_COVERAGE_GAPS_SQL),
 }
 

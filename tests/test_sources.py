@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractscope.plans import reports as R
@@ -61,3 +63,17 @@ def test_filter_metro_keeps_every_code_of_the_metro(spark):
     )
     rows = spark.createDataFrame([(1,), (2,), (3,), (None,)], "msa_md long")
     assert sorted(r.msa_md for r in R.filter_metro(rows, lookup, "A").collect()) == [1, 2]
+
+
+def test_a_stopped_write_leaves_the_stored_table_readable(spark, tmp_path):
+    place = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        tables.read_stored(spark, place)
+    tables.replace_table(spark.range(3), place)
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        tables.replace_table(broken, place)
+    assert tables.read_stored(spark, place).count() == 3
+    # The new rows may come from the table that they replace.
+    assert tables.replace_table(tables.read_stored(spark, place).where("id > 0"), place).count() == 2
+    assert tables.read_stored(spark, place).count() == 2

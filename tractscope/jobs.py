@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ RAW_DEMOGRAPHICS = "raw_demographics"
 TRACT_DENIALS = "mrt_tract_denials"
 OPPORTUNITY_SCORES = "mrt_opportunity_scores"
 METRO_LOOKUP = "metro_lookup"
+REPORT_PARTS = ["tracts", "summary", "map_points", "top_tracts", "denial_reason_mix"]
 
 
 def _path(warehouse: str, name: str) -> str:
@@ -70,9 +73,7 @@ def ingest_census_files_job(spark: SparkSession, landed: str, lookup: DataFrame,
     warehouse = warehouse or warehouse_for(spark, landed)
     responses = csv_files.read_census_responses(spark, landed)
     D.report_unusable_payloads(responses)
-    target = _path(warehouse, RAW_DEMOGRAPHICS)
-    tables.replace_table(D.ingest_demographics(responses, lookup), target)
-    return spark.read.parquet(target).select(*S.DEMOGRAPHICS_COLUMNS)
+    return tables.replace_table(D.ingest_demographics(responses, lookup), _path(warehouse, RAW_DEMOGRAPHICS)).select(*S.DEMOGRAPHICS_COLUMNS)
 
 
 def reload_years_job(spark: SparkSession, folder: str, years: list[str], warehouse: str | None = None) -> DataFrame:
@@ -100,9 +101,7 @@ def ingest_demographics_job(spark: SparkSession, folder: str, warehouse: str | N
     warehouse = warehouse or warehouse_for(spark, folder)
     t = Inputs(spark, folder)
     D.report_unusable_payloads(t.payloads)
-    target = _path(warehouse, RAW_DEMOGRAPHICS)
-    tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), target)
-    return spark.read.parquet(target).select(*S.DEMOGRAPHICS_COLUMNS)
+    return tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), _path(warehouse, RAW_DEMOGRAPHICS)).select(*S.DEMOGRAPHICS_COLUMNS)
 
 
 def demographics_csv_roundtrip_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -125,12 +124,9 @@ def upsert_demographics_job(spark: SparkSession, folder: str, warehouse: str | N
     store_path = _path(warehouse, "demographics_store")
     applied_path = _path(warehouse, "demographics_applied")
     store = applied = None
-    for version in (1, 2):
+    for _ in range(2):
         new_store, new_applied = D.upsert_demographics(store, applied, t.payloads, t.lookup)
-        tables.replace_table(new_store, f"{store_path}/v{version}")
-        tables.replace_table(new_applied, f"{applied_path}/v{version}")
-        store = spark.read.parquet(f"{store_path}/v{version}")
-        applied = spark.read.parquet(f"{applied_path}/v{version}")
+        store, applied = tables.replace_table(new_store, store_path), tables.replace_table(new_applied, applied_path)
     return store.select(*S.DEMOGRAPHICS_COLUMNS)
 
 
@@ -139,17 +135,13 @@ def upsert_demographics_job(spark: SparkSession, folder: str, warehouse: str | N
 def tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Builds the tract mart from the landed rows and stores it."""
     warehouse = warehouse or warehouse_for(spark, folder)
-    target = _path(warehouse, TRACT_DENIALS)
-    tables.replace_table(Inputs(spark, folder).tract_denials(), target)
-    return spark.read.parquet(target).select(*S.TRACT_DENIAL_COLUMNS)
+    return tables.replace_table(Inputs(spark, folder).tract_denials(), _path(warehouse, TRACT_DENIALS)).select(*S.TRACT_DENIAL_COLUMNS)
 
 
 def opportunity_scores_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Builds the score mart from the landed rows and payloads and stores it."""
     warehouse = warehouse or warehouse_for(spark, folder)
-    target = _path(warehouse, OPPORTUNITY_SCORES)
-    tables.replace_table(Inputs(spark, folder).scores(), target)
-    return spark.read.parquet(target).select(*S.SCORE_COLUMNS)
+    return tables.replace_table(Inputs(spark, folder).scores(), _path(warehouse, OPPORTUNITY_SCORES)).select(*S.SCORE_COLUMNS)
 
 
 def store_score_version(scores: DataFrame, warehouse: str, version: str) -> DataFrame:
@@ -171,7 +163,7 @@ def metro_report_job(spark: SparkSession, folder: str, metro: str | None = None,
     """Everything about one metro, by default the first by name; returns its scored tracts.
 
     Its summary, map points, top tracts and denial-reason mix are stored beside them,
-    below ``metro_report`` in the warehouse.
+    below ``metro_report`` in the warehouse; ``read_metro_report`` reads them all.
     """
     warehouse = warehouse or warehouse_for(spark, folder)
     t = Inputs(spark, folder)
@@ -187,22 +179,49 @@ def metro_report_job(spark: SparkSession, folder: str, metro: str | None = None,
     }
     for name, rows in parts.items():
         tables.replace_table(rows, _path(warehouse, f"metro_report/{name}"))
-    return spark.read.parquet(_path(warehouse, "metro_report/tracts"))
+    log.info("the report on %s is in %s", metro, _path(warehouse, "metro_report"))
+    return tables.read_stored(spark, _path(warehouse, "metro_report/tracts"))
+
+
+def read_metro_report(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """All parts of the latest metro report in a warehouse, by name."""
+    return {name: tables.read_stored(spark, _path(warehouse, f"metro_report/{name}")) for name in REPORT_PARTS}
+
+
+def export_application_extract_job(
+    spark: SparkSession, folder: str, years: Sequence[str | int] = (2023,), metros: Sequence[str | int] | None = None,
+    actions: Sequence[str | int] = (S.ACTION_ORIGINATED, S.ACTION_DENIED), purposes: Sequence[str | int] = (S.PURPOSE_HOME_PURCHASE,), warehouse: str | None = None,
+) -> DataFrame:
+    """Hands over chosen raw applications as Parquet files and returns them, read through a table name.
+
+    The rows come from the stored raw table, of which only the chosen years are read.
+    ``metros`` are all codes of the lookup by default. The name lasts only as long as it takes to
+    read the files in place; the files below ``application_exports`` stay.
+    """
+    warehouse = warehouse or warehouse_for(spark, folder)
+    raw = ingest_applications_job(spark, folder, warehouse)
+    if metros is None:  # one row per metro code
+        metros = [r.msa_md for r in Inputs(spark, folder).lookup.select("msa_md").distinct().collect()]
+    run = uuid.uuid4().hex
+    path = _path(warehouse, f"application_exports/{run}")
+    chosen = ST.select_extract(raw, activity_year=years, derived_msa_md=metros, action_taken=actions, loan_purpose=purposes)
+    tables.write_string_parquet(chosen, path, mode="errorifexists")
+    log.info("the extract is in %s", path)
+    name = f"application_extract_{run}"
+    rows = tables.read_external_parquet(spark, path, name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
 
 
 def transform_from_raw(
     spark: SparkSession, raw: DataFrame, demographics_raw: DataFrame, lookup: DataFrame, warehouse: str, fail_on_missing: bool = False
 ) -> DataFrame:
     """Staging views, both marts stored, then the coverage check; returns the stored tract mart."""
-    tables.replace_table(lookup, _path(warehouse, METRO_LOOKUP))
-    lookup = spark.read.parquet(_path(warehouse, METRO_LOOKUP))
+    lookup = tables.replace_table(lookup, _path(warehouse, METRO_LOOKUP))
     staged = tables.register_view(ST.stage_applications(raw, lookup), "stg_applications")
     demographics = tables.register_view(ST.stage_demographics(demographics_raw), "stg_demographics")
-    denials_path = _path(warehouse, TRACT_DENIALS)
-    tables.replace_table(M.tract_denials(staged), denials_path)
-    denials = spark.read.parquet(denials_path).select(*S.TRACT_DENIAL_COLUMNS)
-    scores_path = _path(warehouse, OPPORTUNITY_SCORES)
-    tables.replace_table(M.opportunity_scores(denials, demographics), scores_path)
+    denials = tables.replace_table(M.tract_denials(staged), _path(warehouse, TRACT_DENIALS)).select(*S.TRACT_DENIAL_COLUMNS)
+    tables.replace_table(M.opportunity_scores(denials, demographics), _path(warehouse, OPPORTUNITY_SCORES))
     run_coverage_check(spark, lookup, denials, warehouse, fail=fail_on_missing)
     return denials
 
@@ -223,6 +242,7 @@ def run_coverage_check(spark: SparkSession, lookup: DataFrame, denials: DataFram
     spark.createDataFrame(
         [(status, json.dumps(missing))], "status string, missing_codes string"
     ).coalesce(1).write.mode("overwrite").json(_path(warehouse, "_runs/coverage"))
+    log.info("coverage check %s; its status is in %s", status, _path(warehouse, "_runs/coverage"))
     if missing:
         log.error("coverage check failed; codes without tracts: %s", missing)
         if fail:
@@ -240,9 +260,8 @@ def transform_marts_job(spark: SparkSession, folder: str, warehouse: str | None
     raw_path = _path(warehouse, RAW_APPLICATIONS)
     demo_path = _path(warehouse, RAW_DEMOGRAPHICS)
     I.ingest_applications(t.applications, t.extract_files, raw_path)
-    tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), demo_path)
+    demo = tables.replace_table(D.ingest_demographics(t.payloads, t.lookup), demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
     raw = tables.read_raw_applications(spark, raw_path)
-    demo = spark.read.parquet(demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
     return transform_from_raw(spark, raw, demo, t.lookup, warehouse)
 
 
@@ -307,10 +326,10 @@ def full_refresh_job(spark: SparkSession, folder: str, warehouse: str | None = N
         _mark_done(spark, warehouse, "demographics", fp)
     if not _step_done(spark, warehouse, "marts", fp):
         raw = tables.read_raw_applications(spark, raw_path)
-        demo = spark.read.parquet(demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
+        demo = tables.read_stored(spark, demo_path).select(*S.DEMOGRAPHICS_COLUMNS)
         transform_from_raw(spark, raw, demo, t.lookup, warehouse)
         _mark_done(spark, warehouse, "marts", fp)
-    return spark.read.parquet(_path(warehouse, OPPORTUNITY_SCORES)).select(*S.SCORE_COLUMNS)
+    return tables.read_stored(spark, _path(warehouse, OPPORTUNITY_SCORES)).select(*S.SCORE_COLUMNS)
 
 
 def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str | None = None, years: Sequence[str] | None = None) -> DataFrame:
@@ -328,5 +347,6 @@ def upsert_tract_denials_job(spark: SparkSession, folder: str, warehouse: str |
         years = [str(r.activity_year) for r in t.extract_files.select("activity_year").distinct().orderBy("activity_year").collect()]
     store = _path(warehouse, "tract_counters")
     for year in years:
-        tables.replace_table(M.tract_counters(staged.where(F.col("load_year") == F.lit(year))), f"{store}/load_year={year}")
-    return M.finish_tract_denials(M.add_counters(spark.read.parquet(store)))
+        tables.replace_table(M.tract_counters(staged.where(F.col("load_year") == F.lit(year))), f"{store}/{year}")
+    merged = [tables.read_stored(spark, f"{store}/{year}") for year in tables.stored_names(spark, store)]
+    return M.finish_tract_denials(M.add_counters(reduce(DataFrame.unionByName, merged)))

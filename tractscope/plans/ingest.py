@@ -360,6 +360,12 @@ FROM file_verdicts
 
 INGESTED_ROWS_SQL = "WITH " + INGESTED_ROWS_CTE + "SELECT * FROM ingested"
 
+# The default extract: originated or denied home purchases of 2023 in the metros of the lookup.
+EXPORTED_ROWS_SQL = "WITH " + INGESTED_ROWS_CTE + """
+SELECT * FROM ingested
+WHERE activity_year = '2023' AND derived_msa_md IN (SELECT msa_md::VARCHAR FROM metro_lookup) AND action_taken IN ('1', '3') AND loan_purpose = '1'
+"""
+
 EXTRACT_ROW_COUNTS_SQL = "WITH " + FILE_CHECKS_CTE + """,
 per_file AS (SELECT source_file, count(DISTINCT line_no) AS n FROM lar_applications GROUP BY source_file),
 counted AS (

@@ -14,6 +14,8 @@ Queries whose job stores tables write them below the checkpoint folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ from tractscope.plans import lenders as LN
 from tractscope.plans import marts as M
 from tractscope.plans import model as MD
 from tractscope.plans import reports as R
+from tractscope.plans import screening as SC
 from tractscope.plans import staging as ST
 from tractscope.session import materialize, warehouse_for
 from tractscope.sources import tables
 from tractscope.streaming import applications as STR
 
+log = logging.getLogger("tractscope.queries")
+
 
 def _demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Staged tracts from the payloads of ``folder``, written once for the steps that read them."""
@@ -96,6 +101,10 @@ def application_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.application_csv_roundtrip_job(spark, folder)
 
 
+def export_application_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_application_extract_job(spark, folder)
+
+
 # ---------------------------------------------------------------- census payloads
 
 def payload_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,10 +443,36 @@ def landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return STR.landing_stream(spark, STR.read_application_stream(spark, folder), target, checkpoint)
 
 
+# ---------------------------------------------------------------- screens
+
+def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.unmet_demand(materialize(Inputs(spark, folder).staged([*M.MART_INPUTS, "lei", *[c for c in SC.APPLICANT if c != "census_tract"]])))
+
+
+def lender_redlining_screen(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.lender_redlining_screen(Inputs(spark, folder).staged([*TRACT, "lei"]), _demographics(spark, folder), Inputs(spark, folder).lookup)
+
+
+def denial_hot_spots(spark: SparkSession, folder: str, distance_km: float = 5.0, least_z: float = 1.96) -> DataFrame:
+    t = Inputs(spark, folder)
+    scores = jobs.opportunity_scores_job(spark, folder)
+    return SC.denial_hot_spots(R.map_points(scores, t.centroids(), t.lookup), scores, distance_km, least_z)
+
+
+def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    kept = materialize(Inputs(spark, folder).staged([*M.MART_INPUTS, "activity_year"]))
+    return SC.score_backtest(M.tract_score_history(kept, _demographics(spark, folder)), kept)
+
+
+def score_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.score_uncertainty(jobs.opportunity_scores_job(spark, folder))
+
+
 # ---------------------------------------------------------------- model
 
 def denial_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     kept = t.staged(MD.MODEL_INPUTS)
     path = warehouse_for(spark, folder, "models") + "/denial_propensity"
+    log.info("the fitted model goes to %s", path)
     return MD.train_and_score(kept, model_path=path).scored

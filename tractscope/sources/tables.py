@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractscope import schemas as S
 
+log = logging.getLogger("tractscope.tables")
+
 # Input tables, one Parquet dataset each below the input folder.
 APPLICATIONS = "lar_applications"
 EXTRACT_FILES = "extract_files"
@@ -133,12 +138,42 @@ def read_centroids_tsv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replaces a whole stored table with the rows of ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def stored_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder of any store that Spark reads; none if there is no such folder."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(root)) if fs.exists(root) else []
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of a stored table, and whether each was written to its end (Spark leaves _SUCCESS last)."""
+    names = [n for n in stored_names(spark, path) if re.fullmatch("v[0-9]+", n)]
+    return {int(n[1:]): "_SUCCESS" in stored_names(spark, f"{path}/{n}") for n in names}
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replaces a whole stored table with the rows of ``df`` and returns it as ``read_stored`` does.
+
+    Every write gets a folder of its own below ``path``, and counts once it is complete. So a
+    write that stops midway leaves the old rows in place, and ``df`` may read the table that it
+    replaces. Folders of older versions stay until someone removes them.
+    """
+    spark = df.sparkSession
+    target = f"{path}/v{max(_versions(spark, path), default=0) + 1}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(target)
+    log.info("stored %s", target)
+    return spark.read.parquet(target)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that ``replace_table`` stored."""
+    complete = [n for n, done in _versions(spark, path).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return spark.read.parquet(f"{path}/v{max(complete)}")
 
 
 def read_external_parquet(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
