@@ -67,8 +67,7 @@ def find_candidates(text: Column, path: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     in_tests = F.coalesce(F.regexp_like(path.cast("string"), F.lit(TEST_PATH)).cast("double"), F.lit(0.0))
 
-    def placed(found: Column) -> Column:
-        values, gaps = found["values"], found["gaps"]
+    def placed(values: Column, gaps: Column) -> Column:
         steps = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda gap, value: F.length(gap) + F.length(value))
         ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
         return with_value(ends, lambda ends: F.transform(values, lambda value, k: candidate(value, F.get(ends, k + 1), F.get(gaps, k), F.get(gaps, k + 1))))
@@ -77,9 +76,12 @@ def find_candidates(text: Column, path: Column) -> Column:
         c = {"start": end - F.length(value), "end": end, "value": value, "left": F.right(before, F.lit(CONTEXT)), "right": F.left(after, F.lit(CONTEXT))}
         return F.struct(*[v.alias(k) for k, v in c.items()], _features(c, in_tests).alias("features"))
 
-    # The text is searched once for its candidates and once for what lies between them.
-    found = F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(text, CANDIDATE, -1).alias("gaps"))
-    return with_value(found, placed)
+    def between(values: Column) -> Column:
+        """What lies between the values; only a text that has some is searched again."""
+        return F.when(F.size(values) > 0, F.split(text, CANDIDATE, -1)).otherwise(F.array().cast("array<string>"))
+
+    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    return with_value(found, lambda values: with_value(between(values), lambda gaps: placed(values, gaps)))
 
 
 def _features(c: dict[str, Column], in_tests: Column) -> Column:
