@@ -112,7 +112,9 @@ def payload_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_census_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return D.parse_census_payloads(Inputs(spark, folder).payloads)
+    payloads = Inputs(spark, folder).payloads
+    D.report_unusable_payloads(payloads)
+    return D.parse_census_payloads(payloads)
 
 
 def ingest_demographics(spark: SparkSession, folder: str) -> DataFrame:
