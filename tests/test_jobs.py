@@ -234,6 +234,14 @@ def test_streaming_ingest_restarts_exactly_once(spark):
 
 # ---------------------------------------------------------------- plans
 
+@pytest.mark.parametrize("query", [Q.lender_tract_reach, Q.lender_coverage_gaps, Q.mart_drift])
+def test_applications_are_staged_once(spark, monkeypatch, query):
+    stage, calls = Inputs.staged, []
+    monkeypatch.setattr(Inputs, "staged", lambda self, *columns: calls.append(1) or stage(self, *columns))
+    result = query(spark, folder("sf0.001"))
+    assert calls == [1] and "lar_applications" not in _plan(result)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -152,11 +152,22 @@ def store_score_version(scores: DataFrame, warehouse: str, version: str) -> Data
 
 
 def mart_drift_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Stores the score mart over the first year's extracts and over all, and compares the two."""
+    """Stores the score mart over the first year's extracts and over all, and compares the two.
+
+    The applications are counted once, per requested year; each version adds up its years.
+    """
     warehouse = warehouse or warehouse_for(spark, folder)
-    old = store_score_version(Inputs(spark, folder, years=[2022]).scores(), warehouse, "through-2022")
-    new = store_score_version(Inputs(spark, folder).scores(), warehouse, "all-years")
-    return M.mart_drift(old, new)
+    t = Inputs(spark, folder)
+    keys = ["load_year", "census_tract", "msa_md"]
+    counters = materialize(t.staged([*M.MART_INPUTS, "load_year"]).groupBy(*keys).agg(*M.denial_counters()))
+    demographics = materialize(t.demographics())
+
+    def store(counted: DataFrame, version: str) -> DataFrame:
+        denials = M.finish_tract_denials(M.add_counters(counted))
+        return store_score_version(M.opportunity_scores(denials, demographics), warehouse, version)
+
+    old = store(counters.where(F.col("load_year") == F.lit("2022")), "through-2022")
+    return M.mart_drift(old, store(counters, "all-years"))
 
 
 def metro_report_job(spark: SparkSession, folder: str, metro: str | None = None, warehouse: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ component's smallest id. Labels only ever decrease and always name a node of
 the same component, so at the fixed point every node carries the smallest id
 of its component. Rounds grow with the logarithm of the component diameter;
 each round's labels are written to the checkpoint folder to keep the lineage
-short, and the loop stops when no label changed.
+short, and the loop stops when no label changed. Step (2) looks up the distinct labels
+alone and joins only those that moved back to the nodes, so a component that holds
+most nodes is no hot key.
 """
 
 from __future__ import annotations
@@ -42,10 +44,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
         step = labels.join(via.withColumnRenamed("a", "id"), "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.id"), "left").select(
-            F.col("s.id").alias("id"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        new = materialize(jump)
+        step = materialize(step)
+        named = step.select(F.col("label").alias("id")).distinct()
+        moved = step.where(F.col("label") < F.col("id")).join(named, "id", "left_semi").select(F.col("id").alias("label"), F.col("label").alias("_to"))
+        new = materialize(step.join(moved, "label", "left").select("id", F.coalesce("_to", "label").alias("label")))
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:

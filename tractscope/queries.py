@@ -51,6 +51,13 @@ def _scores(spark: SparkSession, folder: str, metro: str | None) -> tuple[DataFr
     return R.filter_metro(scores, lookup, metro), lookup.where(F.col("short_name") == metro)
 
 
+def _lenders_and_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Staged applications with their lender, written once, and the scores counted from those rows."""
+    t = Inputs(spark, folder)
+    kept = materialize(t.staged([*M.MART_INPUTS, "lei"]))
+    return kept, materialize(M.opportunity_scores(M.tract_denials(kept), t.demographics()))
+
+
 def _denials(spark: SparkSession, folder: str) -> DataFrame:
     """The tract mart of ``folder``, written once for the steps that read it."""
     return materialize(Inputs(spark, folder).tract_denials())
@@ -338,8 +345,7 @@ def lender_market_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lender_tract_reach(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return A.lender_tract_reach(t.staged([*TRACT, "lei"]), jobs.opportunity_scores_job(spark, folder), t.lookup)
+    return A.lender_tract_reach(*_lenders_and_scores(spark, folder), Inputs(spark, folder).lookup)
 
 
 def tract_denials_by_lender_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,8 +404,7 @@ def denial_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lender_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    return A.lender_coverage_gaps(t.staged([*TRACT, "lei"]), jobs.opportunity_scores_job(spark, folder), t.lookup)
+    return A.lender_coverage_gaps(*_lenders_and_scores(spark, folder), Inputs(spark, folder).lookup)
 
 
 def tract_score_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,20 +105,22 @@ def tract_denial_stream(spark: SparkSession, stream: DataFrame, files: DataFrame
     """Keeps threshold-free tract counters current as rows stream in; returns the mart.
 
     Rows are de-duplicated, staged and counted per file, tract and code in the state
-    store. Every trigger writes the full counter table (complete mode; one row
-    per group), replacing the previous one, so replays are harmless. The mart
-    adds up the files that are current now, so a file that a reload has replaced
-    no longer counts, and applies the volume threshold and the rates.
+    store. Every trigger writes the groups it changed into a folder of its own, which
+    a replay overwrites. Counters only grow, so the latest state of a group is the largest
+    of each of its counters. The mart adds up the files that are current now, so a file that a
+    reload has replaced no longer counts, and applies the volume threshold and the rates.
     """
     staged = ST.stage_applications(current_stream_rows(stream, files), lookup, [*M.MART_INPUTS, "source_file"])
-    counters = staged.groupBy("source_file", "census_tract", "msa_md").agg(*M.denial_counters())
+    group = ["source_file", "census_tract", "msa_md"]
+    counters = staged.groupBy(*group).agg(*M.denial_counters())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
 
-    _run(counters.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    _run(counters.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     current = spark.read.parquet(target).join(I.current_files(files), "source_file", "left_semi")
-    return M.finish_tract_denials(M.add_counters(current))
+    latest = current.groupBy(*group).agg(*[F.max(c).alias(c) for c in counters.columns if c not in group])
+    return M.finish_tract_denials(M.add_counters(latest))
 
 
 def landing_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
