@@ -1,4 +1,4 @@
-"""Nearest vectors by cosine, from vantage-point trees over shards.
+"""Nearest vectors by cosine, from vantage-point trees over shards that lie apart.
 
 A tree node holds a vantage point and the median distance of the node's other points
 from it; near points go to one child and far points to the other. By the triangle
@@ -8,8 +8,11 @@ is shrunk by the factor, more children are skipped and some neighbours may be mi
 1 is exact. Distances are those of the vectors scaled to length 1, whose order is that
 of the cosine.
 
-Shards hold a bounded number of vectors and queries come in blocks. Each pair of a
-shard and a block is one group with its own tree, so memory doesn't grow with the table.
+The same rule works between shards. Every vector belongs to the cell of its nearest pivot,
+and a cell is cut into shards of bounded size. A query first searches the shard it lies in;
+what it finds there bounds its search radius, and it goes on only to cells that the
+radius reaches. Vectors that lie in clusters thus meet few queries from elsewhere; where all
+vectors lie equally far apart, exact search has to visit every cell.
 """
 
 from __future__ import annotations
@@ -19,7 +22,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractscope.session import materialize
+
 LEAF = 128
+#: Distances are computed with a smaller error than this; cells and children are skipped only beyond it.
+SLACK = 1e-7
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,10 +50,13 @@ class VantageTree:
         rest = own[1:][order]
         return own[:1], far[order[half]], self._node(rest[:half]), self._node(rest[half:])
 
-    def search(self, queries: np.ndarray, k: int, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k best points of each query, best first; position -1 where there are fewer."""
+    def search(self, queries: np.ndarray, k: int, factor: float = 1.0, floor: np.ndarray | float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the k best points of each query, best first; position -1 where there are fewer.
+
+        Points whose cosine is below the query's ``floor`` don't count.
+        """
         self.queries, self.factor = queries, factor
-        self.best = np.full((len(queries), k), -np.inf)
+        self.best = np.repeat(np.broadcast_to(floor, len(queries))[:, None], k, axis=1).astype(float)
         self.at = np.full((len(queries), k), -1)
         self._visit(self.root, np.arange(len(queries)))
         return self.at, self.best
@@ -72,7 +82,7 @@ class VantageTree:
         for inside, first, second in ((gap < 0, near, far), (gap >= 0, far, near)):
             own = active[inside]
             self._visit(first, own)
-            reach = _chord(self.best[own, -1]) * self.factor + 1e-9
+            reach = _chord(self.best[own, -1]) * self.factor + SLACK
             self._visit(second, own[np.abs(gap[inside]) <= reach])
 
 
@@ -87,6 +97,65 @@ def usable(vector: str | Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _units(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of length 1."""
+    rows = np.stack(vectors)
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
+def cells_in_reach(away: np.ndarray, near: np.ndarray, far: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether each cell (column) may hold a point within ``reach`` of each query (row).
+
+    ``away`` holds the distances of the queries from the pivots; ``near`` and ``far`` those of
+    each cell's nearest and farthest point from its pivot. Points of a cell are no closer to any other pivot.
+    """
+    closest = np.maximum(np.maximum(away - far, near - away), (away - away.min(axis=1, keepdims=True)) / 2)
+    return closest <= reach[:, None] + SLACK
+
+
+def _search_shards(points: DataFrame, visits: DataFrame, k: int, factor: float, block_queries: int) -> DataFrame:
+    """(key, vec_id, same, score): the k best points of the shard (cell, part) for each visit of a query.
+
+    ``same`` marks points equal to the query. The points of a shard are sorted before its queries, so a task
+    holds one shard and one batch of queries. Only a shard with over ``block_queries`` visits is copied, to
+    share them between tasks.
+    """
+    shard = ["cell", "part"]
+    blocks = visits.groupBy(*shard).agg(F.ceil(F.count("*") / block_queries).cast("int").alias("blocks"))
+    columns = [*shard, "block", "asks", "id", "key", "vector", "floor"]
+    held = points.join(blocks, shard).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    held = held.withColumns({"asks": F.lit(False), "floor": F.lit(0.0)}).select(*columns)
+    asks = visits.join(blocks, shard).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    asks = asks.withColumns({"asks": F.lit(True), "id": F.lit(None).cast("long")}).select(*columns)
+
+    def answer(batches):
+        group = tree = None
+        for batch in batches:
+            for own, rows in batch.groupby([*shard, "block"], sort=False):
+                if own != group:
+                    group, tree, parts = own, None, []
+                asking = rows["asks"].to_numpy()
+                parts.append(rows[~asking])
+                if not asking.any():
+                    continue
+                if tree is None:
+                    stored = pd.concat(parts)
+                    if stored.empty:
+                        continue
+                    tree = VantageTree(_units(stored["vector"]), stored["id"].to_numpy().astype(np.int64))
+                    vectors, keys = np.stack(stored["vector"]), stored["key"].to_numpy()
+                asked = rows[asking]
+                at, _ = tree.search(_units(asked["vector"]), k, factor, asked["floor"].to_numpy())
+                who, where = np.nonzero(at >= 0)[0], at[at >= 0]
+                p, q = vectors[where], np.stack(asked["vector"])[who]
+                score = np.einsum("nd,nd->n", p, q) / (np.linalg.norm(p, axis=1) * np.linalg.norm(q, axis=1))
+                own_keys = asked["key"].to_numpy()[who]
+                yield pd.DataFrame({"key": own_keys, "vec_id": tree.ids[where], "same": keys[where] == own_keys, "score": score})
+
+    together = held.unionByName(asks).repartition(*shard, "block").sortWithinPartitions(*shard, "block", "asks")
+    return together.mapInPandas(answer, "key string, vec_id long, same boolean, score double")
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -95,48 +164,60 @@ def nearest(
     k: int = 5,
     factor: float = 1.0,
     shard_rows: int = 8192,
-    block_queries: int = 4096,
+    block_queries: int = 65536,
+    max_pivots: int = 1024,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest other rows of each row for which ``is_query`` holds.
 
     Rows without an id or a ``usable`` vector take no part. Equal scores rank by the smaller id.
     A query is compared with every row but itself; an equal copy of its row is another
     row. Repeated query rows are answered once. All vectors must have one length.
+
+    Equal vectors are searched once, and of equal points only the k + 1 smallest ids are
+    held, since no others can be among the nearest. ``max_pivots`` bounds the vectors that pass through the driver.
     """
     rows = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked")
-    ).withColumn("key", F.xxhash64("id", "vector"))
-    total, asked = rows.agg(F.count("*"), F.count_if("asked")).first()
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asked // block_queries))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    points = rows.select("id", "vector", F.pmod("key", F.lit(shards)).cast("int").alias("shard"), every(blocks).alias("block"))
-    queries = rows.where("asked").dropDuplicates(["id", "key"]).select(
-        "id", "key", "vector", every(shards).alias("shard"), F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block")
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked")
     )
-
-    def search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if points.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "key": [], "vec_id": [], "score": []})
-        p, q = np.stack(points["vector"]), np.stack(queries["vector"])
-        ids, own = points["id"].to_numpy(), queries["id"].to_numpy()
-        lengths = np.linalg.norm(p, axis=1), np.linalg.norm(q, axis=1)
-        at, _ = VantageTree(p / lengths[0][:, None], ids).search(q / lengths[1][:, None], k + 1, factor)
-        who, where = np.nonzero(at >= 0)[0], at[at >= 0]
-        itself = (ids[where] == own[who]) & (p[where] == q[who]).all(axis=1)
-        itself &= ~_seen_before(who, itself)  # an equal copy is another row
-        who, where = who[~itself], where[~itself]
-        score = np.einsum("nd,nd->n", p[where], q[who]) / (lengths[0][where] * lengths[1][who])
-        return pd.DataFrame({"query_id": own[who], "key": queries["key"].to_numpy()[who], "vec_id": ids[where], "score": score})
-
-    found = points.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(
-        search, "query_id long, key long, vec_id long, score double"
-    )
-    order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _seen_before(group: np.ndarray, flag: np.ndarray) -> np.ndarray:
-    """Whether an earlier row of the same group (rows of a group adjoin) has the flag."""
-    count = np.cumsum(flag) - flag
-    starts = np.r_[True, group[1:] != group[:-1]]
-    return count > np.maximum.accumulate(np.where(starts, count, 0))
+    rows = materialize(rows.withColumn("key", F.concat_ws(" ", F.xxhash64("vector").cast("string"), F.xxhash64(F.lit(1), "vector").cast("string"))))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    points = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "key", "vector", "copy")
+    wanted = min(max_pivots, max(1, -(-rows.count() // shard_rows)))
+    chosen = rows.dropDuplicates(["key"]).orderBy("key").limit(wanted).select("vector").toPandas()["vector"]
+    pivots = _units(chosen) if len(chosen) else np.empty((0, 0))
+
+    @F.pandas_udf("cell int, away double")
+    def locate(vectors: pd.Series) -> pd.DataFrame:
+        away = _chord(_units(vectors) @ pivots.T)
+        return pd.DataFrame({"cell": away.argmin(axis=1), "away": away.min(axis=1)})
+
+    points = materialize(points.withColumn("place", locate("vector")).select("id", "key", "vector", "copy", "place.*"))
+    cells = points.groupBy("cell").agg(F.min("away").alias("near"), F.max("away").alias("far"), F.ceil(F.count("*") / shard_rows).cast("int").alias("parts"))
+    cells = materialize(cells)  # one row per pivot
+    points = points.join(F.broadcast(cells.select("cell", "parts")), "cell").withColumn("part", F.pmod(F.xxhash64("id", "key"), "parts").cast("int"))
+
+    asked = rows.where("asked").select("id", "key").distinct()
+    queries = points.where("copy = 1").join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector", "cell", "part")
+    first = materialize(_search_shards(points, queries.withColumn("floor", F.lit(float("-inf"))), k + 1, factor, block_queries))
+    floors = first.groupBy("key").agg(F.when(F.count("*") > k, F.min("score") - 1e-12).otherwise(float("-inf")).alias("floor"))
+
+    bounds = cells.toPandas().set_index("cell")
+    kept, near, far = bounds.index.to_numpy(), bounds["near"].to_numpy(), bounds["far"].to_numpy()
+
+    @F.pandas_udf("array<int>")
+    def reached(vectors: pd.Series, floor: pd.Series) -> pd.Series:
+        away = _chord(_units(vectors) @ pivots[kept].T)
+        return pd.Series([kept[some] for some in cells_in_reach(away, near, far, _chord(floor.to_numpy()) * factor)])
+
+    onward = queries.withColumnsRenamed({"cell": "own_cell", "part": "own_part"}).join(floors, "key").withColumn("cell", F.explode(reached("vector", "floor")))
+    onward = onward.join(F.broadcast(cells.select("cell", "parts")), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    onward = materialize(onward.where("cell != own_cell OR part != own_part").select("key", "vector", "cell", "part", "floor"))
+    found = first.unionByName(_search_shards(points, onward, k + 1, factor, block_queries))
+
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
+    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+    found = found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "same", "score"))).alias("found"))
+    itself = F.array_position(F.transform("found", lambda f: f["same"] & (f["vec_id"] == F.col("id"))), True)
+    others = F.filter("found", lambda f: f["rank"] != F.col("itself"))
+    answers = asked.join(found, "key").withColumn("itself", itself).select(F.col("id").alias("query_id"), F.posexplode(F.slice(others, 1, k)).alias("rank", "f"))
+    return answers.select("query_id", (F.col("rank") + 1).alias("rank"), "f.vec_id", "f.score")
