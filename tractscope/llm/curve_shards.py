@@ -9,11 +9,14 @@ cut into runs of equal row count.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractscope.operators.ranking import positions
 from tractscope.session import materialize
 
 
@@ -51,9 +54,19 @@ def curve_index(dimensions: list[Column], bits: int) -> Column:
     return index(F.struct(*[d.cast("int").alias(f"d{k}") for k, d in enumerate(dimensions)]))
 
 
-def name_step(name: Column, bits: int) -> Column:
-    """A step for a label: equal labels share one; null has step 0."""
-    return F.when(name.isNull(), 0).otherwise(F.pmod(F.xxhash64(name), F.lit(1 << bits)))
+def with_name_steps(rows: DataFrame, names: Mapping[str, str], bits: int) -> DataFrame:
+    """``rows`` with a step column for each ``{step: name column}``.
+
+    The distinct names are spread over the steps in their order, so that a shard's smallest and
+    largest name enclose few others. Null has step 0.
+    """
+    for step, name in names.items():
+        found = rows.where(F.col(name).isNotNull()).select(F.col(name).alias("_name")).distinct()
+        placed = materialize(positions(found, [F.col("_name")], "_place"))
+        spread = 1 + F.floor((F.col("_place") - 1) * ((1 << bits) - 1) / F.lit(max(placed.count(), 1)))
+        steps = placed.select("_name", spread.cast("int").alias(step))
+        rows = rows.join(steps, F.col(name) == F.col("_name"), "left").drop("_name").withColumn(step, F.coalesce(step, F.lit(0)))
+    return rows
 
 
 def size_step(size: Column, bits: int) -> Column:

@@ -60,7 +60,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     rows = tables.documents(spark, folder).select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "source", "lang")
     bits = 5
-    dimensions = [curve_shards.name_step(F.col("source"), bits), curve_shards.name_step(F.col("lang"), bits), curve_shards.size_step(F.col("size"), bits)]
+    rows = curve_shards.with_name_steps(rows, {"source_step": "source", "lang_step": "lang"}, bits)
+    dimensions = [F.col("source_step"), F.col("lang_step"), curve_shards.size_step(F.col("size"), bits)]
     cut = curve_shards.cut_into_shards(rows, dimensions, SHARDS, bits)
     return cut.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve", "source", "lang")
 
