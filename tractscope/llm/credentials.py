@@ -6,15 +6,18 @@ private key blocks. They propose too much on purpose. A random forest
 removes false findings by the candidate's length and character transitions, the part of
 it that is made of dictionary words, the document's path, and the words beside it.
 
-The forest learns from labelled findings. ``label_findings`` labels the plain cases of a
-corpus by review rules, so that a first forest can be fitted without hand-made labels;
-reviewed findings of the same columns can take their place or be added to them.
+The forest learns from labelled findings. ``plant_findings`` makes some: it puts invented
+credentials and harmless look-alikes into excerpts of the corpus, so that a first forest can be
+fitted without hand-made labels. Reviewed findings of the same columns can be added to
+them or take their place.
 
 Everything here is a Spark expression; candidates stay within the row of their text.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -54,6 +57,24 @@ DICTIONARY = (
 TEST_PATH = r"(?i)(?:test|example|sample|fixture|mock|doc)"
 #: Characters of text on either side that count as neighbouring words.
 CONTEXT = 40
+#: How credentials stand in texts, as (before, value, after). All are invented; {kind:n} stands for n random characters.
+SECRET_FORMS = [
+    ('token = "', "{hex:40}", '"'), ("api_key = ", "{hex:32}", ""), ("api_key=", "{lower:12}", " next"), ("token: ", "ghp_{mixed:36}", ""),
+    ('aws_secret_access_key = "', "{mixed:20}/{mixed:19}", '"'), ("aws_secret_access_key_1=", "{lower:16}", ""), ("", "AKIA{capitals:16}", ""), ("key ", "AKIA{capitals:16}", " in use"),
+    ("password=", "{mixed:12}", ""), ("password: ", "{letters:6}{digits:1}{letters:4}", ""), ('"password": "', "{mixed:14}", '"'), ('password: "', "{hex:40}", '"'),
+    ("pwd = ", "{mixed:10}", ""), ("postgres://user:", "{mixed:12}", "@host/db"), ("https://admin:", "{letters:6}{digits:2}", "@site.org/"), ("GET /a?token=", "{lower:8}", "&page=2"),
+    ("Authorization: Bearer ", "{mixed:36}", ""), ("", "xoxb-{digits:11}-{mixed:24}", ""), ('client_secret: "', "{mixed:24}", '"'),
+    ("", "-----BEGIN PRIVATE KEY-----\n{mixed:36}\n{mixed:36}\n-----END PRIVATE KEY-----", ""),
+]
+#: What looks like a credential and is none, in the same form.
+HARMLESS_FORMS = [
+    ("commit ", "{hex:40}", ""), ("md5: ", "{hex:32}", ""), ('sha256 = "', "{hex:64}", '"'), ('integrity="', "sha256-{mixed:36}", '"'), ("uuid=", "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}", ""),
+    ("order ", "{digits:16}", ""), ("card: ", "{digits:16}", ""), ("", "{digits:18}", ""), ("id=", "{digits:12}", ""), ("invoice: ", "{capitals:4}-{digits:12}", ""),
+    ("see ", "/static/images/page{digits:1}/version_{digits:1}/index", ""), ("at https://site.org", "/content/2021/file-{digits:5}-name", ""), ("", "user_image_{digits:4}_data_style", ""),
+    ('password = "', "your_password_here{digits:1}", '"'), ("api_key = ", "example_value_{digits:3}", ""), ("token = ", "undefined_value", ""), ("password: ", "changeme{digits:3}", ""), ("secret: ", "insert-your-key-here", ""),
+]
+#: Excerpts of the corpus that findings are planted in, and their length.
+EXCERPTS, EXCERPT_SIZE = 1_000, 160
 #: Most distinct findings of each label that the forest is fitted on, and most rows that stand for one of them.
 MAX_FINDINGS = 5_000
 DRAWS = 8
@@ -143,10 +164,47 @@ def fit_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: int
     return [(weight / model.getNumTrees, tree) for weight, tree in read_trees(model)]
 
 
+def _drawn(form: str, seed: Column) -> Column:
+    """The form with random characters in its places; equal seeds draw equal ones."""
+    pieces = re.split(r"\{(\w+):(\d+)\}", form)
+    made = [F.lit(pieces[0])]
+    for k in range(1, len(pieces), 3):
+        digest = F.sha2(F.concat(seed, F.lit(f" {form} {k}")), 256)
+        mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "")
+        kinds = {
+            "hex": digest, "digits": F.translate(digest, "abcdef", "012345"), "letters": F.translate(digest, "0123456789", "ghijklmnop"),
+            "mixed": mixed, "lower": F.lower(mixed), "capitals": F.upper(mixed),
+        }
+        made += [F.left(kinds[pieces[k]], F.lit(int(pieces[k + 1]))), F.lit(pieces[k + 2])]
+    return F.concat(*made)
+
+
+def plant_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = "source", excerpts: int = EXCERPTS) -> DataFrame:
+    """(text, path, start, end, label): excerpts of the texts with an invented finding at (start, end); label 1 is a secret.
+
+    Each of ``excerpts`` different excerpts, chosen by a hash, comes once with every form.
+    """
+    text = F.coalesce(text_col, F.lit(""))
+    at = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_SIZE, F.lit(1))).cast("int") + 1
+    path = F.col(path_col).cast("string") if path_col else F.lit("")
+    chosen = docs.select(F.substring(text, at, F.lit(EXCERPT_SIZE)).alias("around"), path.alias("path")).distinct()
+    chosen = chosen.withColumn("seed", F.xxhash64("around", "path").cast("string")).orderBy("seed").limit(excerpts)
+    forms = [(form, label) for label, some in ((1.0, SECRET_FORMS), (0.0, HARMLESS_FORMS)) for form in some]
+    planted = F.array(*[
+        F.struct(F.lit(before).alias("before"), _drawn(value, F.col("seed")).alias("value"), F.lit(after).alias("after"), F.lit(label).alias("label"))
+        for (before, value, after), label in forms
+    ])
+    rows = chosen.select("path", F.left("around", F.lit(EXCERPT_SIZE // 2)).alias("left"), F.substring("around", EXCERPT_SIZE // 2 + 1, EXCERPT_SIZE).alias("right"), F.inline(planted))
+    start = F.length("left") + 1 + F.length("before")
+    whole = F.concat("left", F.lit(" "), "before", "value", "after", F.lit(" "), "right")
+    return rows.select(whole.alias("text"), "path", start.alias("start"), (start + F.length("value")).alias("end"), "label")
+
+
 def fit_on_corpus(docs: DataFrame, text_col: str = "text", path_col: str | None = "source", max_findings: int = MAX_FINDINGS) -> list[tuple[float, Tree]]:
-    """A forest fitted on the findings of ``docs`` that ``label_findings`` can label."""
-    found = candidates_by_text(docs, text_col, path_col).select(F.explode("candidates").alias("c"))
-    return fit_forest(found.select("c.features", label_findings(F.col("c")).alias("label")), max_findings)
+    """A forest fitted on findings planted in excerpts of ``docs``, and on the plain cases that stand beside them."""
+    found = candidates_by_text(plant_findings(docs, text_col, path_col), "text", "path").select("row.*", F.explode("candidates").alias("c"))
+    hit = (F.col("c.start") < F.col("end")) & (F.col("c.end") > F.col("start"))
+    return fit_forest(found.select("c.features", F.when(hit, F.col("label")).otherwise(label_findings(F.col("c"))).alias("label")), max_findings)
 
 
 def scan_secrets(docs: DataFrame, forest: list[tuple[float, Tree]], text_col: str = "text", path_col: str | None = "source", threshold: float = 0.5) -> DataFrame:
