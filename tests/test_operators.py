@@ -12,6 +12,7 @@ from tractscope.operators.components import connected_components
 from tractscope.operators.joins import null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
 from tractscope.operators.spatial import pairs_within
+from tractscope.plans import ingest as I
 
 
 def _values(n, seed, with_nulls=True, ties=True):
@@ -140,3 +141,15 @@ def test_connected_components_equal_union_find(spark):
     edf = spark.createDataFrame(edges, "src string, dst string")
     got = {r.id: r.component for r in connected_components(ndf, edf).collect()}
     assert got == _components_brute(nodes, edges)
+
+
+def test_only_files_that_repeat_a_line_are_deduplicated(spark):
+    lines = [("once", n) for n in (-1, 0, 63, 64, 128)] + [("twice", n) for n in (1, 64, 65, 64)] + [("unnumbered", None)] * 2
+    rows = spark.createDataFrame([(f, n, f"{f} {n}") for f, n in lines], "source_file string, line_no long, cell string")
+    assert sorted(r.source_file for r in I.repeated_files(rows).collect()) == ["twice", "unnumbered"]
+    assert sorted(map(tuple, I.deduplicate_lines(rows).collect()), key=str) == sorted(map(tuple, rows.distinct().collect()), key=str)
+    # Rows of other files are not regrouped.
+    once = I.deduplicate_lines(rows.where("source_file = 'once'"))
+    assert once.count() == 5
+    once.collect()
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
