@@ -139,11 +139,20 @@ def test_personal_data_equals_the_patterns_and_adds_only_likely_spans(spark):
 
 def test_likely_spans_are_added_beside_frequent_ones(spark):
     texts = [f"{prose(k, 3)} call +1 (743) 555-{k:04d} now" for k in range(60)] + ["id 4644348398010898 of it"] * 900 + ["ip 300.1.1.1 and 10.0.0.1"] * 900
-    model = personal_data.fit_spans(documents(spark, texts), max_spans=100)
+    model = personal_data.fit_spans(documents(spark, texts))
     assert np.isfinite(model.thresholds[3])
     assert [s["kind"] for s in model.select("so call (743) 555-3824 now")] == ["local_phone"]
 
 
+def test_all_spans_are_learnt_from(spark, monkeypatch):
+    fitted, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    # Made-up addresses of more lengths and surroundings than a bounded choice would keep.
+    texts = [f"{'1 ' * (k % 15)}{'x' * (k // 15 + 1)}@{'y' * (k % 7 + 1)}.example" for k in range(15_000)] + ["ip 300.1.1.1 and 10.0.0.1"]
+    personal_data.fit_spans(documents(spark, texts))
+    assert fitted[0] > 6_000
+
+
 def test_card_numbers_side_by_side_are_reported(spark):
     texts = [f"{prose(k, 4)} {'4644348398010899' if k % 2 else '4644348398010898'} {prose(k, 4)}" for k in range(80)]
     model = personal_data.fit_spans(documents(spark, texts))

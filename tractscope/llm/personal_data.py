@@ -20,10 +20,10 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractscope.llm.trees import Tree, evaluate, read_trees, weigh_examples
+from tractscope.llm.trees import Tree, as_column, evaluate, read_trees
 from tractscope.session import materialize
 
 LOCAL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -49,8 +49,7 @@ JOINED_SCORE = 0.2
 ANNOUNCING = re.compile(r"(?i)\b(?:tel|telephone|phone|mobile|call|fax|e-?mail|contact|card|visa|account|address|ip|host|client)\b")
 ANY_SIGN = re.compile(r"[0-9@\[(]")
 CONTEXT = 30
-#: Most distinct spans of each kind and label that the trees are fitted on, and the share of accepted spans that must have passed their check.
-MAX_SPANS = 6_000
+#: The share of accepted spans that must have passed their check.
 PRECISION = 0.99
 
 
@@ -121,6 +120,11 @@ def describe(text: str, kind: int, start: int, end: int) -> list[float]:
     ]
 
 
+def likelihood(sums: np.ndarray) -> np.ndarray:
+    """Scores from 0 to 1 for sums of the trees."""
+    return 1 / (1 + np.exp(-2 * sums))
+
+
 @dataclass
 class SpanModel:
     """Boosted trees and, for each kind that has a check, the score from which on spans are added."""
@@ -129,7 +133,7 @@ class SpanModel:
     thresholds: tuple[float, ...] = (np.inf,) * CHECKED
 
     def scores(self, features: list[list[float]]) -> np.ndarray:
-        return 1 / (1 + np.exp(-2 * evaluate(self.trees, np.array(features, dtype=float))))
+        return likelihood(evaluate(self.trees, np.array(features, dtype=float)))
 
     def select(self, text: str | None) -> list[dict]:
         """The reported spans of a text, by kind and start."""
@@ -160,19 +164,18 @@ def threshold(scores: np.ndarray, passed: np.ndarray, precision: float = PRECISI
 
 
 def halve(examples: DataFrame) -> DataFrame:
-    """Adds ``held``: every second row of each kind and label, by weight; a row that is alone comes in both halves."""
-    group = Window.partitionBy("kind", "label")
-    place = F.row_number().over(group.orderBy(F.desc("weight"), F.xxhash64("features"), "features"))
-    halves = F.when(F.count("*").over(group) == 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(place % 2 == 0))
-    return examples.withColumn("halves", halves).withColumn("held", F.explode("halves")).drop("halves")
+    """Adds ``held``, drawn by a hash; the rows of a kind and label that would all fall into one half come in both."""
+    examples = examples.withColumn("drawn", F.xxhash64("features") % 2 == 0)
+    groups = examples.groupBy("kind", "label").agg((F.min("drawn") == F.max("drawn")).alias("alone"))  # two rows a kind at most
+    halves = F.when(F.col("alone"), F.array(F.lit(False), F.lit(True))).otherwise(F.array("drawn"))
+    return examples.join(F.broadcast(groups), ["kind", "label"]).withColumn("held", F.explode(halves)).drop("drawn", "alone")
 
 
-def fit_spans(docs: DataFrame, text_col: str = "text", max_spans: int = MAX_SPANS, seed: int = 1) -> SpanModel:
+def fit_spans(docs: DataFrame, text_col: str = "text", seed: int = 1) -> SpanModel:
     """Fits the trees on spans of the corpus whose kind has a check, and the thresholds on the other half.
 
-    Spans of equal features count as one weighted span; ``max_spans`` bounds those of each
-    kind and label. Without both passed and failed spans there is nothing to learn, and
-    only spans that passed a check are reported.
+    Every span counts; those of equal features are one row with their number as weight. Without
+    both passed and failed spans there is nothing to learn, and only spans that passed a check are reported.
     """
 
     @F.pandas_udf("array<struct<features array<double>, kind int, label double>>")
@@ -182,17 +185,20 @@ def fit_spans(docs: DataFrame, text_col: str = "text", max_spans: int = MAX_SPAN
         ])
 
     found = docs.select(F.explode(examples(F.col(text_col))).alias("s")).select("s.*")
-    found = materialize(halve(weigh_examples(found, ["kind", "label"], max_spans)))
-    held = found.where("held").select("features", "label", "weight").toPandas()  # max_spans rows of each kind and label at most
-    if held["label"].nunique() < 2:  # then the other half lacks it too
+    found = halve(materialize(found.groupBy("features", "kind", "label").agg(F.count("*").cast("double").alias("weight"))))
+    held = found.where("held")
+    if held.select("label").distinct().count() < 2:  # then the other half lacks it too
         return SpanModel([(1.0, 0.0)])
     trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=seed, weightCol="weight").fit(
         found.where("not held").select(array_to_vector("features").alias("features"), "label", "weight")
     )
-    model, rows = SpanModel(read_trees(trees)), np.stack(held["features"])
-    scores, passed, weights = model.scores(rows), held["label"].to_numpy(), held["weight"].to_numpy()
-    of_kind = [rows[:, k] == 1 for k in range(CHECKED)]
-    model.thresholds = tuple(threshold(scores[own], passed[own], weights=weights[own]) for own in of_kind)
+    model = SpanModel(read_trees(trees))
+    # The few trees tell few sums apart, however many spans there are.
+    sums = held.groupBy("kind", as_column(model.trees, F.col("features")).alias("sum")).agg(
+        F.sum("weight").alias("weight"), (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("passed")
+    ).toPandas()
+    of_kind = [sums[sums["kind"] == k] for k in range(CHECKED)]
+    model.thresholds = tuple(threshold(likelihood(s["sum"].to_numpy()), s["passed"].to_numpy(), weights=s["weight"].to_numpy()) for s in of_kind)
     return model
 
 
