@@ -6,13 +6,16 @@ import math
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tractscope import schemas as S
 from tractscope.operators.components import connected_components
 from tractscope.operators.joins import null_safe_join
 from tractscope.operators.ranking import approximate_percent_ranks, percent_ranks
 from tractscope.operators.spatial import pairs_within
 from tractscope.plans import ingest as I
+from tractscope.sources import tables as T
 
 
 def _values(n, seed, with_nulls=True, ties=True):
@@ -153,3 +156,20 @@ def test_only_files_that_repeat_a_line_are_deduplicated(spark):
     assert once.count() == 5
     once.collect()
     assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_applications_are_written_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    limits, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, *args, **options):
+        limits.append(int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        return parquet(writer, *args, **options)
+
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    rows = spark.createDataFrame([("2022", "a.csv")], "activity_year string, source_file string")
+    rows = rows.withColumns({c: F.lit("1") for c in S.RAW_DATA_COLUMNS if c != "activity_year"}).withColumn("load_year", F.lit("2022"))
+    files = spark.createDataFrame([("a.csv", 2022, 1, 0, 1, None, 9, "activity_year")], T.EXTRACT_FILES_SCHEMA)
+    assert I.store_applications(rows, files, str(tmp_path / "raw")).path == str(tmp_path / "raw")
+    assert limits[0] <= 8000  # bytes; the JVM only interprets larger methods
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
