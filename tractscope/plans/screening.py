@@ -40,8 +40,9 @@ def unmet_demand(kept: DataFrame, minimum: int = S.MIN_APPLICATIONS) -> DataFram
     traceable = F.lit(True)
     for c in ["lei", *APPLICANT]:
         traceable = traceable & F.col(c).isNotNull()
-    lenders = kept.where((F.col("action_taken") == S.ACTION_ORIGINATED) & F.col("lei").isNotNull()).groupBy(*APPLICANT)
-    lenders = lenders.agg(F.min("lei").alias("_first"), F.max("lei").alias("_last"))
+    # Spark sorts rows to find the first of some texts. Like applicants come together before, so that no task sorts all it reads.
+    loans = kept.where((F.col("action_taken") == S.ACTION_ORIGINATED) & traceable).select(*APPLICANT, "lei").repartition(*APPLICANT)
+    lenders = loans.groupBy(*APPLICANT).agg(F.min("lei").alias("_first"), F.max("lei").alias("_last"))
     denials = kept.where(F.col("action_taken") == S.ACTION_DENIED).join(lenders, APPLICANT, "left")  # nulls meet nothing
     served = F.coalesce(traceable & ((F.col("_first") != F.col("lei")) | (F.col("_last") != F.col("lei"))), F.lit(False))
     counts = denials.groupBy(*TRACT).agg(
