@@ -95,8 +95,13 @@ def train_and_score(kept: DataFrame, train_year: int = 2022, score_year: int = 2
     model = build_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    # The AUC and the result both read the scores; written once, each row is scored once.
+    scored = materialize(
+        model.transform(test).select(
+            "source_file", "line_no", "label",
+            vector_to_array("rawPrediction")[1].alias("margin"), vector_to_array("probability")[1].alias("denial_probability"),
+        )
+    )
+    auc = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label", metricName="areaUnderROC").evaluate(scored)
     log.info("denial model ROC AUC on %s: %.4f", score_year, auc)
-    out = scored.select("source_file", "line_no", vector_to_array("probability")[1].alias("denial_probability"))
-    return DenialModel(model, auc, out)
+    return DenialModel(model, auc, scored.select("source_file", "line_no", "denial_probability"))
