@@ -1,4 +1,4 @@
-"""Site plans compared with a plain search over all places."""
+"""Site plans compared with a plain search over all places, and how loans are counted per lender."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from conftest import folder
 
 from tractscope import queries as Q
 from tractscope.pipeline import Inputs
+from tractscope.plans import analysis as A
 from tractscope.plans import lenders as LN
 
 
@@ -39,3 +40,16 @@ def test_sites_are_those_of_a_plain_greedy_search(spark):
     got = LN.lender_site_plan(scores, centroids).collect()
     assert want and [(r.site, r.census_tract, r.new_tracts, r.new_denials, r.reached_share) for r in got] == want
     assert LN.lender_site_plan(scores.limit(0), centroids).count() == 0
+
+
+def test_loans_are_dealt_out_before_they_are_counted_per_lender(spark):
+    tract = "03009017900"
+    kept = spark.createDataFrame([(tract, 18340, x, a) for x, a in [("a", 1), ("a", 1), ("b", 1), ("b", 3), (None, 1)]], "census_tract string, msa_md long, lei string, action_taken long")
+    scores = spark.createDataFrame([(tract, 18340, 0.9, 5)], "census_tract string, msa_md long, opportunity_score double, total_applications long")
+    lookup = spark.createDataFrame([(18340, "Ferncastle")], "msa_md long, short_name string")
+    gaps = A.lender_coverage_gaps(kept, scores, lookup)
+    assert [(r.originations, r.lenders) for r in gaps.collect()] == [(3, 2)]
+    for rows in (gaps,):
+        steps = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+        counting = next(i for i, s in enumerate(steps) if "lei#" in s and "functions=[partial_count(1)]" in s)
+        assert "Exchange hashpartitioning" in next(s for s in steps[counting:] if "Exchange" in s or "Scan" in s)

@@ -258,6 +258,17 @@ def lender_denial_rates(kept: DataFrame) -> DataFrame:
     )
 
 
+def originations_by_lender(kept: DataFrame, *also: str) -> DataFrame:
+    """Originated loans ``_n`` per tract, metro code and lender, and per further columns ``also``.
+
+    Few loans share a tract and a lender. Counting before the shuffle would hardly save rows, and
+    each task would hold a group for nearly every loan it reads. So the loans are dealt out first.
+    """
+    keys = ["census_tract", "msa_md", "lei", *also]
+    loans = kept.where(originated() & F.col("lei").isNotNull()).select(*keys)
+    return loans.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
     """Per mart tract: lenders of originated loans, the leading one, its share and the HHI.
 
@@ -458,10 +469,7 @@ def lender_coverage_gaps(kept: DataFrame, scores: DataFrame, lookup: DataFrame,
     high = scores.where(F.col("opportunity_score") >= threshold).select(
         "census_tract", "msa_md", "opportunity_score", "total_applications"
     )
-    per_lender = kept.where(originated() & F.col("lei").isNotNull()).groupBy("census_tract", "msa_md", "lei").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_tract = per_lender.groupBy("census_tract", "msa_md").agg(
+    per_tract = originations_by_lender(kept).groupBy("census_tract", "msa_md").agg(
         F.sum("_n").cast("long").alias("originations"), F.count(F.lit(1)).alias("lenders")
     )
     out = null_safe_join(high, per_tract, ["census_tract", "msa_md"], "left").join(metro_of_codes(lookup), "msa_md", "left")
