@@ -47,10 +47,11 @@ def test_loans_are_dealt_out_before_they_are_counted_per_lender(spark):
     kept = spark.createDataFrame([(tract, 18340, x, a) for x, a in [("a", 1), ("a", 1), ("b", 1), ("b", 3), (None, 1)]], "census_tract string, msa_md long, lei string, action_taken long")
     scores = spark.createDataFrame([(tract, 18340, 0.9, 5)], "census_tract string, msa_md long, opportunity_score double, total_applications long")
     lookup = spark.createDataFrame([(18340, "Ferncastle")], "msa_md long, short_name string")
-    share, gaps = A.lender_market_share(kept, scores), A.lender_coverage_gaps(kept, scores, lookup)
+    share, reach, gaps = A.lender_market_share(kept, scores), A.lender_tract_reach(kept, scores, lookup), A.lender_coverage_gaps(kept, scores, lookup)
     assert [(r.originations, r.lenders, r.top_lei) for r in share.collect()] == [(3, 2, "a")]
+    assert sorted((r.lei, r.originations, r.high_tracts_served) for r in reach.collect()) == [("a", 2, 1), ("b", 1, 1)]
     assert [(r.originations, r.lenders) for r in gaps.collect()] == [(3, 2)]
-    for rows in (share, gaps):
+    for rows in (share, reach, gaps):
         steps = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
         counting = next(i for i, s in enumerate(steps) if "lei#" in s and "functions=[partial_count(1)]" in s)
         assert "Exchange hashpartitioning" in next(s for s in steps[counting:] if "Exchange" in s or "Scan" in s)

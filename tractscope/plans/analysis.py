@@ -297,8 +297,7 @@ def lender_market_share(kept: DataFrame, denials: DataFrame) -> DataFrame:
 def lender_tract_reach(kept: DataFrame, scores: DataFrame, lookup: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per lender and metro: originations, those in high-opportunity tracts, and tracts served."""
     high = scores.where(F.col("opportunity_score") >= threshold).select("census_tract", "msa_md").distinct().withColumn("_high", F.lit(True))
-    orig = kept.where(originated() & F.col("lei").isNotNull()).join(metro_of_codes(lookup), "msa_md")
-    per_tract = orig.groupBy("lei", "short_name", "census_tract", "msa_md").agg(F.count(F.lit(1)).alias("_n"))
+    per_tract = originations_by_lender(kept.join(metro_of_codes(lookup), "msa_md"), "short_name")
     tagged = null_safe_join(per_tract, high, ["census_tract", "msa_md"], "left")
     is_high = F.coalesce(F.col("_high"), F.lit(False))
     out = tagged.groupBy("lei", "short_name").agg(
